@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
 from cytospark.execution.checkpoints import materialise, materialise_and_measure
 from cytospark.execution.partitions import cores
+from cytospark.functions.names import quoted
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 1000
@@ -16,14 +17,19 @@ _FIELD_BYTES = 16
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """An upper estimate of the size of a row of scalars and arrays of numbers."""
-    size = F.lit(_FIELD_BYTES * len(frame.columns)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += _FIELD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+    """A generous estimate of a row's size in memory."""
+    sizes = [f"{_FIELD_BYTES * len(frame.columns)}L"]
+    sizes += filter(None, (_content_bytes(quoted(field.name), field.dataType) for field in frame.schema))
+    return F.expr(" + ".join(sizes))
+
+
+def _content_bytes(value: str, data_type: DataType) -> str | None:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType):
+        each = f"{_FIELD_BYTES} + {_content_bytes('item', data_type.elementType) or 0}"
+        return f"coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+    return None
 
 
 def null_safe_join(

@@ -1,5 +1,7 @@
 """Column names and IRIs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_array(texts: Iterable[str]) -> Column:
+    """An array of fixed texts, built in one call to the JVM where ``lit`` takes several per text."""
+    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"array({', '.join(literals)})")
+
+
 def local_name(iri: Column | str) -> Column:
     """The text after an IRI's last ``#`` or ``/``, or all of it if it has neither."""
     return F.substring_index(F.substring_index(iri, "#", -1), "/", -1)

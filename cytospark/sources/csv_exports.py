@@ -10,19 +10,17 @@ stray quotes, so the lines are taken apart with string functions instead. The fo
   malformed header every line is malformed.
 * A field is *missing* if it is empty, ``NA``, ``NaN`` or beyond the end of a short line.
 
-*Lines* are rows of ``(file_id, line_no, text, is_header, names)``: every non-empty line with the
-column names of its file, which are null under a malformed header.
+*Lines* are rows of ``(file_id, line_no, is_header, text, fields)`` for every non-empty line, with
+``fields`` null if it is malformed, and with what ``_with_header`` makes of the file's header.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytospark.execution.joins import Lookup
 from cytospark.execution.partitions import spread
 from cytospark.functions.labels import map_values
-from cytospark.functions.names import quoted
+from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import parse_integer, parse_number
 from cytospark.schema import LABELS, MEASUREMENTS, UNNAMED_PATTERN
 from cytospark.sources import files
@@ -38,33 +36,27 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def lines_of_contents(exports: DataFrame) -> DataFrame:
     """The lines of a table, or a stream's batch, of ``(file_id, content)`` rows."""
-    content, lines = F.col("content"), F.col("lines")
+    content, lines, first_no = F.col("content"), F.col("lines"), F.col("first_no")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    chunk_starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(LINES_PER_CHUNK))
     # Long files are cut into chunks first, so that no task is left alone with one.
     chunks = (
         exports.select("file_id", F.split(text.otherwise(content), r"\r?\n").alias("lines"))
         .withColumn("header", F.get(F.array_remove(lines, ""), 0))
         .withColumn("header_no", F.array_position(lines, F.col("header")))
-        .withColumn(
-            "first_no",
-            F.explode_outer(F.sequence(F.lit(1), F.array_size(lines), F.lit(LINES_PER_CHUNK))),
-        )
-        .withColumn("lines", F.slice(lines, F.col("first_no"), LINES_PER_CHUNK))
+        .withColumn("first_no", F.explode(chunk_starts))
+        .withColumn("lines", F.slice(lines, first_no, LINES_PER_CHUNK))
     )
-    line_no = F.col("first_no") + F.col("offset")
-    return (
-        spread(chunks)
-        .withColumn("names", _header_names(F.col("header")))
+    numbered = (
+        _with_header(spread(chunks))
         .select("*", F.posexplode_outer(lines).alias("offset", "text"))
-        .where(F.col("text") != "")
-        .select(
-            "file_id",
-            line_no.alias("line_no"),
-            "text",
-            (line_no == F.col("header_no")).alias("is_header"),
-            "names",
+        .selectExpr(
+            "* EXCEPT (lines, first_no, header_no, offset)",
+            "first_no + offset AS line_no",
+            "first_no + offset <=> header_no AS is_header",
         )
     )
+    return _with_fields(numbered)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +67,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     files.require_input(spark, folder)
     raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        files.file_identity()[0],
+        files.file_id(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
-    earlier = Window.partitionBy("file_id").orderBy("split")
+    file = Window.partitionBy("file_id")
     opening = F.when(F.col("text") != "", F.struct("split", "serial", "text"))
     splits = (
         raw.groupBy("file_id", "split")
@@ -89,8 +81,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.min("serial").alias("first_serial"),
             F.min(opening).alias("opening"),
         )
-        .withColumn("lines_before", F.sum("lines").over(earlier) - F.col("lines"))
-        .withColumn("opening", F.min("opening").over(Window.partitionBy("file_id")))
+        .withColumn("lines_before", F.sum("lines").over(file.orderBy("split")) - F.col("lines"))
+        .withColumn("opening", F.min("opening").over(file))
         .selectExpr(
             "file_id",
             "split",
@@ -98,50 +90,46 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             "opening.serial AS header_serial",
             "opening.text AS header",
         )
-        .withColumn("header", F.array_join(_header_names(F.col("header")), "\n"))
     )
-    return (
-        Lookup.of(splits)
+    numbered = (
+        Lookup.of(_with_header(splits))
         .join_to(raw, ["file_id", "split"])
-        .where(F.col("text") != "")
         .selectExpr(
-            "file_id",
+            "* EXCEPT (split, serial, shift, header_serial)",
             "int(serial + shift) AS line_no",
-            "text",
-            "serial = header_serial AS is_header",
-            "split(header, '\\n') AS names",
+            "serial <=> header_serial AS is_header",
         )
     )
+    return _with_fields(numbered)
 
 
-def typed_records(lines: DataFrame, features: Sequence[str] = MEASUREMENTS) -> DataFrame:
-    """``(file_id, line_no, status, id, diagnosis, *features, text)`` for each line after a header.
+def typed_records(lines: DataFrame) -> DataFrame:
+    """``(file_id, line_no, status, id, diagnosis, *measurements, text)`` per line after a header.
 
     ``status`` is the first that applies of ``malformed``, ``bad_id``, ``bad_number`` and ``ok``.
     Lines that are ``ok`` carry their values, null for a column that the file lacks; the others
     carry their ``text``.
     """
-    wanted = F.lit(["id", "diagnosis", *features])
-    cells, numbers = F.col("cells"), F.col("numbers")
-    texts = F.slice(cells, 3, len(features))
+    fields, cells = F.col("fields"), F.col("cells")
+    texts = F.slice(cells, 3, len(MEASUREMENTS))
     status = (
-        F.when(F.col("fields").isNull(), "malformed")
+        F.when(fields.isNull(), "malformed")
         .when(F.col("id").isNull(), "bad_id")
-        .when(F.size(F.array_compact(numbers)) < F.size(F.array_compact(texts)), "bad_number")
+        .when(F.size(F.array_compact("numbers")) < F.size(F.array_compact(texts)), "bad_number")
         .otherwise("ok")
     )
     values = {"id": "id", "diagnosis": "cells[1]"}
-    values |= {name: f"numbers[{index}]" for index, name in enumerate(features)}
+    values |= {name: f"numbers[{index}]" for index, name in enumerate(MEASUREMENTS)}
     return (
-        _with_fields(lines.where("NOT is_header"))
-        .withColumn("cells", F.transform(wanted, _cell))
+        lines.where("NOT is_header")
+        .withColumn("cells", F.transform("registry_at", lambda at: _present(F.get(fields, at))))
         .withColumns({"id": parse_integer(cells[0]), "numbers": F.transform(texts, parse_number)})
-        .withColumn("status", status)
+        .withColumn("status", _computed_once(status))
         .selectExpr(
             "file_id",
             "line_no",
             "status",
-            *(f"if(status = 'ok', {value}, NULL) {quoted(name)}" for name, value in values.items()),
+            *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()),
             "if(status = 'ok', NULL, text) AS text",
         )
     )
@@ -155,19 +143,13 @@ def numeric_records(lines: DataFrame) -> DataFrame:
     ``values``.
     """
 
-    def value_of(name: Column) -> Column:
-        encoded = map_values(_field(name), LABELS)
-        return F.when(name == "diagnosis", encoded).otherwise(parse_number(_field(name)))
+    def value_of(name: Column, at: Column) -> Column:
+        field = F.get("fields", at)
+        return F.when(name == "diagnosis", map_values(field, LABELS)).otherwise(parse_number(field))
 
-    used = F.filter(F.array_distinct("names"), lambda name: ~_is_dropped(name))
-    return (
-        _with_fields(lines.where("NOT is_header"))
-        .withColumn("used", F.sort_array(used))
-        .select(
-            F.col("used").alias("names"),
-            F.when(F.col("fields").isNotNull(), F.transform("used", value_of)).alias("values"),
-        )
-    )
+    values = F.when(F.col("fields").isNotNull(), F.zip_with("model_names", "model_at", value_of))
+    records = lines.where("NOT is_header").withColumn("values", _computed_once(values))
+    return records.selectExpr("model_names AS names", "values")
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -179,14 +161,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     name, records, non_missing = F.col("name"), F.col("records"), F.col("non_missing")
     field = F.when(~F.col("is_header"), F.get("fields", F.col("position")))
     counts = (
-        _with_fields(lines)
-        .select(
-            "*",
-            F.posexplode_outer(F.when(F.col("fields").isNotNull(), F.col("names"))).alias(
-                "position", "name"
-            ),
-        )
-        .where(name.isNotNull())
+        lines.where("fields IS NOT NULL")
+        .select("*", F.posexplode_outer("names").alias("position", "name"))
         .withColumn("value", _present(field))
         .groupBy("file_id", "position", "name")
         .agg(
@@ -234,25 +210,38 @@ def _split_fields(text: Column) -> Column:
     )
 
 
-def _header_names(header: Column) -> Column:
-    return F.transform(
-        _split_fields(header), lambda name: F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+def _with_header(parts: DataFrame) -> DataFrame:
+    """Take ``header`` apart once per part of a file, and not for each of its lines.
+
+    Adds ``names`` (null if malformed), ``registry_at`` (the positions of id, diagnosis and the
+    measurements, or -1), and ``model_names`` with their positions ``model_at``.
+    """
+
+    def positions(wanted: Column | str) -> Column:
+        return F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+    def trimmed(name: Column) -> Column:
+        return F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+
+    used = F.filter(F.array_distinct("names"), lambda name: ~_is_dropped(name))
+    return (
+        parts.withColumn("names", _computed_once(F.transform(_split_fields(F.col("header")), trimmed)))
+        .withColumn("model_names", F.sort_array(used))
+        .withColumn("model_at", positions("model_names"))
+        .withColumn("registry_at", positions(literal_array(["id", "diagnosis", *MEASUREMENTS])))
+        .drop("header")
     )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, which is null for a malformed line."""
-    fits = F.array_size("fields") <= F.array_size("names")
-    split = lines.withColumn("fields", _split_fields(F.col("text")))
+    text, fits = F.col("text"), F.array_size("fields") <= F.array_size("names")
+    split = lines.where(text != "").withColumn("fields", _computed_once(_split_fields(text)))
     return split.withColumn("fields", F.when(fits, F.col("fields")))
 
 
-def _field(name: Column) -> Column:
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-
-
-def _cell(name: Column) -> Column:
-    return _present(_field(name))
+def _computed_once(value: Column) -> Column:
+    """Keep the optimiser from copying a costly expression into every filter that uses it."""
+    return F.explode(F.array(value))
 
 
 def _present(field: Column) -> Column:

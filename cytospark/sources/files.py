@@ -63,7 +63,6 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def file_identity() -> list[Column]:
-    """``file_id`` and ``file_name`` for rows read from files; a path always has the same id."""
-    path = F.col("_metadata.file_path")
-    return [F.xxhash64(path).alias("file_id"), path.alias("file_name")]
+def file_id() -> Column:
+    """The ``file_id`` of rows read from files: a hash of the path, so it is the same in every run."""
+    return F.xxhash64("_metadata.file_path").alias("file_id")

@@ -47,7 +47,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, file_name, content)`` for the files under a folder."""
     files.require_input(spark, folder)
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return found.select(*files.file_identity(), "content")
+    return found.select(files.file_id(), F.col("path").alias("file_name"), "content")
 
 
 @dataclass(frozen=True)
