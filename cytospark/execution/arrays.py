@@ -23,13 +23,18 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few literal rows, such as model parameters, that needs no job to read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def column_ddl(frame: DataFrame, name: str) -> str:
+    """A column's name and type, to carry it over into a schema string."""
+    return f"{name} {frame.schema[name].dataType.simpleString()}"
+
+
 def chunks_by_key(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], limit: int
 ) -> Iterator[tuple[int, pa.Table]]:

@@ -15,8 +15,7 @@ from cytospark.execution.arrays import chunks_by_key, to_matrix
 from cytospark.execution.partitions import task_count
 
 BLOCK_ROWS = 65_536
-FEWEST_TASK_ROWS = 2048
-MOST_TASK_ROWS = 8 * BLOCK_ROWS
+TASK_ROWS = (4096, 8 * BLOCK_ROWS)
 FAN_IN = 64
 
 Block = dict[str, np.ndarray]
@@ -85,15 +84,17 @@ class CachedBlocks:
     rebuilt exactly as they were.
     """
 
-    def __init__(self, rows: DataFrame, tasks: int, convert: Callable[[Block], Block] = dict):
-        self.tasks = tasks
-        self.frame = pack(rows.repartition(tasks, "id"), convert=convert).select("block")
-
-    @classmethod
-    def of(cls, rows: DataFrame, count: int, convert: Callable[[Block], Block] = dict) -> Self:
-        """Spread ``count`` rows over the cluster's cores."""
-        tasks = task_count(rows.sparkSession, count, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
-        return cls(rows, tasks, convert)
+    def __init__(
+        self,
+        rows: DataFrame,
+        count: int,
+        convert: Callable[[Block], Block] = dict,
+        task_rows: tuple[int, int] = TASK_ROWS,
+    ):
+        """Spread ``count`` rows over the cores, with the rows per task in the range ``task_rows``."""
+        self.count = count
+        self.tasks = task_count(rows.sparkSession, count, *task_rows)
+        self.frame = pack(rows.repartition(self.tasks, "id"), convert=convert).select("block")
 
     def __enter__(self) -> Self:
         self.frame.persist()
@@ -138,9 +139,11 @@ class CachedBlocks:
                 .applyInArrow(_add_vectors, "key bigint, vector binary, sender bigint")
             )
             senders = math.ceil(senders / FAN_IN)
-        totals = {}
-        for row in sorted(partial.collect(), key=lambda row: row[2:]):
-            totals[row.key] = totals.get(row.key, 0.0) + np.frombuffer(row.vector)
+        table, totals = partial.toArrow(), {}
+        if self.tasks > FAN_IN:
+            table = table.sort_by("sender")
+        for key, vector in zip(table["key"].to_pylist(), table["vector"]):
+            totals[key] = totals.get(key, 0.0) + np.frombuffer(vector.as_buffer())
         return totals
 
 

@@ -26,16 +26,17 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column |
 def running_totals(
     frame: DataFrame,
     by: Sequence[str],
-    order: Column,
+    descending: str,
     values: Sequence[str],
     look_ahead: bool = False,
 ) -> DataFrame:
-    """Add ``<value>_so_far`` and ``<value>_total`` within each group, and ``<value>_next`` if asked.
+    """Add each group's ``<value>_so_far``, ``<value>_total`` and, if asked, ``<value>_next``.
 
-    ``order`` must be unique within a group. Range partitioning cuts the groups into slices of even
-    size, however large one group is. Each slice is summed alone and then shifted by the totals of
-    the slices before it.
+    Rows are taken from the highest ``descending`` down, which must be unique within a group. Range
+    partitioning cuts the groups into slices of even size, however large one group is. Each slice
+    is summed alone and then shifted by the totals of the slices before it.
     """
+    order = F.desc(descending)
     sliced = materialise(
         frame.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id())
     )
@@ -51,13 +52,12 @@ def running_totals(
         carried[f"{name}_so_far"] = F.sum(name).over(across) - F.col(name)
         results[f"{name}_so_far"] = F.sum(name).over(up_to_here) + F.col(f"{name}_so_far")
         if look_ahead:
-            per_slice.append(F.max(F.when(F.col("_place") == 1, F.col(name))).alias(f"_{name}"))
+            per_slice.append(F.max_by(name, descending).alias(f"_{name}"))
             carried[f"{name}_next"] = F.lead(f"_{name}").over(across)
             results[f"{name}_next"] = F.coalesce(F.lead(name).over(within), f"{name}_next")
 
     offsets = (
-        sliced.withColumn("_place", F.row_number().over(within))
-        .groupBy(*by, "_slice")
+        sliced.groupBy(*by, "_slice")
         .agg(*per_slice)
         .select(*by, "_slice", *(value.alias(name) for name, value in carried.items()))
     )

@@ -1,8 +1,16 @@
-"""Choose how many tasks share a piece of work."""
+"""Divide work among tasks, concurrent jobs and successive waves."""
 
 import math
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from cytospark.execution.arrays import column_ddl, small_frame
+from cytospark.execution.checkpoints import materialise_and_measure
 
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
@@ -26,3 +34,34 @@ def spread(frame: DataFrame) -> DataFrame:
     tasks = cores(frame.sparkSession)
     estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return frame.repartition(tasks) if estimate < tasks * SMALL_SCAN_BYTES_PER_CORE else frame
+
+
+def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:
+    """Call ``action`` for every item, overlapping their Spark jobs; results are in item order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            return [call.result() for call in calls]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def map_in_waves(
+    groups: DataFrame,
+    key: str,
+    size: int,
+    fit: Callable[[Sequence[Row]], Iterable[Sequence]],
+    schema: str,
+) -> DataFrame:
+    """Fit one model per row of ``groups``, holding only about ``size`` of them at a time.
+
+    ``fit`` may run Spark jobs, and returns rows of the key followed by the columns of ``schema``.
+    """
+    spark, schema = groups.sparkSession, f"{column_ddl(groups, key)}, {schema}"
+    saved, measured = materialise_and_measure(groups, count=F.count("*"))
+    waves, results = max(1, math.ceil(measured["count"] / size)), []
+    for wave in range(waves):
+        members = saved.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave).collect()
+        fitted = small_frame(spark, fit(members) if members else [], schema)
+        results.append(materialise(fitted) if waves > 1 else fitted)
+    return reduce(DataFrame.union, results)

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cytospark.functions.vectors import array_of
+
 
 def quoted(name: str) -> str:
     """Quote a column name, which may hold dots or spaces, for use in an expression."""
@@ -13,8 +15,8 @@ def quoted(name: str) -> str:
 
 def literal_array(texts: Iterable[str]) -> Column:
     """An array of fixed texts, built in one call to the JVM where ``lit`` takes several per text."""
-    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
-    return F.expr(f"array({', '.join(literals)})")
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return array_of(f"'{text}'" for text in escaped)
 
 
 def local_name(iri: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cytospark.functions.names import quoted
+from cytospark.functions.vectors import array_of
 
 # Spark's casts also take "1d", "0x1p3", "Infinity" and tabs, none of which is a measurement.
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
@@ -30,7 +31,7 @@ def all_finite(names: Iterable[str]) -> Column:
 
 def double_array(names: Iterable[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
+    return array_of(f"double({quoted(name)})" for name in names)
 
 
 def parse_integer(text: Column) -> Column:

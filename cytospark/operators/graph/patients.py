@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.execution.joins import Lookup
-from cytospark.functions.names import local_name, quoted
+from cytospark.functions.names import literal_array, local_name, quoted
 from cytospark.functions.numbers import exact_mean, parse_integer, parse_number, population_variance
 from cytospark.operators.graph.search import Graph
 from cytospark.operators.graph.triples import links, literals
@@ -102,7 +102,7 @@ def cohort_statistics(
             exact_mean("number").alias("mean"),
             F.sqrt(population_variance("number")).alias("std"),
         )
-        .withColumn("position", F.lit(list(measurements))[F.col("position")])
+        .withColumn("position", literal_array(measurements)[F.col("position")])
         .withColumnRenamed("position", "measurement")
     )
 
@@ -155,7 +155,7 @@ def _measured_values(triples: DataFrame, namespace: str, measurements: Sequence[
     predicates = [namespace + name for name in measurements]
     return triples.where(F.col("is_literal") & F.col("predicate").isin(predicates)).select(
         F.col("subject").alias("patient"),
-        (F.array_position(F.lit(predicates), F.col("predicate")) - 1).alias("position"),
+        (F.array_position(literal_array(predicates), F.col("predicate")) - 1).alias("position"),
         F.col("object").alias("text"),
         parse_number(F.col("object")).alias("number"),
     )

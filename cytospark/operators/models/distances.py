@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-TILE_CELLS = 1 << 19
+TILE_CELLS = 1 << 18
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:
@@ -12,7 +12,9 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.square(rows).sum(axis=1)
 
 
-def squared_distance_tiles(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def squared_distance_tiles(
+    left: np.ndarray, right: np.ndarray, cells: int = TILE_CELLS
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from a few rows of ``left`` at a time to all rows of ``right``.
 
     Each tile is one matrix product and is overwritten by the next. Its error is the type's
@@ -20,7 +22,7 @@ def squared_distance_tiles(left: np.ndarray, right: np.ndarray) -> Iterator[tupl
     """
     padded_left = np.column_stack([left, squared_norms(left), np.ones(len(left), left.dtype)])
     padded_right = np.vstack([-2 * right.T, np.ones(len(right), right.dtype), squared_norms(right)])
-    height = max(16, TILE_CELLS // len(right))
+    height = max(16, cells // len(right))
     buffer = np.empty((min(height, len(left)), len(right)), left.dtype)
     for start in range(0, len(left), height):
         rows = slice(start, min(start + height, len(left)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.functions.labels import diagnosis_label
+from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import all_finite, double_array, is_finite
 from cytospark.operators.columns import (
     columns_of_kind,
@@ -76,7 +77,7 @@ def input_problems(
         diagnosis_label().isNull(), "unknown_label"
     )
     problems = F.array_prepend(F.transform(double_array(features), _value_problem), label_problem)
-    by_column = F.map_from_arrays(F.lit(["diagnosis", *features]), problems)
+    by_column = F.map_from_arrays(literal_array(["diagnosis", *features]), problems)
     return (
         table.where(~is_trainable(features))
         .select("id", F.explode(by_column).alias("column_name", "problem"), *keep)

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytospark.execution.joins import Lookup
+from cytospark.execution.checkpoints import materialise_and_measure
+from cytospark.execution.joins import Lookup, row_bytes
 from cytospark.functions.names import quoted
 from cytospark.functions.numbers import exact_mean, finite_or_null, population_variance
+from cytospark.functions.vectors import array_of
 
 
 def feature_statistics(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +55,7 @@ class Scaler:
         if not self.mean:
             return samples
         values = (self._formula(f"features[{i}]", i) for i in range(len(self.mean)))
-        return samples.withColumn("features", F.expr(f"array({', '.join(values)})"))
+        return samples.withColumn("features", array_of(values))
 
     def standardised_columns(self, names: Sequence[str]) -> list[Column]:
         """A wide table's feature columns, standardised under their own names; faults give null."""
@@ -64,7 +66,6 @@ class Scaler:
         ]
 
     def _formula(self, value: str, position: int) -> str:
-        # Plain arithmetic is compiled by Spark, whereas zip_with would be interpreted.
         if not self.mean or self.mean[position] is None:
             return "double(NULL)"
         return f"({value} - double('{self.mean[position]!r}')) / double('{self.scale[position]!r}')"
@@ -76,6 +77,7 @@ class GroupScalers:
 
     by: Sequence[str]
     statistics: Lookup
+    width: int
 
     @classmethod
     def fit(cls, samples: DataFrame, by: Sequence[str]) -> "GroupScalers":
@@ -84,13 +86,19 @@ class GroupScalers:
         statistics = (
             feature_statistics(samples, by)
             .groupBy(*by)
-            .agg(ordered.alias("fitted"))
-            .select(*by, F.col("fitted.mean").alias("_mean"), F.col("fitted.scale").alias("_scale"))
+            .agg(ordered.alias("fitted"), F.max("n").alias("group_rows"))
+            .selectExpr(*by, "group_rows", "fitted.mean AS _mean", "fitted.scale AS _scale")
         )
-        return cls(by, Lookup.of(statistics))
+        saved, measured = materialise_and_measure(
+            statistics, size=F.sum(row_bytes(statistics)), width=F.max(F.size("_mean"))
+        )
+        return cls(by, Lookup(saved, measured["size"] or 0), measured["width"] or 1)
 
     def transform(self, samples: DataFrame) -> DataFrame:
-        """Standardise each row by its group's scaler; rows of unknown groups are left out."""
-        scaled = F.expr("transform(features, (value, i) -> (value - _mean[i]) / _scale[i])")
+        """Standardise each row by its group's scaler, and add the ``group_rows`` it was fitted on.
+
+        Rows of unknown groups are left out.
+        """
+        scaled = array_of(f"(features[{i}] - _mean[{i}]) / _scale[{i}]" for i in range(self.width))
         joined = self.statistics.join_to(samples, self.by)
         return joined.withColumn("features", scaled).drop("_mean", "_scale")

@@ -18,6 +18,9 @@ from cytospark.execution.ordering import rank_reached
 SEED = 42
 FOLDS = 5
 
+# Stands in for the held-out fold of a model that trains on every row.
+NO_FOLD = -1
+
 
 def stratified_split(samples: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for exactly ceil(test_size * n) rows, in equal class shares."""

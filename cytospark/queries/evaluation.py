@@ -97,7 +97,7 @@ def metrics_by_site(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The sigmoid that turns a run's held-out margins into probabilities."""
-    return fit_sigmoids(load_table(spark, folder, "model_outputs"), RUN)
+    return fit_sigmoids(load_table(spark, folder, "model_outputs"), "run_id")
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from cytospark.execution.partitions import spread
 from cytospark.functions.labels import map_values
 from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import parse_integer, parse_number
+from cytospark.functions.vectors import computed_once
 from cytospark.schema import LABELS, MEASUREMENTS, UNNAMED_PATTERN
 from cytospark.sources import files
 
@@ -124,7 +125,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
         lines.where("NOT is_header")
         .withColumn("cells", F.transform("registry_at", lambda at: _present(F.get(fields, at))))
         .withColumns({"id": parse_integer(cells[0]), "numbers": F.transform(texts, parse_number)})
-        .withColumn("status", _computed_once(status))
+        .withColumn("status", computed_once(status))
         .selectExpr(
             "file_id",
             "line_no",
@@ -148,7 +149,7 @@ def numeric_records(lines: DataFrame) -> DataFrame:
         return F.when(name == "diagnosis", map_values(field, LABELS)).otherwise(parse_number(field))
 
     values = F.when(F.col("fields").isNotNull(), F.zip_with("model_names", "model_at", value_of))
-    records = lines.where("NOT is_header").withColumn("values", _computed_once(values))
+    records = lines.where("NOT is_header").withColumn("values", computed_once(values))
     return records.selectExpr("model_names AS names", "values")
 
 
@@ -225,7 +226,7 @@ def _with_header(parts: DataFrame) -> DataFrame:
 
     used = F.filter(F.array_distinct("names"), lambda name: ~_is_dropped(name))
     return (
-        parts.withColumn("names", _computed_once(F.transform(_split_fields(F.col("header")), trimmed)))
+        parts.withColumn("names", computed_once(F.transform(_split_fields(F.col("header")), trimmed)))
         .withColumn("model_names", F.sort_array(used))
         .withColumn("model_at", positions("model_names"))
         .withColumn("registry_at", positions(literal_array(["id", "diagnosis", *MEASUREMENTS])))
@@ -235,15 +236,10 @@ def _with_header(parts: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     text, fits = F.col("text"), F.array_size("fields") <= F.array_size("names")
-    split = lines.where(text != "").withColumn("fields", _computed_once(_split_fields(text)))
+    split = lines.where(text != "").withColumn("fields", computed_once(_split_fields(text)))
     return split.withColumn("fields", F.when(fits, F.col("fields")))
 
 
-def _computed_once(value: Column) -> Column:
-    """Keep the optimiser from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def _present(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 

@@ -3,16 +3,15 @@
 import hashlib
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytospark.execution.partitions import run_concurrently
 from cytospark.sources import files
 
 CONCURRENT_WRITES = 8
@@ -45,10 +44,7 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     def write(name: str) -> None:
         tables[name].write.parquet(f"{folder}/{name}")
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
-        for pending in writes:
-            pending.result()
+    run_concurrently(spark, write, tables, CONCURRENT_WRITES)
 
 
 def publish_tables(output: str, tables: Mapping[str, DataFrame]) -> "Results":

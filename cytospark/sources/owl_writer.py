@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cytospark.execution.partitions import task_count
 from cytospark.functions.labels import map_values
+from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import double_array, finite_or_null, plain_decimal
 from cytospark.schema import MEASUREMENTS
 from cytospark.sources.outputs import current_folder, publishing
@@ -105,7 +106,7 @@ def _patient_axioms(row: Column, measurements: Sequence[str]) -> Column:
     findings = {code: _entity("NamedIndividual", name) for code, name in FINDINGS.items()}
     finding = map_values(row["diagnosis"], findings)
     measured = F.zip_with(
-        F.lit([_entity("DataProperty", name) for name in measurements]),
+        literal_array(_entity("DataProperty", name) for name in measurements),
         F.transform(row["values"], finite_or_null),
         lambda data_property, x: value(data_property, DECIMAL, plain_decimal(x)),
     )

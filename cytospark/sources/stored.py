@@ -102,7 +102,7 @@ class UpsertTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and replace older rows. Repeating an upsert changes nothing."""
-        self.append(self.winners(rows), batch)
+        self.append(rows, batch)
         if len(self._manifest()["folders"]) > COMPACT_AFTER_LOADS:
             self.replace(self.read(), batch)
 
@@ -120,6 +120,6 @@ class UpsertTable(StoredTable):
         if not pending:
             return base
         changes = self._scan(manifest, pending)
-        touched = Lookup.of(changes.select(*self.key))
+        touched = Lookup.of(changes.select(*self.key).distinct())
         contested = touched.join_to(base, self.key, "left_semi").unionByName(changes)
         return touched.join_to(base, self.key, "left_anti").unionByName(self.winners(contested))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cytospark.functions.dates import utc_date
 from cytospark.functions.labels import diagnosis_label
+from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import double_array
 from cytospark.operators.correlation import column_moments, full_matrix, merge_moments
 from cytospark.operators.metrics import confusion_counts, scored_outputs
@@ -32,7 +33,7 @@ def daily_drift(messages: DataFrame, scaler: Scaler, folder: str) -> Stream:
         .where("n > 0")
         .select(
             "day",
-            F.lit(list(MEASUREMENTS))[position].alias("feature"),
+            literal_array(MEASUREMENTS)[position].alias("feature"),
             "n",
             "mean",
             "std",
