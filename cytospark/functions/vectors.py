@@ -23,8 +23,3 @@ def computed_once(value: Column) -> Column:
 def squared_norm(vector: str, width: int) -> Column:
     """The squared length of an array."""
     return F.expr(" + ".join(f"pow({vector}[{i}], 2)" for i in range(width)))
-
-
-def squared_distance(left: str, right: str, width: int) -> Column:
-    """The squared Euclidean distance between two arrays."""
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(width)))

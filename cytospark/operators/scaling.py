@@ -7,9 +7,11 @@ statistics are plain aggregates here.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.execution.arrays import from_matrix, to_matrix
 from cytospark.execution.checkpoints import materialise_and_measure
 from cytospark.execution.joins import Lookup, row_bytes
 from cytospark.functions.names import quoted
@@ -99,6 +101,14 @@ class GroupScalers:
 
         Rows of unknown groups are left out.
         """
-        scaled = array_of(f"(features[{i}] - _mean[{i}]) / _scale[{i}]" for i in range(self.width))
-        joined = self.statistics.join_to(samples, self.by)
-        return joined.withColumn("features", scaled).drop("_mean", "_scale")
+
+        # Written out over three arrays, this would be too long a method for the JVM to compile.
+        @F.arrow_udf("array<double>")
+        def standardise(features: pa.Array, mean: pa.Array, scale: pa.Array) -> pa.Array:
+            return from_matrix((to_matrix(features) - to_matrix(mean)) / to_matrix(scale))
+
+        return (
+            self.statistics.join_to(samples, self.by)
+            .withColumn("features", standardise("features", "_mean", "_scale"))
+            .drop("_mean", "_scale")
+        )

@@ -9,7 +9,13 @@ from cytospark.execution.arrays import small_frame
 from cytospark.execution.checkpoints import materialise
 from cytospark.execution.joins import Lookup
 from cytospark.operators.correlation import full_matrix, merge_moments, record_moments
-from cytospark.sources.csv_exports import lines_of_contents, numeric_records, read_lines, typed_records
+from cytospark.sources.csv_exports import (
+    lines_of_contents,
+    numeric_records,
+    read_lines,
+    typed_records,
+)
+from cytospark.sources.files import list_files
 from cytospark.sources.outputs import Results, publish_tables
 from cytospark.sources.stored import StoredTable
 
@@ -46,15 +52,16 @@ class ExportStore:
         self.ledger = StoredTable(spark, f"{folder}/ledger")
 
     def load_contents(self, exports: DataFrame) -> None:
-        """Load the ``(file_id, content)`` rows that the ledger does not list yet."""
-        self._load_new(exports, lines_of_contents)
+        """Load the ``(file_id, file_name, content)`` rows that the ledger does not list yet."""
+        self._load_new(exports.select("file_id", "file_name"), exports, lines_of_contents)
 
     def load_folder(self, folder: str) -> None:
         """Load the files under a folder that the ledger does not list yet."""
-        self._load_new(read_lines(self.spark, folder), lambda lines: lines)
+        listed = list_files(self.spark, folder)
+        self._load_new(listed, read_lines(self.spark, folder), lambda lines: lines)
 
-    def write_batch(self, lines: DataFrame, file_ids: DataFrame, batch: int) -> None:
-        """Store the lines of the given files; repeating a batch number replaces that batch."""
+    def write_batch(self, lines: DataFrame, listed: DataFrame, batch: int) -> None:
+        """Store the lines of the listed files; repeating a batch number replaces that batch."""
         records, is_ok = materialise(typed_records(lines)), F.col("status") == "ok"
         counts = records.groupBy("file_id").agg(
             F.count_if(is_ok).alias("accepted"),
@@ -65,7 +72,7 @@ class ExportStore:
         rejected = records.where(~is_ok).select("file_id", "line_no", "status", "text")
         self.accepted.append(records.where(is_ok).drop("status", "text"), batch)
         self.quarantine.append(rejected, batch)
-        self.ledger.append(file_ids.join(counts, "file_id", "left").fillna(0), batch)
+        self.ledger.append(listed.join(counts, "file_id", "left").fillna(0), batch)
 
     def all_lines(self) -> DataFrame:
         """Every stored line as ``(file_id, line_no, status, id, diagnosis, *measurements)``."""
@@ -74,9 +81,10 @@ class ExportStore:
         )
         return accepted.unionByName(self.quarantine.read().drop("text"), allowMissingColumns=True)
 
-    def _load_new(self, source: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> None:
-        file_ids = source.select("file_id").distinct()
+    def _load_new(
+        self, listed: DataFrame, source: DataFrame, to_lines: Callable[[DataFrame], DataFrame]
+    ) -> None:
         if batch := self.ledger.version:
-            new = Lookup.of(self.ledger.unseen(file_ids, ["file_id"]))
-            source, file_ids = new.join_to(source, ["file_id"], "left_semi"), new.frame
-        self.write_batch(to_lines(source), file_ids, batch)
+            new = Lookup.of(self.ledger.unseen(listed, ["file_id"]))
+            source, listed = new.join_to(source, ["file_id"], "left_semi"), new.frame
+        self.write_batch(to_lines(source), listed, batch)

@@ -16,7 +16,8 @@ from cytospark.streaming.replay import replay
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of what each CSV export gave as the exports were loaded."""
     exports = replay(load_table(spark, folder, "biopsy_files"))
-    return ingest.ingest_exports(exports, scratch_folder(spark, "exports")).drain()
+    ledger = ingest.ingest_exports(exports, scratch_folder(spark, "exports")).drain()
+    return ledger.drop("file_name")
 
 
 def stream_latest_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,11 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytospark.execution.arrays import small_frame
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -63,6 +65,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def file_id() -> Column:
-    """The ``file_id`` of rows read from files: a hash of the path, so it is the same in every run."""
-    return F.xxhash64("_metadata.file_path").alias("file_id")
+def file_id(path: str = "_metadata.file_path") -> Column:
+    """A file's id: a hash of its path, so that it is the same in every run."""
+    # Spark spells a local path with one slash in some places and with three in others.
+    return F.xxhash64(F.regexp_replace(path, ":/+", ":/")).alias("file_id")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_id, file_name)`` of the files under a folder, with the empty ones that scans skip."""
+    require_input(spark, folder)
+    paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return small_frame(spark, zip(paths), "file_name string").select(file_id("file_name"), "*")

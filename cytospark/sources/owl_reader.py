@@ -44,10 +44,12 @@ _ROWS_PER_BATCH = 20_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, file_name, content)`` for the files under a folder."""
-    files.require_input(spark, folder)
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return found.select(files.file_id(), F.col("path").alias("file_name"), "content")
+    """``(file_id, file_name, content)`` for the files under a folder; an empty one has null."""
+    listed = files.list_files(spark, folder)
+    read = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
+        files.file_id(), F.col("_metadata.file_path").alias("file_name"), "content"
+    )
+    return read.unionByName(listed.join(read, "file_id", "left_anti"), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

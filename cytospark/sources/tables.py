@@ -11,6 +11,7 @@ from cytospark.functions.numbers import parse_integer, parse_number
 from cytospark.sources import files
 from cytospark.sources.csv_exports import MISSING_TOKENS
 from cytospark.sources.outputs import current_folder, publishing
+from cytospark.sources.stored import StoredTable
 
 # RFC 4180 quoting, with white space left as it is.
 CSV_DIALECT = {
@@ -26,13 +27,17 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or folder as Parquet if its files are named so, and otherwise as headed CSV."""
+def read_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a stored table, Parquet if the files are named so, and otherwise headed CSV."""
     files.require_input(spark, path)
+    if (stored := StoredTable(spark, path)).version:
+        return stored.read()
     listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
     if not listed:
         raise FileNotFoundError(f"No data files in {path}")
-    return spark.read.parquet(path) if listed[0].endswith(".parquet") else scan_csv(spark, path)
+    if listed[0].endswith(".parquet"):
+        return spark.read.parquet(path)
+    return scan_csv(spark, path, multi_line)
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -42,10 +47,8 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     Spark's own inference would turn a numeric column with one ``NA`` into text. Turn ``multi_line``
     off if no value holds a line break: Spark can then split a large file among tasks.
     """
-    files.require_input(spark, path)
-    raw = spark.read.csv(
-        path, multiLine=multi_line, enforceSchema=False, recursiveFileLookup=True, **CSV_DIALECT
-    )
+    _require_one_header(spark, path)
+    raw = spark.read.csv(path, multiLine=multi_line, recursiveFileLookup=True, **CSV_DIALECT)
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
     cells = [f"if({name} IN ({tokens}), NULL, {name})" for name in map(quoted, raw.columns)]
     value = F.col("value")
@@ -86,3 +89,18 @@ def export_csv(table: DataFrame, output: str) -> DataFrame:
     with publishing(table.sparkSession, output) as draft:
         write_csv(table, draft)
     return read_csv(table.sparkSession, current_folder(output), table.schema)
+
+
+def _require_one_header(spark: SparkSession, path: str) -> None:
+    """Spark would read all files by the first one's header; its own check rejects blank names."""
+    files.require_input(spark, path)
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() n", "value"
+    )
+    openings = lines.where("file_block_start = 0 AND value != ''").groupBy("file_path")
+    headers = openings.agg(F.min_by("value", "n").alias("header")).dropDuplicates(["header"]).take(2)
+    if len(headers) > 1:
+        raise ValueError(
+            f"{headers[0].file_path} and {headers[1].file_path} have different headers; "
+            "load them with load-csv first, which matches columns by name"
+        )

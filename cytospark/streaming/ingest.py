@@ -15,13 +15,13 @@ FINDING_SALTS = 64
 
 
 def ingest_exports(exports: DataFrame, folder: str) -> Stream:
-    """Load ``(file_id, content)`` rows into an ``ExportStore``; the result is its ledger."""
+    """Load ``(file_id, file_name, content)`` rows into an ``ExportStore``; gives its ledger."""
     store = ExportStore(exports.sparkSession, folder)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        store.write_batch(lines_of_contents(batch), batch.select("file_id"), number)
+        store.write_batch(lines_of_contents(batch), batch.select("file_id", "file_name"), number)
 
-    return Stream(exports.select("file_id", "content"), folder, write_batch, store.ledger.read)
+    return Stream(exports, folder, write_batch, store.ledger.read)
 
 
 def latest_reports(messages: DataFrame, folder: str) -> Stream:

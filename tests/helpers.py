@@ -1,4 +1,4 @@
-"""Build small frames and compare results."""
+"""Build small frames, compute expected results the plain way, and compare."""
 
 import math
 from pathlib import Path
@@ -43,6 +43,35 @@ def squared_distances(left, right):
     return np.array([np.square(right - row).sum(axis=1) for row in left])
 
 
+def nearest(points, centres):
+    distances = squared_distances(np.asarray(centres), points)
+    return distances.argmin(axis=0), distances.min(axis=0)
+
+
+def means_of(points, clusters, centres):
+    return [points[clusters == j].mean(axis=0) if j in clusters else c for j, c in enumerate(centres)]
+
+
+def lloyd(points, centres):
+    clusters, distances = nearest(points, centres)
+    for _ in range(300):
+        centres, before = means_of(points, clusters, centres), clusters
+        clusters, distances = nearest(points, centres)
+        if np.array_equal(clusters, before):
+            break
+    return clusters, distances
+
+
+def best_wcss(points, k):
+    random = np.random.default_rng(0)
+    return min(lloyd(points, random.choice(points, k, False))[1].sum() for _ in range(10))
+
+
+def auc(scored):
+    positive, negative = (scored.score[scored.label == label].to_numpy() for label in (1, 0))
+    return (np.sign(positive[:, None] - negative).mean() + 1) / 2
+
+
 def measured_rows(folder, name="biopsies"):
     """A table's rows with only finite measurements, in id order, and those measurements."""
     table = run_sql(folder, f"FROM {name} ORDER BY 1").to_pandas()
