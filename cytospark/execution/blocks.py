@@ -91,7 +91,7 @@ class CachedBlocks:
         convert: Callable[[Block], Block] = dict,
         task_rows: tuple[int, int] = TASK_ROWS,
     ):
-        """Spread ``count`` rows over the cores, with the rows per task in the range ``task_rows``."""
+        """Spread ``count`` rows over the cores, keeping a task's rows within ``task_rows``."""
         self.count = count
         self.tasks = task_count(rows.sparkSession, count, *task_rows)
         self.frame = pack(rows.repartition(self.tasks, "id"), convert=convert).select("block")

@@ -18,9 +18,9 @@ _FIELD_BYTES = 16
 
 def row_bytes(frame: DataFrame) -> Column:
     """A generous estimate of a row's size in memory."""
-    sizes = [f"{_FIELD_BYTES * len(frame.columns)}L"]
-    sizes += filter(None, (_content_bytes(quoted(field.name), field.dataType) for field in frame.schema))
-    return F.expr(" + ".join(sizes))
+    fixed = f"{_FIELD_BYTES * len(frame.columns)}L"
+    contents = (_content_bytes(quoted(field.name), field.dataType) for field in frame.schema)
+    return F.expr(" + ".join([fixed, *filter(None, contents)]))
 
 
 def _content_bytes(value: str, data_type: DataType) -> str | None:
@@ -35,7 +35,7 @@ def _content_bytes(value: str, data_type: DataType) -> str | None:
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null keys match each other."""
+    """An equi-join, inner or of a left kind, in which null keys match each other."""
     aliases = {key: f"_right_{key}" for key in on}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

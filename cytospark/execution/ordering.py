@@ -1,20 +1,18 @@
 """Exact ranks and running totals that never sort a whole group in one task."""
 
-import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytospark.execution.checkpoints import materialise
+from cytospark.execution.checkpoints import materialise_and_measure
 from cytospark.execution.joins import null_safe_join
 
 MAX_CLASSES = 64
-_DIGITS_PER_PASS = 3
-_BUCKETS_PER_PASS = 16**_DIGITS_PER_PASS
-_PAST_EVERY_KEY = "g"
+BITS_PER_PASS = 12
+FETCHED_ROWS = 4096
 
 
 def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,91 +35,109 @@ def running_totals(
     is summed alone and then shifted by the totals of the slices before it.
     """
     order = F.desc(descending)
-    sliced = materialise(
-        frame.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = materialise_and_measure(
+        frame.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id()),
+        slices=F.coalesce(F.max("_slice") + 1, F.lit(1)),
     )
     across = Window.partitionBy(*by).orderBy("_slice")
     every_slice = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within = Window.partitionBy(*by, "_slice").orderBy(order)
     up_to_here = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    per_slice, carried, results = [], {}, {}
+    per_slice, carried, local, results = [], {}, {}, {}
     for name in values:
         per_slice.append(F.sum(name).alias(name))
-        carried[f"{name}_total"] = F.sum(name).over(every_slice)
-        carried[f"{name}_so_far"] = F.sum(name).over(across) - F.col(name)
-        results[f"{name}_so_far"] = F.sum(name).over(up_to_here) + F.col(f"{name}_so_far")
+        carried[f"_{name}_total"] = F.sum(name).over(every_slice)
+        carried[f"_{name}_before"] = F.sum(name).over(across) - F.col(name)
+        local[f"{name}_so_far"] = F.sum(name).over(up_to_here)
+        results[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.col(f"_{name}_before")
+        results[f"{name}_total"] = F.col(f"_{name}_total")
         if look_ahead:
-            per_slice.append(F.max_by(name, descending).alias(f"_{name}"))
-            carried[f"{name}_next"] = F.lead(f"_{name}").over(across)
-            results[f"{name}_next"] = F.coalesce(F.lead(name).over(within), f"{name}_next")
+            per_slice.append(F.max_by(name, descending).alias(f"_{name}_first"))
+            carried[f"_{name}_after"] = F.lead(f"_{name}_first").over(across)
+            local[f"{name}_next"] = F.lead(name).over(within)
+            results[f"{name}_next"] = F.coalesce(f"{name}_next", f"_{name}_after")
 
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(*per_slice)
         .select(*by, "_slice", *(value.alias(name) for name, value in carried.items()))
     )
-    return null_safe_join(sliced, offsets, [*by, "_slice"]).withColumns(results).drop("_slice")
+    summed = sliced.repartitionById(measured["slices"], "_slice").withColumns(local)
+    joined = null_safe_join(summed, offsets, [*by, "_slice"])
+    return joined.withColumns(results).drop("_slice", *carried)
 
 
-class _Bucket(NamedTuple):
-    """The keys of one class from ``low`` to ``high``."""
-
-    low: str
-    high: str
-    label: int
-    rows: int
+class Order(NamedTuple):
+    """An order of rows: ``key`` is unique, and the bigint ``position`` never falls as it rises."""
 
-    def prefix_length(self) -> int:
-        """How many leading digits cut this bucket into a bounded number of smaller ones."""
-        if self.rows <= _BUCKETS_PER_PASS:
-            return len(self.low)
-        return len(os.path.commonprefix([self.low, self.high])) + _DIGITS_PER_PASS
+    key: Column
+    position: Column
 
 
 def rank_reached(
     frame: DataFrame,
     label: Column,
-    key: Column,
+    order: Order,
     choose_ranks: Callable[[Mapping[int, int]], Sequence[Mapping[int, int]]],
 ) -> list[Column]:
     """Conditions that tell whether a row stands at or after given ranks of its class.
 
-    ``key`` orders the rows and must be unique, fixed-width hexadecimal text. ``choose_ranks`` gets
-    the class sizes, ordered by each class's first key, and returns the cuts wanted, each as a
-    zero-based rank per class. The keys at those ranks are found by narrowing histograms of key
-    prefixes, so the rows are neither sorted nor shuffled and each condition is a comparison.
+    ``choose_ranks`` gets the class sizes, ordered by each class's first row, and returns the cuts
+    wanted, each as a zero-based rank per class. The keys at those ranks are found by narrowing
+    histograms of the positions, so the rows are neither sorted nor shuffled, and each condition
+    is a comparison with a constant.
     """
-    keys = frame.select(label.alias("label"), key.alias("key")).persist()
+    columns = (label.alias("label"), order.position.alias("position"), order.key.alias("key"))
+    rows = frame.select(*columns).persist()
     try:
-        buckets = _histogram(keys, F.lit(_DIGITS_PER_PASS), MAX_CLASSES)
+        buckets = _histogram(rows, f"shiftright(position, {64 - BITS_PER_PASS})", MAX_CLASSES)
         sizes = Counter()
         for bucket in buckets:
             sizes[bucket.label] += bucket.rows
-        cuts = choose_ranks(sizes)
-        found = _keys_at(keys, buckets, {place for cut in cuts for place in cut.items()})
+        cuts = [
+            [(value, rank) for value, rank in cut.items() if rank < sizes[value]]
+            for cut in choose_ranks(sizes)
+        ]
+        keys = _keys_at(rows, buckets, {place for cut in cuts for place in cut})
     finally:
-        keys.unpersist()
-    return [
-        F.coalesce(
-            *(F.when(label == value, key >= found[value, rank]) for value, rank in cut.items()),
-            F.lit(False),
-        )
-        for cut in cuts
-    ]
-
-
-def _histogram(keys: DataFrame, prefix_length: Column, ranges: int) -> list[_Bucket]:
-    limit = ranges * _BUCKETS_PER_PASS
+        rows.unpersist()
+
+    def reached(cut: Iterable[tuple[int, int]]) -> Column:
+        per_class = (F.when(label == place[0], order.key >= keys[place]) for place in cut)
+        return F.coalesce(*per_class, F.lit(False))
+
+    return [reached(cut) for cut in cuts]
+
+
+class _Bucket(NamedTuple):
+    """The rows of one class with positions from ``low`` to ``high``."""
+
+    label: int
+    low: int
+    high: int
+    rows: int
+
+    def condition(self) -> str:
+        return f"label = {self.label} AND position BETWEEN {self.low}L AND {self.high}L"
+
+    def zoom(self) -> str:
+        """A CASE branch that cuts this bucket into parts, each known by where it begins."""
+        shift = max(0, (self.high - self.low).bit_length() - BITS_PER_PASS + 1)
+        start = f"shiftleft(shiftright(position, {shift}), {shift})"
+        return f"WHEN {self.condition()} THEN greatest({start}, {self.low}L)"
+
+
+def _histogram(rows: DataFrame, part: str, ranges: int) -> list[_Bucket]:
+    limit = ranges << BITS_PER_PASS
     table = (
-        keys.withColumn("prefix", F.left("key", prefix_length))
-        .where(F.col("prefix").isNotNull())
-        .groupBy("label", "prefix")
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
-        .select(*_Bucket._fields)
+        rows.withColumn("part", F.expr(part))
+        .where("part IS NOT NULL")
+        .groupBy("label", "part")
+        .agg(F.min("position").alias("low"), F.max("position"), F.count("*"))
+        .drop("part")
         .orderBy("low")
-        .limit(limit + 1)
-        .collect()
+        .take(limit + 1)
     )
     if len(table) > limit or any(row.label is None for row in table):
         raise ValueError(f"Every row needs a label, out of at most {MAX_CLASSES} classes")
@@ -129,40 +145,32 @@ def _histogram(keys: DataFrame, prefix_length: Column, ranges: int) -> list[_Buc
 
 
 def _keys_at(
-    keys: DataFrame, buckets: list[_Bucket], places: Iterable[tuple[int, int]]
-) -> dict[tuple[int, int], str]:
-    """The key at each (label, rank), zooming in on the buckets that hold those ranks."""
-    found = {}
-    # Each open search is a number of rows to skip, counted from a known key.
-    searches = {(label, rank): ("", rank) for label, rank in places}
-    while True:
-        unresolved = set()
-        for place, (start, skip) in searches.items():
-            later = (b for b in buckets if b.label == place[0] and b.low >= start)
-            bucket, skip = _skip_rows(later, skip)
-            if bucket is None:
-                found[place] = _PAST_EVERY_KEY
-            elif skip == 0 or bucket.low == bucket.high:
-                found[place] = bucket.low
-            elif skip == bucket.rows - 1:
-                found[place] = bucket.high
-            else:
-                searches[place] = (bucket.low, skip)
-                unresolved.add(bucket)
-        if not unresolved:
-            return found
-        searches = {place: search for place, search in searches.items() if place not in found}
-        branches = " ".join(
-            f"WHEN label = {b.label} AND key BETWEEN '{b.low}' AND '{b.high}' "
-            f"THEN {b.prefix_length()}"
-            for b in sorted(unresolved)
-        )
-        buckets = _histogram(keys, F.expr(f"CASE {branches} END"), len(unresolved))
-
-
-def _skip_rows(buckets: Iterable[_Bucket], skip: int) -> tuple[_Bucket | None, int]:
+    rows: DataFrame, buckets: Sequence[_Bucket], places: set[tuple[int, int]]
+) -> dict[tuple[int, int], Any]:
+    """The key at each (label, rank), zooming in until the buckets that hold them are small."""
+    if not places:
+        return {}
+    located = {place: _locate(buckets, place[0], -(2**63), place[1]) for place in places}
+    while wide := {b for b, _ in located.values() if b.rows > FETCHED_ROWS and b.low < b.high}:
+        finer = _histogram(rows, f"CASE {' '.join(b.zoom() for b in wide)} END", len(wide))
+        for place, (bucket, skip) in located.items():
+            if bucket in wide:
+                located[place] = _locate(finer, bucket.label, bucket.low, skip)
+    wanted = " OR ".join({bucket.condition() for bucket, _ in located.values()})
+    fetched = sorted(rows.where(wanted).collect())
+    return {
+        place: [
+            key for label, at, key in fetched if label == bucket.label and at >= bucket.low
+        ][skip]
+        for place, (bucket, skip) in located.items()
+    }
+
+
+def _locate(buckets: Iterable[_Bucket], label: int, start: int, skip: int) -> tuple[_Bucket, int]:
+    """The bucket reached by skipping rows of a class from ``start``, and the rows left to skip."""
     for bucket in buckets:
-        if skip < bucket.rows:
-            return bucket, skip
-        skip -= bucket.rows
-    return None, skip
+        if bucket.label == label and bucket.low >= start:
+            if skip < bucket.rows:
+                return bucket, skip
+            skip -= bucket.rows
+    raise RuntimeError("The rows changed while they were being ranked")

@@ -14,7 +14,7 @@ def quoted(name: str) -> str:
 
 
 def literal_array(texts: Iterable[str]) -> Column:
-    """An array of fixed texts, built in one call to the JVM where ``lit`` takes several per text."""
+    """An array of fixed texts, built in one call to the JVM; ``lit`` takes several per text."""
     escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
     return array_of(f"'{text}'" for text in escaped)
 

@@ -45,7 +45,7 @@ def column_moments(table: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def record_moments(records: DataFrame) -> DataFrame:
-    """Partial moments of records that bring their own columns, as arrays ``names`` and ``values``."""
+    """Partial moments of records that bring their own columns, in ``names`` and ``values``."""
     keyed = records.select(F.array_join("names", _NAME_SEPARATOR).alias("names"), "values")
     return _partial_moments(keyed.where(F.array_size("values") > 0), (), None)
 
@@ -102,7 +102,9 @@ def _pearson() -> Column:
     return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
 
 
-def _partial_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+def _partial_moments(
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str] | None
+) -> DataFrame:
     keys = list(by) if columns else ["names"]
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

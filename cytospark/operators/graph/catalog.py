@@ -38,7 +38,9 @@ def declared_entities(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         links(triples, TYPE)
         .where(F.col("object").isin(*KINDS))
-        .select(*by, map_values(F.col("object"), KINDS).alias("kind"), F.col("subject").alias("iri"))
+        .select(
+            *by, map_values(F.col("object"), KINDS).alias("kind"), F.col("subject").alias("iri")
+        )
         .distinct()
         .withColumn("name", local_name("iri"))
     )
@@ -47,7 +49,9 @@ def declared_entities(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def entity_names(triples: DataFrame) -> DataFrame:
     """``(iri, namespace, name, same_name)``, where ``same_name`` counts the IRIs with that name."""
     mentioned = F.expr("explode(array(subject, predicate, if(is_literal, subject, object))) AS iri")
-    entities = materialise(triples.select(mentioned).distinct().withColumn("name", local_name("iri")))
+    entities = materialise(
+        triples.select(mentioned).distinct().withColumn("name", local_name("iri"))
+    )
     ambiguous = Lookup.of(entities.groupBy("name").count().where("count > 1"))
     return ambiguous.join_to(entities, ["name"], "left").select(
         "iri",

@@ -33,7 +33,8 @@ class Hierarchy:
         )
         covered = 1
         while True:
-            shortest = chains.groupBy(*by, "lower", "upper").agg(F.min("distance").alias("distance"))
+            by_ends = chains.groupBy(*by, "lower", "upper")
+            shortest = by_ends.agg(F.min("distance").alias("distance"))
             known, measured = materialise_and_measure(
                 shortest, longest=F.max("distance"), size=F.sum(row_bytes(shortest))
             )
@@ -51,19 +52,20 @@ class Hierarchy:
         pairs = replace(self.pairs, frame=self.pairs.frame.where(is_term("upper", term)))
         return replace(self, pairs=pairs)
 
-    def above(self, rows: DataFrame, column: str) -> DataFrame:
-        """Each row once for every term above the one in ``column``, which it replaces."""
-        uppers = self.pairs.frame.selectExpr(*self.by, f"lower AS {column}", "upper")
-        joined = replace(self.pairs, frame=uppers).join_to(rows, [*self.by, column])
-        return joined.withColumn(column, F.col("upper")).drop("upper")
+    def involved(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose term in ``column`` lies below or above another."""
+        links_only = self.pairs.frame.where("distance = 1")
+        terms = links_only.select(*self.by, F.explode(F.array("lower", "upper")).alias(column))
+        lookup = Lookup(terms.distinct(), 2 * self.pairs.size_bytes)
+        return lookup.join_to(rows, [*self.by, column], "left_semi")
 
     def at_or_above(self, rows: DataFrame, column: str) -> DataFrame:
-        """As ``above``, together with the rows themselves, which have ``direct`` set.
+        """Each row as it is, with ``direct`` set, and again with each term above ``column``'s.
 
         The rows are read once. A row may come out more than once.
         """
         pairs = self.pairs.frame.withColumnRenamed("lower", column)
-        itself = pairs.where("distance = 1").select(*self.by, column, F.lit(None))
+        itself = pairs.select(*self.by, column).distinct().withColumn("upper", F.lit(None))
         uppers = Lookup(pairs.drop("distance").union(itself), 2 * self.pairs.size_bytes)
         joined = uppers.join_to(rows, [*self.by, column], "left")
         lifted = {column: F.coalesce("upper", column), "direct": F.col("upper").isNull()}

@@ -45,17 +45,22 @@ def added_memberships(old: DataFrame, memberships: DataFrame, new: DataFrame) ->
     """
     old, new = old.select(*TRIPLE_COLUMNS), new.select(*TRIPLE_COLUMNS)
     both, pair = old.union(new), ["individual", "class_iri"]
-    reparented = Lookup.of(links(new, SUBCLASS_OF).selectExpr("subject AS class_iri").distinct())
+    is_axiom = F.col("predicate").isin(DOMAIN, RANGE, SUBCLASS_OF)
+    axioms = materialise(new.where(is_axiom).subtract(old.where(is_axiom).distinct()))
+    reparented = Lookup.of(links(axioms, SUBCLASS_OF).selectExpr("subject AS class_iri"))
     starts = (
         stated_classes(new)
         .union(implied_classes(new, property_axioms(both)))
-        .union(implied_classes(old, property_axioms(new)))
+        .union(implied_classes(old, property_axioms(axioms)))
         .select(*pair)
         .union(reparented.join_to(memberships.select(*pair), ["class_iri"], "left_semi"))
     )
-    derived = Hierarchy.of(both).at_or_above(starts, "class_iri").select(*pair).distinct()
-    added = materialise(derived.join(memberships, pair, "left_anti"))
-    known = memberships.select("individual", F.lit(True).alias("known")).distinct()
+    lifted = Hierarchy.of(both).at_or_above(starts, "class_iri")
+    derived = materialise(lifted.select(*pair).distinct())
+    affected = Lookup.of(derived.select("individual").distinct())
+    before = materialise(affected.join_to(memberships.select(*pair), ["individual"], "left_semi"))
+    known = before.select("individual", F.lit(True).alias("known")).distinct()
+    added = derived.join(before, pair, "left_anti")
     return added.join(known, "individual", "left").fillna(False, ["known"])
 
 
@@ -65,9 +70,13 @@ def inherited_values(triples: DataFrame) -> DataFrame:
     stated = triples.where("is_literal").selectExpr(
         "subject", "predicate AS property", "object AS value", "datatype"
     )
-    implied = Lookup.of(hierarchy.above(stated, "property").distinct())
-    # Looking the few implied literals up among the stated ones avoids shuffling all of those.
-    return implied.frame.subtract(implied.join_to(stated, stated.columns, "left_semi").distinct())
+    return (
+        hierarchy.at_or_above(hierarchy.involved(stated, "property"), "property")
+        .groupBy(*stated.columns)
+        .agg(F.bool_or("direct").alias("stated"))
+        .where("NOT stated")
+        .drop("stated")
+    )
 
 
 def stated_classes(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +98,11 @@ def property_axioms(triples: DataFrame, by: Sequence[str] = ()) -> Lookup:
 
 
 def implied_classes(triples: DataFrame, axioms: Lookup, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, individual, class_iri, asserted)``: subjects by domain and linked objects by range."""
+    """``(*by, individual, class_iri, asserted)``: subjects by domain, linked objects by range."""
     return (
         axioms.join_to(triples.drop("datatype"), [*by, "predicate"])
         .where("is_domain OR NOT is_literal")
-        .selectExpr(*by, "if(is_domain, subject, object) AS individual", "class_iri", "false AS asserted")
+        .selectExpr(
+            *by, "if(is_domain, subject, object) AS individual", "class_iri", "false AS asserted"
+        )
     )

@@ -27,7 +27,7 @@ def diagnosis_cohorts(graph: Graph, namespace: str | None = CORE, infer: bool =
 
 
 def first_finding_cohorts(graph: Graph, namespace: str | None = CORE) -> DataFrame:
-    """``(code, patient, name, finding, mode)``: the Patients linked to each code's *first* Diagnosis.
+    """``(code, patient, name, finding, mode)``: the Patients of each code's *first* Diagnosis.
 
     The search is made in two modes, ``asserted`` and ``inferred``.
     """
@@ -108,7 +108,7 @@ def cohort_statistics(
 
 
 def reconcile(triples: DataFrame, registry: DataFrame, namespace: str = CORE) -> DataFrame:
-    """``(id, patients, graph_codes, diagnosis, status)`` for each id in the graph or the registry."""
+    """``(id, patients, graph_codes, diagnosis, status)`` for each id on either side."""
     carriers = (
         literals(triples, f"{namespace}id")
         .select(F.col("subject").alias("patient"), parse_integer(F.col("object")).alias("id"))
@@ -138,7 +138,9 @@ def reconcile(triples: DataFrame, registry: DataFrame, namespace: str = CORE) ->
     )
 
 
-def _patients_of(graph: Graph, findings: DataFrame, namespace: str | None, infer: bool) -> DataFrame:
+def _patients_of(
+    graph: Graph, findings: DataFrame, namespace: str | None, infer: bool
+) -> DataFrame:
     targets = findings.where(F.col("value").isin(*LABELS)).selectExpr(
         *graph.by, "individual AS target", "value AS code"
     )

@@ -38,8 +38,9 @@ class Graph:
         direct = stated_classes(self.triples, self.by)
         if infer:
             direct = direct.union(implied_classes(self.triples, self._axioms, self.by))
-        members = self._classes.towards(class_term).at_or_above(direct, "class_iri")
-        return members.where(is_term("class_iri", class_term)).select(*self.by, "individual").distinct()
+        lifted = self._classes.towards(class_term).at_or_above(direct, "class_iri")
+        members = lifted.where(is_term("class_iri", class_term))
+        return members.select(*self.by, "individual").distinct()
 
     def search(self, class_term: Term, data_property: Term, infer: bool = False) -> DataFrame:
         """``(individual, value)``: a class's members with their distinct values of a property."""
@@ -67,10 +68,12 @@ class Graph:
             *self.by, "subject AS individual", "object AS target"
         )
         linked = Lookup.of(targets).join_to(edges, [*self.by, "target"]).distinct()
-        return linked.join(self.instances_of(class_term, infer), [*self.by, "individual"], "left_semi")
+        return linked.join(
+            self.instances_of(class_term, infer), [*self.by, "individual"], "left_semi"
+        )
 
     def relations_of(self, class_term: Term, infer: bool = False) -> DataFrame:
-        """``(individual, property, target)``: the members' links under declared object properties."""
+        """``(individual, property, target)``: members' links under declared object properties."""
         declared = links(self.triples, TYPE).where(F.col("object") == OBJECT_PROPERTY)
         edges = self.triples.where("NOT is_literal").selectExpr(
             *self.by, "subject AS individual", "predicate AS property", "object AS target"

@@ -73,7 +73,7 @@ def scorecard(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, label, prediction, n, percent)``: all four cells, as percentages of the true class."""
+    """``(*by, label, prediction, n, percent)``: all four cells, in percent of the true class."""
     cells = [
         F.struct(
             F.lit(label).alias("label"),

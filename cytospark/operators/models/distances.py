@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 TILE_CELLS = 1 << 18
+TILE_COLUMNS = 1024
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:
@@ -13,26 +14,31 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
 
 
 def squared_distance_tiles(
-    left: np.ndarray, right: np.ndarray, cells: int = TILE_CELLS
+    left: np.ndarray, right: np.ndarray, cells: int = TILE_CELLS, less: np.ndarray | float = 0.0
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances from a few rows of ``left`` at a time to all rows of ``right``.
+    """Squared distances, minus ``less``, from a few rows of ``left`` at a time to all of ``right``.
 
     Each tile is one matrix product and is overwritten by the next. Its error is the type's
     precision times the squared lengths, so a zero can come out slightly negative.
     """
-    padded_left = np.column_stack([left, squared_norms(left), np.ones(len(left), left.dtype)])
-    padded_right = np.vstack([-2 * right.T, np.ones(len(right), right.dtype), squared_norms(right)])
+    kind = left.dtype
+    padded_left = np.column_stack([left, squared_norms(left) - less, np.ones(len(left), kind)])
+    padded_right = np.column_stack([-2 * right, np.ones(len(right), kind), squared_norms(right)])
     height = max(16, cells // len(right))
-    buffer = np.empty((min(height, len(left)), len(right)), left.dtype)
+    buffer = np.empty((min(height, len(left)), len(right)), kind)
     for start in range(0, len(left), height):
         rows = slice(start, min(start + height, len(left)))
-        yield rows, np.matmul(padded_left[rows], padded_right, out=buffer[: rows.stop - start])
+        yield rows, np.matmul(padded_left[rows], padded_right.T, out=buffer[: rows.stop - start])
 
 
-def distance_tiles(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The square roots of ``squared_distance_tiles``."""
-    for rows, tile in squared_distance_tiles(left, right):
-        yield rows, np.sqrt(np.abs(tile, out=tile), out=tile)
+def distance_tiles(
+    left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """All distances in tiles that fit the processor's cache, each with its rows and columns."""
+    for start in range(0, len(right), TILE_COLUMNS):
+        columns = slice(start, start + TILE_COLUMNS)
+        for rows, tile in squared_distance_tiles(left, right[columns], TILE_CELLS // 4):
+            yield rows, columns, np.sqrt(np.abs(tile, out=tile), out=tile)
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -40,3 +46,51 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     scores = points @ (-2 * centres.T)
     scores += squared_norms(centres)
     return scores.argmin(axis=1)
+
+
+def kth_distance_bound(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """For each query, a squared distance within which at least k of the rows are sure to lie."""
+    bound = np.full(len(queries), np.inf)
+    if len(rows) < k:
+        return bound
+    left, right = _for_screening(queries, rows)
+    # The minima of separate sets of rows bound it nearly as well, and are quicker to select from.
+    layers = max(1, len(rows) // (16 * k))
+    for span, tile in squared_distance_tiles(left, right[: len(rows) // layers * layers]):
+        minima = tile.reshape(len(tile), layers, -1).min(axis=1)
+        bound[span] = np.abs(np.partition(minima, k - 1, axis=1)[:, k - 1])
+    return _widened(bound, left)
+
+
+def nearest_within(
+    queries: np.ndarray, rows: np.ndarray, squared_radius: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query, row, distance)`` of each query's k nearest rows within its radius.
+
+    Matrix products only screen the rows; the distances of those that pass are then taken exactly.
+    Ties go to the lower row number.
+    """
+    radius, unbounded = squared_radius.copy(), ~np.isfinite(squared_radius)
+    if unbounded.any():
+        radius[unbounded] = kth_distance_bound(queries[unbounded], rows, k)
+    left, right = _for_screening(queries, rows)
+    limit, found = np.float32(_widened(radius, left)), []
+    for span, excess in squared_distance_tiles(left, right, less=limit):
+        query, row = np.divmod(np.flatnonzero(~(excess > 0)), len(rows))
+        distance = np.sqrt(squared_norms(queries[span][query] - rows[row]))
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        best = np.lexsort((distance, query))[place < k]
+        found.append((span.start + query[best], row[best], distance[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _for_screening(queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both sides in single precision, measured from amid the rows to keep the error small."""
+    origin = np.median(rows[:32], axis=0)
+    return np.float32(queries - origin), np.float32(rows - origin)
+
+
+def _widened(squared_distance: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Add twice the worst error that single precision can make at this distance from a query."""
+    relative = 8 * (queries.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    return squared_distance + relative * (squared_distance + squared_norms(queries)) + 1e-30

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.execution.arrays import to_matrix
-from cytospark.execution.ordering import rank_reached
+from cytospark.execution.ordering import Order, rank_reached
 
 SEED = 42
 FOLDS = 5
@@ -36,7 +36,7 @@ def stratified_splits(
     held_out = rank_reached(
         samples,
         F.col("label"),
-        _shuffle_key(seed),
+        _shuffled(seed),
         lambda sizes: [_training_quotas(sizes, size) for size in test_sizes.values()],
     )
     columns = (F.when(is_test, "test").otherwise("train") for is_test in held_out)
@@ -67,7 +67,7 @@ def stratified_folds(samples: DataFrame, folds: int = FOLDS) -> DataFrame:
             dealt += size
         return starts
 
-    return _with_fold(samples, rank_reached(samples, F.col("label"), _id_key(), block_starts))
+    return _with_fold(samples, rank_reached(samples, F.col("label"), _by_id(), block_starts))
 
 
 def shuffled_folds(samples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -76,7 +76,7 @@ def shuffled_folds(samples: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
     def fold_starts(sizes: Mapping[int, int]) -> list[dict[int, int]]:
         return [{0: _dealt_before(fold, sum(sizes.values()), folds)} for fold in range(1, folds)]
 
-    return _with_fold(samples, rank_reached(samples, F.lit(0), _shuffle_key(seed), fold_starts))
+    return _with_fold(samples, rank_reached(samples, F.lit(0), _shuffled(seed), fold_starts))
 
 
 def uniform_draw(seed: int) -> Column:
@@ -97,14 +97,14 @@ def draw_features(samples: DataFrame, count: int, size: int, seed: int = SEED) -
     return to_matrix(drawn.toArrow()["features"])
 
 
-def _shuffle_key(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
+def _shuffled(seed: int) -> Order:
+    """Ascending by the MD5 digest of ``<seed>:<id>``, which any other tool can reproduce."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
+    return Order(digest, F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"))
 
 
-def _id_key() -> Column:
-    """Hexadecimal text that sorts like the signed id."""
-    unsigned = F.col("id").cast("bigint").bitwiseXOR(F.lit(-(2**63)))
-    return F.lpad(F.hex(unsigned), 16, "0")
+def _by_id() -> Order:
+    return Order(F.col("id"), F.col("id").cast("bigint"))
 
 
 def _dealt_before(fold: int, rows: int, folds: int) -> int:

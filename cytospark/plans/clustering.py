@@ -35,7 +35,8 @@ def run_clustering_job(
     elbow = elbow_sweep(intake.samples, max(k, max_k), settings, f"{output}/progress", scaler)
     summary = elbow.where(F.col("k") == k)
     model = ClusterModel(scaler, list(range(k)), np.array(summary.first().centres))
-    clustered = model.transform(intake.samples.withColumn("unscaled", F.col("features"))).selectExpr(
+    assigned = model.transform(intake.samples.withColumn("unscaled", F.col("features")))
+    clustered = assigned.selectExpr(
         "id",
         *(f"unscaled[{position}] AS {quoted(name)}" for position, name in enumerate(features)),
         "int(centre_id) AS cluster",

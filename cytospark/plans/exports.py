@@ -35,7 +35,9 @@ def run_correlation_job(lines: DataFrame, output: str) -> Results:
         [(counts.get["records"], counts.get["malformed"])],
         "records bigint, malformed bigint",
     )
-    return publish_tables(output, {"matrix": full_matrix(merge_moments(moments)), "line_counts": line_counts})
+    return publish_tables(
+        output, {"matrix": full_matrix(merge_moments(moments)), "line_counts": line_counts}
+    )
 
 
 class ExportStore:

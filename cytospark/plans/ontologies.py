@@ -56,7 +56,7 @@ def export_cohorts(triples: DataFrame, output: str, namespace: str = CORE) -> Da
 
 
 class GraphStore:
-    """The distinct ``triples``, each with the ``first_file_id`` that stated it, and a ``quarantine``."""
+    """The distinct ``triples``, each with its ``first_file_id``, and a ``quarantine`` of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.triples = StoredTable(spark, f"{folder}/triples")
@@ -76,7 +76,9 @@ class GraphStore:
         self.triples.append(self.triples.unseen(offered, TRIPLE_COLUMNS))
 
 
-def update_memberships(memberships: StoredTable, triples: DataFrame, documents: DataFrame) -> DataFrame:
+def update_memberships(
+    memberships: StoredTable, triples: DataFrame, documents: DataFrame
+) -> DataFrame:
     """Append what the documents add to the stored memberships of ``triples``, and return that."""
     new = Ontologies.parse(documents).statements()
     added = materialise(added_memberships(triples, memberships.read(), new))

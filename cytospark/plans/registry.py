@@ -30,7 +30,7 @@ class Registry:
         self.samples.replace(biopsies.selectExpr("id", *REPORT_COLUMNS, "remark", *unreported))
 
     def apply(self, messages: DataFrame) -> None:
-        """Upsert a load of messages. A sample keeps its remark; messages without id are set aside."""
+        """Upsert a load. A sample keeps its remark; messages without an id are set aside."""
         anonymous = messages.where("id IS NULL").distinct()
         self.quarantine.append(self.quarantine.unseen(anonymous, ["message_id"]))
         reports = self.samples.winners(

@@ -36,7 +36,8 @@ def as_number(text: str) -> str:
     """Text read as a finite number, or null."""
     pattern = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def finite_values(table: str, keys: str) -> str:
@@ -49,7 +50,8 @@ def finite_values(table: str, keys: str) -> str:
 STD = "if(min(value) = max(value), 0, stddev_pop(value))"
 
 SCALER = f"""scaler AS (
-    SELECT feature, count(value) AS n, avg(value) AS mean, {STD} AS std, if(std = 0, 1, std) AS scale
+    SELECT feature, count(value) AS n, avg(value) AS mean, {STD} AS std,
+        if(std = 0, 1, std) AS scale
     FROM (SELECT unnest({NAMES}) AS feature)
     LEFT JOIN ({finite_values("biopsies", "id")}) USING (feature) GROUP BY feature)"""
 
@@ -83,11 +85,13 @@ def _fields(text: str) -> str:
 
 
 CSV_LINES = rf"""split AS (
-    SELECT file_id, regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS parts
+    SELECT file_id,
+        regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS parts
     FROM biopsy_files),
 lines AS MATERIALIZED (
     SELECT file_id, line_no::INT AS line_no, {_fields("text")} AS fields
-    FROM (SELECT file_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS line_no FROM split)
+    FROM (SELECT file_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS line_no
+          FROM split)
     WHERE text <> ''),
 headers AS MATERIALIZED (
     SELECT file_id, line_no AS header_no,
@@ -171,9 +175,11 @@ def neighbours(name: str, train: str, queries: str, k: int) -> str:
 {name} AS MATERIALIZED (
     SELECT part, id, label, rank::INT AS rank, near.id AS neighbour_id,
         near.label AS neighbour_label, near.distance AS distance
-    FROM (SELECT part, id, label, unnest(nearest) AS near, generate_subscripts(nearest, 1) AS rank FROM (
+    FROM (SELECT part, id, label, unnest(nearest) AS near,
+        generate_subscripts(nearest, 1) AS rank FROM (
         SELECT part, a.id, a.label,
-            min({{'distance': sqrt({SQUARED_DISTANCE}), 'id': b.id, 'label': b.label}}, {k}) AS nearest
+            min({{'distance': sqrt({SQUARED_DISTANCE}), 'id': b.id, 'label': b.label}}, {k})
+                AS nearest
         FROM (SELECT part, id, label, {STANDARDISED}
               FROM ({queries}) JOIN {name}_fitted USING (part)) a
         JOIN (SELECT part, id, label, {STANDARDISED}
@@ -183,7 +189,8 @@ def neighbours(name: str, train: str, queries: str, k: int) -> str:
 
 def part_of(table: str, condition: str, part: str = "0", key: str = "id") -> str:
     """Rows in the shape that ``neighbours`` takes."""
-    return f"SELECT {part} AS part, {key} AS id, {LABEL} AS label, {COLUMNS} FROM {table} WHERE {condition}"
+    columns = f"{part} AS part, {key} AS id, {LABEL} AS label, {COLUMNS}"
+    return f"SELECT {columns} FROM {table} WHERE {condition}"
 
 
 VOTE = "(avg(neighbour_label) > 0.5)::INT AS prediction, avg(neighbour_label) AS score"

@@ -75,7 +75,9 @@ def cv_summary(spark: SparkSession, folder: str) -> DataFrame:
 def best_candidate(spark: SparkSession, folder: str) -> DataFrame:
     """Each model family's best run by mean fold accuracy; the first in grid order wins a tie."""
     best = selection.best_runs(_scored(spark, folder), load_table(spark, folder, "model_runs"))
-    return best.select("family", "candidates", "run_id", "grid_position", "params.*", "mean_accuracy")
+    return best.select(
+        "family", "candidates", "run_id", "grid_position", "params.*", "mean_accuracy"
+    )
 
 
 def metrics_by_site(spark: SparkSession, folder: str) -> DataFrame:

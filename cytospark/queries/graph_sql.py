@@ -74,7 +74,8 @@ checked AS (
     SELECT DISTINCT subject, predicate, object, datatype, is_literal FROM triples
     WHERE NOT regexp_matches(predicate, '^rdfs?:'))
 SELECT *, 'undeclared_property' AS problem FROM checked
-WHERE NOT {_says("rdf:type", "owl:ObjectProperty")} AND NOT {_says("rdf:type", "owl:DatatypeProperty")}
+WHERE NOT {_says("rdf:type", "owl:ObjectProperty")}
+    AND NOT {_says("rdf:type", "owl:DatatypeProperty")}
 UNION SELECT *, 'literal_for_object_property' FROM checked
 WHERE is_literal AND {_says("rdf:type", "owl:ObjectProperty")}
 UNION SELECT *, 'link_for_data_property' FROM checked
@@ -103,7 +104,8 @@ SELECT individual, class_iri, bool_or(asserted) AS asserted FROM members GROUP B
 
 INHERITED_VALUES = f"""
 WITH RECURSIVE {_GRAPH}, {_closure("rdfs:subPropertyOf")}
-SELECT subject, high AS property, object AS value, datatype FROM literals JOIN above ON predicate = low
+SELECT subject, high AS property, object AS value, datatype
+FROM literals JOIN above ON predicate = low
 EXCEPT SELECT subject, predicate, object, datatype FROM literals"""
 
 DIAGNOSIS_LOOKUP = f"""
@@ -114,7 +116,8 @@ WHERE predicate = '{CORE}diagnosis' GROUP BY object"""
 
 RELATED_PATIENTS = f"""
 WITH RECURSIVE {_MEMBERS}
-SELECT DISTINCT predicate AS property, object AS target, subject AS patient, {_name("subject")} AS name
+SELECT DISTINCT predicate AS property, object AS target, subject AS patient,
+    {_name("subject")} AS name
 FROM links WHERE {_says("rdf:type", "owl:ObjectProperty")}
     AND subject IN (SELECT individual FROM patients WHERE asserted)"""
 
@@ -122,7 +125,8 @@ COHORT_SEARCH = f"""
 WITH RECURSIVE {_MEMBERS}, {_REACHED},
 firsts AS (
     SELECT mode, object AS code, min(subject) AS finding
-    FROM literals JOIN diagnoses ON subject = individual, (VALUES ('asserted'), ('inferred')) m(mode)
+    FROM literals JOIN diagnoses ON subject = individual,
+        (VALUES ('asserted'), ('inferred')) m(mode)
     WHERE predicate = '{CORE}diagnosis' AND (asserted OR mode = 'inferred') GROUP BY ALL)
 SELECT DISTINCT code, patient, {_name("patient")} AS name, finding, mode
 FROM reached JOIN firsts USING (code, finding) JOIN patients ON patient = individual

@@ -17,6 +17,9 @@ from cytospark.queries.common_sql import (
 
 _BIOPSIES = part_of("biopsies", LABELLED)
 _SCREENINGS = part_of("screenings", MEASURED)
+_IN_SITES = neighbours(
+    "found", part_of("biopsies", LABELLED, "site"), part_of("screenings", MEASURED, "site"), 5
+)
 _IN_FOLDS = neighbours(
     "in_folds",
     part_of("folded, range(5) held(out)", "fold <> out", "out::INT"),
@@ -51,7 +54,7 @@ FROM (SELECT k, part AS fold, count(*) AS n, count(*) FILTER (label = prediction
       FROM ({_votes_per_k("in_folds")}) GROUP BY ALL)"""
 
 KNN_BY_SITE = f"""
-WITH {neighbours("found", part_of("biopsies", LABELLED, "site"), part_of("screenings", MEASURED, "site"), 5)}
+WITH {_IN_SITES}
 SELECT id, site, count(rank)::INT AS neighbours, {VOTE}
 FROM screenings LEFT JOIN found USING (id) WHERE {MEASURED} GROUP BY ALL"""
 

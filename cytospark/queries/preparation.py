@@ -10,10 +10,11 @@ from cytospark.operators import correlation, splits
 from cytospark.operators.columns import drop_columns, drop_columns_matching, reorder_columns
 from cytospark.operators.profile import profile_table
 from cytospark.operators.samples import assemble_features, labelled_samples
-from cytospark.operators.scaling import Scaler, feature_statistics
+from cytospark.operators.scaling import feature_statistics
 from cytospark.plans.exports import ExportStore, run_correlation_job
 from cytospark.plans.intake import run_input_check
 from cytospark.plans.registry import Registry
+from cytospark.queries.inputs import registry_scaler
 from cytospark.schema import LABELS, MEASUREMENTS
 from cytospark.sources.csv_exports import infer_schemas, lines_of_contents
 from cytospark.sources.tables import export_csv, load_table
@@ -99,7 +100,7 @@ def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def scale_screenings(spark: SparkSession, folder: str) -> DataFrame:
     """The screenings standardised by the biopsies' statistics, under the same column names."""
-    scaler = Scaler.fit(assemble_features(load_table(spark, folder, "biopsies"), MEASUREMENTS))
+    scaler = registry_scaler(spark, folder)
     screenings = load_table(spark, folder, "screenings")
     return screenings.select("id", *scaler.standardised_columns(MEASUREMENTS))
 

@@ -77,7 +77,8 @@ FEATURE_ASSEMBLY = f"SELECT id, {LABEL} AS label, [{COLUMNS}] AS features FROM b
 
 MODEL_INPUT_CHECK = f"""
 SELECT id, column_name,
-    CASE WHEN value IS NULL THEN 'missing' WHEN isnan(value) THEN 'nan' ELSE 'infinite' END AS problem,
+    CASE WHEN value IS NULL THEN 'missing' WHEN isnan(value) THEN 'nan'
+        ELSE 'infinite' END AS problem,
     site
 FROM (SELECT id, site, unnest({NAMES}) AS column_name, unnest([{COLUMNS}]) AS value FROM biopsies)
 WHERE value IS NULL OR NOT isfinite(value)

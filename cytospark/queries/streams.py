@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytospark.execution.checkpoints import scratch_folder
 from cytospark.operators.models.knn import KnnModel
-from cytospark.operators.samples import assemble_features, labelled_samples
-from cytospark.operators.scaling import Scaler
-from cytospark.queries.clusters import stored_centres
-from cytospark.schema import MEASUREMENTS
+from cytospark.queries.inputs import labelled_biopsies, registry_scaler, stored_centres
 from cytospark.sources.tables import load_table
 from cytospark.streaming import ingest, monitoring, scoring
 from cytospark.streaming.replay import replay
@@ -33,7 +30,7 @@ def stream_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Each measurement's daily mean and deviation, and its drift from the registry's scaler."""
-    scaler = Scaler.fit(assemble_features(load_table(spark, folder, "biopsies"), MEASUREMENTS))
+    scaler = registry_scaler(spark, folder)
     output = scratch_folder(spark, "drift")
     return monitoring.daily_drift(_feed(spark, folder), scaler, output).drain()
 
@@ -58,13 +55,13 @@ def stream_daily_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_knn_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each report classified by its five nearest diagnosed biopsies."""
-    model = KnnModel.fit(labelled_samples(load_table(spark, folder, "biopsies")))
+    model = KnnModel.fit(labelled_biopsies(spark, folder))
     return scoring.knn_scores(_feed(spark, folder), model, scratch_folder(spark, "knn")).drain()
 
 
 def stream_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each report scored by a forest that is trained on the registry and saved once."""
-    train = labelled_samples(load_table(spark, folder, "biopsies"))
+    train = labelled_biopsies(spark, folder)
     output = scratch_folder(spark, "forest")
     return scoring.forest_scores(_feed(spark, folder), train, output).drain()
 

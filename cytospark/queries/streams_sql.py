@@ -57,7 +57,11 @@ WITH {SCORED}
 SELECT run_id, make_timestamp(epoch_us(scored_at))::DATE AS day, {CONFUSION}
 FROM scored GROUP BY run_id, day"""
 
+_NEIGHBOURS = neighbours(
+    "found", part_of("biopsies", LABELLED), part_of("messages", MEASURED, key="message_id"), 5
+)
+
 STREAM_KNN_SCORING = f"""
-WITH {_MESSAGES},
-{neighbours("found", part_of("biopsies", LABELLED), part_of("messages", MEASURED, key="message_id"), 5)}
-SELECT message_id, messages.id, {VOTE} FROM messages JOIN found ON message_id = found.id GROUP BY ALL"""
+WITH {_MESSAGES}, {_NEIGHBOURS}
+SELECT message_id, messages.id, {VOTE}
+FROM messages JOIN found ON message_id = found.id GROUP BY ALL"""

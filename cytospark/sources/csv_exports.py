@@ -17,6 +17,7 @@ stray quotes, so the lines are taken apart with string functions instead. The fo
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytospark.execution.checkpoints import materialise
 from cytospark.execution.joins import Lookup
 from cytospark.execution.partitions import spread
 from cytospark.functions.labels import map_values
@@ -64,16 +65,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder. Large files are read in parallel splits.
 
     A first pass counts each split's lines and finds the headers. It yields one row per split, from
-    which the second pass numbers the lines.
+    which the second pass numbers the lines. Both read a checkpoint, as a second scan of the files
+    might cut them differently.
     """
     files.require_input(spark, folder)
-    raw = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         files.file_id(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
-    file = Window.partitionBy("file_id")
+    raw, file = materialise(scanned), Window.partitionBy("file_id")
     opening = F.when(F.col("text") != "", F.struct("split", "serial", "text"))
     splits = (
         raw.groupBy("file_id", "split")
@@ -226,7 +228,9 @@ def _with_header(parts: DataFrame) -> DataFrame:
 
     used = F.filter(F.array_distinct("names"), lambda name: ~_is_dropped(name))
     return (
-        parts.withColumn("names", computed_once(F.transform(_split_fields(F.col("header")), trimmed)))
+        parts.withColumn(
+            "names", computed_once(F.transform(_split_fields(F.col("header")), trimmed))
+        )
         .withColumn("model_names", F.sort_array(used))
         .withColumn("model_at", positions("model_names"))
         .withColumn("registry_at", positions(literal_array(["id", "diagnosis", *MEASUREMENTS])))

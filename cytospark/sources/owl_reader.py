@@ -54,7 +54,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ontologies:
-    """Parsed documents: one row per axiom, with its triple if it has one, or per unreadable file."""
+    """Parsed documents: one row per axiom, with its triple if any, or per unreadable file."""
 
     axioms: DataFrame
 
@@ -65,7 +65,9 @@ class Ontologies:
 
     def statements(self) -> DataFrame:
         """``file_id`` with a triple for each supported axiom; a repeated axiom repeats."""
-        return self.axioms.where("subject IS NOT NULL").select("file_id", *vocabulary.TRIPLE_COLUMNS)
+        return self.axioms.where("subject IS NOT NULL").select(
+            "file_id", *vocabulary.TRIPLE_COLUMNS
+        )
 
     def unreadable(self) -> DataFrame:
         """``(file_id, reason)`` for the documents that gave no triples at all."""
@@ -85,7 +87,10 @@ def parse_axioms(documents: DataFrame) -> DataFrame:
         F.when(axiom == "DataPropertyAssertion", F.array(second, first, "literal"))
         .when(axiom == "ObjectPropertyAssertion", F.array(second, first, "third"))
         .when(axiom == "ClassAssertion", F.array(second, is_type, first))
-        .when(axiom == "Declaration", F.array(first, is_type, map_values(F.col("entity"), DECLARED_KINDS)))
+        .when(
+            axiom == "Declaration",
+            F.array(first, is_type, map_values(F.col("entity"), DECLARED_KINDS)),
+        )
         .otherwise(F.array(first, map_values(axiom, AXIOM_PREDICATES), second))
     )
     schema = "file_id bigint, " + ", ".join(f"{name} string" for name in _AXIOM_FIELDS)

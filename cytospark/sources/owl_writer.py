@@ -114,7 +114,9 @@ def _patient_axioms(row: Column, measurements: Sequence[str]) -> Column:
         "\n",
         axiom("Declaration", patient),
         axiom("ClassAssertion", _entity("Class", "Patient"), patient),
-        axiom("ObjectPropertyAssertion", _entity("ObjectProperty", "hasDiagnosis"), patient, finding),
+        axiom(
+            "ObjectPropertyAssertion", _entity("ObjectProperty", "hasDiagnosis"), patient, finding
+        ),
         value(_entity("DataProperty", "id"), INTEGER, number),
         measured,
     )

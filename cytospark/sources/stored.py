@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cytospark.execution.joins import Lookup
+from cytospark.execution.joins import Lookup, null_safe_join
 from cytospark.execution.ordering import first_per_key
 from cytospark.sources import files
 
@@ -54,12 +54,13 @@ class StoredTable:
         self._commit(rows, self._manifest()["folders"], name, batch)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored yet. A small load does not shuffle the table."""
+        """The rows whose unique key is not stored yet. A small load does not shuffle the table."""
         if not self.version:
             return rows
-        wanted = Lookup.of(rows.select(*key))
-        present = wanted.join_to(self.read().select(*key), key, "left_semi")
-        return Lookup.of(present).join_to(rows, key, "left_anti")
+        load, present = Lookup.of(rows), self.read().select(*key)
+        if load.fits_broadcast:
+            present = load.join_to(present, key, "left_semi")
+        return null_safe_join(load.frame, present, key, "left_anti")
 
     def _manifest(self) -> dict:
         version = self.version

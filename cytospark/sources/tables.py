@@ -95,10 +95,14 @@ def _require_one_header(spark: SparkSession, path: str) -> None:
     """Spark would read all files by the first one's header; its own check rejects blank names."""
     files.require_input(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() n", "value"
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS serial",
+        "value",
     )
     openings = lines.where("file_block_start = 0 AND value != ''").groupBy("file_path")
-    headers = openings.agg(F.min_by("value", "n").alias("header")).dropDuplicates(["header"]).take(2)
+    first_lines = openings.agg(F.min_by("value", "serial").alias("header"))
+    headers = first_lines.dropDuplicates(["header"]).take(2)
     if len(headers) > 1:
         raise ValueError(
             f"{headers[0].file_path} and {headers[1].file_path} have different headers; "

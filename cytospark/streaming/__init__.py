@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes a streaming frame and a folder, and returns a ``Stream``."""
+"""Structured Streaming jobs: each takes a streaming frame and a folder and gives a ``Stream``."""

@@ -36,7 +36,9 @@ def latest_reports(messages: DataFrame, folder: str) -> Stream:
     def write_batch(batch: DataFrame, number: int) -> None:
         quarantine.upsert(batch.where("id IS NULL"), number)
         identified = batch.where("id IS NOT NULL")
-        reports.upsert(identified.select("id", "message_id", "reported_at", *REPORT_COLUMNS), number)
+        reports.upsert(
+            identified.select("id", "message_id", "reported_at", *REPORT_COLUMNS), number
+        )
 
     return Stream(messages, folder, write_batch, reports.read)
 

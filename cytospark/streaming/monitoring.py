@@ -1,4 +1,4 @@
-"""Running statistics of incoming reports and model outputs. Late rows count towards their own day."""
+"""Running statistics of reports and model outputs. Late rows count towards their own day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from cytospark.streaming.stream import Stream
 
 
 def daily_drift(messages: DataFrame, scaler: Scaler, folder: str) -> Stream:
-    """``(day, feature, n, mean, std, shift)``; ``shift`` is the day's mean in the scaler's units."""
+    """``(day, feature, n, mean, std, shift)``; ``shift`` is the mean in the scaler's units."""
     values = messages.select(
         "message_id", report_day().alias("day"), double_array(MEASUREMENTS).alias("features")
     )

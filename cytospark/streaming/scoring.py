@@ -42,7 +42,9 @@ def forest_scores(
     if not files.exists(spark, current_folder(saved)):
         ForestModel.fit(train, settings).save(spark, saved)
     scored = ForestModel.load(spark, saved).transform(_samples(messages))
-    return Stream.appending(scored.select("message_id", "id", "label", "prediction", "score"), folder)
+    return Stream.appending(
+        scored.select("message_id", "id", "label", "prediction", "score"), folder
+    )
 
 
 def moving_centres(messages: DataFrame, start: ClusterModel, folder: str) -> Stream:

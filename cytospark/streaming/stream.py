@@ -13,7 +13,7 @@ from cytospark.sources.stored import StoredTable, UpsertTable
 
 @dataclass(frozen=True)
 class Stream:
-    """Spark logs each batch's input in ``<folder>/checkpoint`` and replays the last one after a stop.
+    """Spark logs each batch in ``<folder>/checkpoint`` and replays the last one after a stop.
 
     ``write_batch`` files its writes under the batch's number, so a replay replaces them: nothing is
     lost and nothing is repeated.

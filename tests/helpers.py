@@ -49,7 +49,9 @@ def nearest(points, centres):
 
 
 def means_of(points, clusters, centres):
-    return [points[clusters == j].mean(axis=0) if j in clusters else c for j, c in enumerate(centres)]
+    return [
+        points[clusters == j].mean(axis=0) if j in clusters else c for j, c in enumerate(centres)
+    ]
 
 
 def lloyd(points, centres):
@@ -96,7 +98,7 @@ def rows_of(result):
 def assert_same_rows(actual, expected):
     """Equal rows in any order; doubles may differ in their last digits."""
     actual = rows_of(actual)
-    expected = sorted(expected, key=_sort_key) if isinstance(expected, (list, set)) else rows_of(expected)
+    expected = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert _close(found, wanted), f"{found} != {wanted}"

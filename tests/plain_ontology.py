@@ -85,12 +85,16 @@ def memberships(triples, infer=True):
 def report(triples):
     """``(section, mode, iri)`` of one document's listings and patients."""
     links = [triple[:3] for triple in triples if not triple[4]]
-    codes = [(s, o) for s, p, o, _, is_literal in triples if is_literal and name_of(p) == "diagnosis"]
+    codes = [
+        (s, o) for s, p, o, _, is_literal in triples if is_literal and name_of(p) == "diagnosis"
+    ]
     rows = {(LISTED[o], "asserted", s) for s, p, o in links if p == "rdf:type" and o in LISTED}
     for mode in ("asserted", "inferred"):
         members = {(who, name_of(kind)) for who, kind in memberships(triples, mode == "inferred")}
         for section, code in (("benign", "B"), ("malignant", "M")):
-            first = min((s for s, o in codes if o == code and (s, "Diagnosis") in members), default=None)
+            first = min(
+                (s for s, o in codes if o == code and (s, "Diagnosis") in members), default=None
+            )
             rows |= {
                 (section, mode, s)
                 for s, p, o in links

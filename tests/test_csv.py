@@ -35,7 +35,9 @@ def exports(spark, *contents):
 def test_each_broken_line_gets_the_first_status_that_applies(spark):
     records = typed_records(lines_of_contents(exports(spark, CSV_FILES[9]))).orderBy("line_no")
     rows = records.select("status", "id", "diagnosis", "area_mean").collect()
-    accepted = [(7, " M", 1e3), (8, None, None), (9, "B", 0.5), (10, "B", 5), (22, "B", 1), (23, "M", 2)]
+    accepted = [
+        (7, " M", 1e3), (8, None, None), (9, "B", 0.5), (10, "B", 5), (22, "B", 1), (23, "M", 2)
+    ]
     runs = [("ok", 4), ("bad_id", 2), ("bad_number", 7), ("malformed", 4), ("ok", 1), ("bad_id", 2)]
     assert [row.status for row in rows] == [name for name, n in runs for _ in range(n)] + ["ok"]
     assert [row[1:] for row in rows if row.status == "ok"] == accepted
@@ -43,7 +45,8 @@ def test_each_broken_line_gets_the_first_status_that_applies(spark):
 
 def test_files_read_in_splits_give_the_same_lines_as_their_contents(spark, tmp_path):
     contents = CSV_FILES[1:]
-    folder, columns = folder_of(tmp_path, *contents), ["line_no", "is_header", "text", "fields", "names"]
+    folder = folder_of(tmp_path, *contents)
+    columns = ["line_no", "is_header", "text", "fields", "names"]
     number = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("bigint").alias("number")
     numbers = spark.read.text(folder).select(files.file_id(), number).distinct()
     spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
@@ -57,8 +60,9 @@ def test_files_read_in_splits_give_the_same_lines_as_their_contents(spark, tmp_p
 
 def test_a_headed_table_gets_its_types_from_all_its_values(spark, tmp_path):
     table = read_table(spark, folder_of(tmp_path, DIRTY))
-    assert table.columns[2:] == ["radius_mean ", "concave points_mean", "site", "constant", "Unnamed: 6"]
-    assert " ".join(kind for _, kind in table.dtypes) == "bigint string double double string bigint double"
+    names, types = zip(*table.dtypes)
+    assert names[2:] == ("radius_mean ", "concave points_mean", "site", "constant", "Unnamed: 6")
+    assert " ".join(types) == "bigint string double double string bigint double"
     assert table.where("id = 2").first() == (2, "B", None, 0.2, "south", 7, None)
 
 

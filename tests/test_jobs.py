@@ -64,7 +64,9 @@ def test_an_absent_column_is_reported_plainly(spark, tmp_path, capsys, job):
 
 
 def test_repeated_ids_and_tables_without_usable_rows_are_refused(spark):
-    table = frame(spark, "id int, diagnosis string, x double", (1, "M", 1.0), (1, "B", 2.0), (2, "", 3.0))
+    table = frame(
+        spark, "id int, diagnosis string, x double", (1, "M", 1.0), (1, "B", 2.0), (2, "", 3.0)
+    )
     with pytest.raises(ValueError, match=r"these repeat: \[1\]"):
         take_in(table, ["x"])
     with pytest.raises(ValueError, match="is usable"):

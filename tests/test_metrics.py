@@ -42,7 +42,9 @@ def test_equal_fold_accuracies_have_exactly_no_variance(spark):
 
 
 def test_the_first_of_the_best_candidates_wins(spark):
-    rows = frame(spark, "position int, merit double", (0, 0.5), (2, 0.9), (1, 0.9 - 1e-13), (3, 0.9))
+    rows = frame(
+        spark, "position int, merit double", (0, 0.5), (2, 0.9), (1, 0.9 - 1e-13), (3, 0.9)
+    )
     for tolerance, winner in ((0.0, 2), (1e-12, 1)):
         marked = selection.mark_best(rows, F.col("merit"), ["position"], tolerance=tolerance)
         assert [row.position for row in marked.where("is_best").collect()] == [winner]
@@ -50,7 +52,7 @@ def test_the_first_of_the_best_candidates_wins(spark):
 
 @pytest.fixture(scope="module")
 def hard_runs():
-    """Scores that are spread out, crowd at the ends or in the middle, tie, or have few positives."""
+    """Scores that spread out, crowd at the ends or in the middle, tie, or have few positives."""
     random = np.random.default_rng(0)
     labels = (random.random(20_000) < 0.4).astype(np.int32)
     rare = (random.random(20_000) < 0.002).astype(np.int32)
@@ -114,7 +116,9 @@ def test_estimates_keep_their_bounds_on_hard_scores(spark, hard_runs):
 
 def test_estimates_keep_their_bounds_on_the_sample_runs(spark, tables):
     usable = "label IN (0, 1) AND probabilities[-1] BETWEEN 0 AND 1"
-    rows = run_sql(tables, f"SELECT *, probabilities[-1] AS score FROM model_outputs WHERE {usable}")
+    rows = run_sql(
+        tables, f"SELECT *, probabilities[-1] AS score FROM model_outputs WHERE {usable}"
+    )
     groups = rows.to_pandas().groupby("run_id")
     runs = {run: (own.label.to_numpy(), own.score.to_numpy()) for run, own in groups}
     _check_areas(evaluation.ranking_metrics_approx(spark, tables).collect(), runs)

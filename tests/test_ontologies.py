@@ -66,7 +66,9 @@ def test_names_are_resolved_literals_kept_and_other_axioms_counted(spark):
       <Declaration><AnnotationProperty IRI="#note"/></Declaration>
       <Prefix name="" IRI="late#"/>
     </o:Ontology>"""
-    parsed = Ontologies.parse(uploads(spark, content, None, "", content[:-5], "<html/>", "<Ontology/>"))
+    parsed = Ontologies.parse(
+        uploads(spark, content, None, "", content[:-5], "<html/>", "<Ontology/>")
+    )
     expected = [
         (0, "late#età", "rdf:type", "owl:DatatypeProperty", None, False),
         (0, "as/written", "rdfs:subPropertyOf", "owl:topDataProperty", None, False),
@@ -86,8 +88,12 @@ def test_without_class_assertions_only_inference_finds_the_patients(spark, tmp_p
         "ObjectPropertyAssertion hasDiagnosis one benign",
         "ObjectPropertyAssertion hasDiagnosis two benign_too",
     ]
-    implied = ["ObjectPropertyDomain hasDiagnosis Patient", "ObjectPropertyRange hasDiagnosis Diagnosis"]
-    stated = ["ClassAssertion Diagnosis benign_too", "ClassAssertion Case two", "SubClassOf Case Patient"]
+    implied = [
+        "ObjectPropertyDomain hasDiagnosis Patient", "ObjectPropertyRange hasDiagnosis Diagnosis"
+    ]
+    stated = [
+        "ClassAssertion Diagnosis benign_too", "ClassAssertion Case two", "SubClassOf Case Patient"
+    ]
     inbox = tmp_path / "in"
     inbox.mkdir()
     (inbox / "implied.owl").write_text(document("a", "Declaration Patient", *shared, *implied))
@@ -97,8 +103,12 @@ def test_without_class_assertions_only_inference_finds_the_patients(spark, tmp_p
     results = ontologies.run_ontology_job(read_documents(spark, str(inbox)), str(tmp_path / "out"))
     named = results["patients"].join(results["files"], "file_id")
     found = {(Path(row.file_name).stem, row.mode, row.name) for row in named.collect()}
-    assert found == {("implied", "inferred", "one"), ("stated", "asserted", "two"), ("stated", "inferred", "two")}
-    assert_same_rows(results["listings"].drop("file_id"), [("class", "asserted", "a#Patient", "Patient")])
+    assert found == {
+        ("implied", "inferred", "one"), ("stated", "asserted", "two"), ("stated", "inferred", "two")
+    }
+    assert_same_rows(
+        results["listings"].drop("file_id"), [("class", "asserted", "a#Patient", "Patient")]
+    )
     assert {Path(row.file_name).stem for row in results["quarantine"].collect()} == {"cut", "empty"}
 
 
@@ -136,15 +146,23 @@ def test_new_axioms_reach_old_individuals_and_only_once(spark, tmp_path):
 
 def test_every_published_document_stands_on_its_own(spark, tmp_path):
     table = spark.range(-3, 27).selectExpr("id", "'M' AS diagnosis", "pow(10, id - 9) AS size")
-    export_ontologies(table.limit(1).withColumn("id", table.id + 100), str(tmp_path), CORE, ["size"])
-    published = Path(export_ontologies(table, str(tmp_path), CORE, ["size"], patients_per_document=10))
+    export_ontologies(
+        table.limit(1).withColumn("id", table.id + 100), str(tmp_path), CORE, ["size"]
+    )
+    published = Path(
+        export_ontologies(table, str(tmp_path), CORE, ["size"], patients_per_document=10)
+    )
     documents = [triples_of(path.read_text()) for path in published.glob("part-*")]
-    sizes = [o for triples in documents for _, _, o, datatype, _ in triples if datatype == "xsd:decimal"]
+    sizes = [
+        o for triples in documents for _, _, o, datatype, _ in triples if datatype == "xsd:decimal"
+    ]
     assert len(documents) == 3 and not any("E" in size for size in sizes)
     assert sorted(map(float, sizes)) == sorted(row["size"] for row in table.collect())
     for triples in documents:
         declared = {s for s, p, o, _, _ in triples if p == "rdf:type" and o.startswith("owl:")}
-        assert {term for triple in triples for term in triple[:3] if term.startswith(CORE)} <= declared
+        assert {
+            term for triple in triples for term in triple[:3] if term.startswith(CORE)
+        } <= declared
         assert {o for _, p, o, _, _ in triples if p == f"{CORE}diagnosis"} == {"B", "M"}
 
 

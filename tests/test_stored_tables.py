@@ -25,14 +25,21 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
         table.read()
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="stopped halfway"):
-        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped halfway')) id"))
+        table.replace(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped halfway')) id")
+        )
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
 def test_upserts_keep_the_newest_row_before_and_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER_LOADS", 2)
     table = UpsertTable(spark, str(tmp_path), ["key"], ["time"])
-    loads = [[("a", 2), ("b", None), ("b", None)], [("a", 1), (None, 1)], [("c", 1)], [("b", 0), (None, 0)]]
+    loads = [
+        [("a", 2), ("b", None), ("b", None)],
+        [("a", 1), (None, 1)],
+        [("c", 1)],
+        [("b", 0), (None, 0)],
+    ]
     for rows in loads:
         table.upsert(frame(spark, "key string, time int", *rows))
     assert_same_rows(table.read(), [("a", 2), ("b", 0), ("c", 1), (None, 1)])

@@ -1,4 +1,4 @@
-"""A stream that is stopped after writing a batch, but before logging it, loses and repeats nothing."""
+"""A stream stopped after writing a batch, but before logging it, loses and repeats nothing."""
 
 from dataclasses import replace
 
@@ -54,7 +54,9 @@ def test_a_restart_reuses_the_saved_forest(spark, tables, tmp_path, monkeypatch)
     copies = feed.withColumn("message_id", -1 - feed.message_id)
     messages = replay(feed.union(copies))
     train = labelled_samples(load_table(spark, tables, "biopsies"))
-    scored = drain_with_a_stop(lambda: scoring.forest_scores(messages, train, str(tmp_path))).toPandas()
+    scored = drain_with_a_stop(
+        lambda: scoring.forest_scores(messages, train, str(tmp_path))
+    ).toPandas()
     expected = np.unique(measured_rows(tables, "biopsy_feed")[0].message_id)
     scores, labelled = scored.set_index("message_id").score, scored.dropna(subset="label")
     assert len(fits) == 1 and len(scored) == 2 * len(expected)
@@ -63,8 +65,12 @@ def test_a_restart_reuses_the_saved_forest(spark, tables, tmp_path, monkeypatch)
 
 
 def test_moving_centres_count_each_message_once_and_end_near_the_optimum(spark, tables, tmp_path):
-    messages, start = replay(load_table(spark, tables, "biopsy_feed")), stored_centres(spark, tables)
-    final = drain_with_a_stop(lambda: scoring.moving_centres(messages, start, str(tmp_path))).toPandas()
+    messages, start = replay(
+        load_table(spark, tables, "biopsy_feed")
+    ), stored_centres(spark, tables)
+    final = drain_with_a_stop(
+        lambda: scoring.moving_centres(messages, start, str(tmp_path))
+    ).toPandas()
     feed, values = measured_rows(tables, "biopsy_feed")
     registry = measured_rows(tables)[1]
     points = standardise(values[~feed.message_id.duplicated()], registry)
