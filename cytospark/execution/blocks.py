@@ -16,7 +16,7 @@ from cytospark.execution.partitions import task_count
 
 BLOCK_ROWS = 65_536
 TASK_ROWS = (4096, 8 * BLOCK_ROWS)
-FAN_IN = 64
+FAN_IN = 32
 
 Block = dict[str, np.ndarray]
 """Some rows, column by column; an array column is a matrix."""

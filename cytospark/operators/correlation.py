@@ -99,7 +99,8 @@ def full_matrix(merged: DataFrame, columns: Sequence[str] | None = None) -> Data
 def _pearson() -> Column:
     """Null where either column is constant, which includes fewer than two rows."""
     r = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    is_perfect = (F.abs(r) > 1) | (F.col("column_a") == F.col("column_b"))
+    return F.when(is_perfect, F.signum(r)).otherwise(r)
 
 
 def _partial_moments(
