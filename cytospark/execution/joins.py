@@ -1,5 +1,6 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
-from cytospark.execution.checkpoints import materialise, materialise_and_measure
+from cytospark.execution.arrays import small_frame
+from cytospark.execution.checkpoints import materialise_and_measure
 from cytospark.execution.partitions import cores
 from cytospark.functions.names import quoted
 
 BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 1000
+HOT_KEY_SAMPLE = 0.01
+_FEWEST_SIGHTINGS = 10
 _FIELD_BYTES = 16
 
 
@@ -49,17 +53,10 @@ def salted_join(
     A key gets tasks in proportion to its share of the rows, and only the ``lookup`` rows of such
     keys are copied. At most ``HOT_KEYS`` key hashes are broadcast.
     """
-    key_hash = F.xxhash64(*on)
-    counts, total = materialise_and_measure(
-        rows.groupBy(key_hash.alias("_hash")).count(), rows=F.sum("count")
-    )
-    fair_share = max(1.0, (total["rows"] or 0) / (2 * cores(rows.sparkSession)))
-    hot = materialise(
-        counts.where(F.col("count") > fair_share)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(HOT_KEYS)
-        .select("_hash", F.ceil(F.col("count") / fair_share).alias("_salts"))
-    )
+    key_hash, lookup = F.xxhash64(*on), lookup.hint("merge")
+    if not (hot_keys := _hot_keys(rows.select(key_hash.alias("key")))):
+        return null_safe_join(rows, lookup, on, how)
+    hot = small_frame(rows.sparkSession, hot_keys, "_hash bigint, _salts int")
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
@@ -75,6 +72,14 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
+    """Keys with more than one task's share of a sample, each with the number of tasks it needs."""
+    counts = keys.sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    top = dict(counts.orderBy(F.desc("count")).take(HOT_KEYS + 1))
+    share = max(_FEWEST_SIGHTINGS, top.pop(None, 0) / (4 * cores(keys.sparkSession)))
+    return [(key, math.ceil(count / share)) for key, count in top.items() if count > share]
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with its measured size.

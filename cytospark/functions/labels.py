@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cytospark.schema import LABELS
 
+THRESHOLD = 0.5
+
 
 def map_values(value: Column, mapping: Mapping) -> Column:
     """Translate values by ``mapping``; a value that it lacks becomes null."""
@@ -29,6 +31,6 @@ def positive_score(probabilities: Column | str) -> Column:
     return F.when(last.between(0.0, 1.0), last)
 
 
-def threshold_score(score: Column, threshold: float = 0.5) -> Column:
+def threshold_score(score: Column, threshold: float = THRESHOLD) -> Column:
     """Class 1 strictly above the threshold, else 0; null for a null or NaN score."""
     return F.when(~F.isnan(score), (score > threshold).cast("int"))

@@ -52,12 +52,12 @@ def patient_findings(triples: DataFrame, namespace: str = CORE) -> DataFrame:
     return edges.selectExpr("subject AS patient", "object AS finding")
 
 
-def patient_codes(triples: DataFrame, namespace: str = CORE) -> DataFrame:
+def patient_codes(triples: DataFrame, namespace: str = CORE) -> Lookup:
     """``(patient, B, M)``: for each subject that reaches a known code, which ones it reaches."""
     codes = Lookup.of(finding_codes(triples, namespace).distinct())
     reached = codes.join_to(patient_findings(triples, namespace), ["finding"])
     flags = (F.bool_or(F.col("code") == code).alias(code) for code in LABELS)
-    return reached.groupBy("patient").agg(*flags)
+    return Lookup.of(reached.groupBy("patient").agg(*flags))
 
 
 def measurement_table(
@@ -90,9 +90,11 @@ def cohort_statistics(
     triples: DataFrame, namespace: str = CORE, measurements: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """``(code, measurement, patients, n, mean, std)`` over each patient's distinct numbers."""
-    values = _measured_values(triples, namespace, measurements).drop("text").distinct()
+    values = _measured_values(triples, namespace, measurements).drop("text")
     return (
-        values.join(patient_codes(triples, namespace), "patient")
+        patient_codes(triples, namespace)
+        .join_to(values, ["patient"])
+        .distinct()
         .withColumn("code", F.explode(F.array(*_reached_codes())))
         .where("code IS NOT NULL AND number IS NOT NULL")
         .groupBy("code", "position")
@@ -113,10 +115,11 @@ def reconcile(triples: DataFrame, registry: DataFrame, namespace: str = CORE) ->
         literals(triples, f"{namespace}id")
         .select(F.col("subject").alias("patient"), parse_integer(F.col("object")).alias("id"))
         .where("id IS NOT NULL")
-        .distinct()
     )
     in_graph = (
-        carriers.join(patient_codes(triples, namespace), "patient", "left")
+        patient_codes(triples, namespace)
+        .join_to(carriers, ["patient"], "left")
+        .distinct()
         .groupBy("id")
         .agg(F.count("*").alias("patients"), *(F.bool_or(code).alias(code) for code in LABELS))
     )

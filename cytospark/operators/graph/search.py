@@ -44,8 +44,7 @@ class Graph:
 
     def search(self, class_term: Term, data_property: Term, infer: bool = False) -> DataFrame:
         """``(individual, value)``: a class's members with their distinct values of a property."""
-        members = self.instances_of(class_term, infer)
-        return self._values(data_property).join(members, [*self.by, "individual"], "left_semi")
+        return self._of_members(self._values(data_property), class_term, infer)
 
     def search_one(self, class_term: Term, data_property: Term, infer: bool = False) -> DataFrame:
         """``(value, matches, individual)`` for every value of a property.
@@ -54,10 +53,10 @@ class Graph:
         """
         members = self.instances_of(class_term, infer).withColumn("member", F.col("individual"))
         return (
-            self._values(data_property)
-            .join(members, [*self.by, "individual"], "left")
+            Lookup.of(members)
+            .join_to(self._values(data_property), [*self.by, "individual"], "left")
             .groupBy(*self.by, "value")
-            .agg(F.count("member").alias("matches"), F.min("member").alias("individual"))
+            .agg(F.count_distinct("member").alias("matches"), F.min("member").alias("individual"))
         )
 
     def search_related(
@@ -67,10 +66,8 @@ class Graph:
         edges = links(self.triples, relation).selectExpr(
             *self.by, "subject AS individual", "object AS target"
         )
-        linked = Lookup.of(targets).join_to(edges, [*self.by, "target"]).distinct()
-        return linked.join(
-            self.instances_of(class_term, infer), [*self.by, "individual"], "left_semi"
-        )
+        linked = Lookup.of(targets).join_to(edges, [*self.by, "target"])
+        return self._of_members(linked, class_term, infer)
 
     def relations_of(self, class_term: Term, infer: bool = False) -> DataFrame:
         """``(individual, property, target)``: members' links under declared object properties."""
@@ -78,13 +75,15 @@ class Graph:
         edges = self.triples.where("NOT is_literal").selectExpr(
             *self.by, "subject AS individual", "predicate AS property", "object AS target"
         )
-        return (
-            Lookup.of(declared.selectExpr(*self.by, "subject AS property").distinct())
-            .join_to(edges, [*self.by, "property"], "left_semi")
-            .distinct()
-            .join(self.instances_of(class_term, infer), [*self.by, "individual"], "left_semi")
-        )
+        properties = Lookup.of(declared.selectExpr(*self.by, "subject AS property").distinct())
+        related = properties.join_to(edges, [*self.by, "property"], "left_semi")
+        return self._of_members(related, class_term, infer)
 
     def _values(self, data_property: Term) -> DataFrame:
         values = literals(self.triples, data_property)
-        return values.selectExpr(*self.by, "subject AS individual", "object AS value").distinct()
+        return values.selectExpr(*self.by, "subject AS individual", "object AS value")
+
+    def _of_members(self, rows: DataFrame, class_term: Term, infer: bool) -> DataFrame:
+        """The distinct rows whose ``individual`` is a member of the class."""
+        members = Lookup.of(self.instances_of(class_term, infer))
+        return members.join_to(rows, [*self.by, "individual"], "left_semi").distinct()

@@ -1,7 +1,5 @@
 """Jobs on raw CSV exports: correlate them, or load them into a typed table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +53,19 @@ class ExportStore:
 
     def load_contents(self, exports: DataFrame) -> None:
         """Load the ``(file_id, file_name, content)`` rows that the ledger does not list yet."""
-        self._load_new(exports.select("file_id", "file_name"), exports, lines_of_contents)
+        new = self.ledger.unseen(exports.select("file_id", "file_name"), ["file_id"])
+        if batch := self.ledger.version:
+            exports = Lookup.of(new).join_to(exports, ["file_id"], "left_semi")
+        self.write_batch(lines_of_contents(exports), new, batch)
 
     def load_folder(self, folder: str) -> None:
         """Load the files under a folder that the ledger does not list yet."""
-        listed = list_files(self.spark, folder)
-        self._load_new(listed, read_lines(self.spark, folder), lambda lines: lines)
+        new = materialise(self.ledger.unseen(list_files(self.spark, folder), ["file_id"]))
+        only = None
+        if batch := self.ledger.version:
+            # These ids are a part of the folder's listing, which Spark holds in memory anyway.
+            only = F.col("file_id").isin([row.file_id for row in new.collect()])
+        self.write_batch(read_lines(self.spark, folder, only), new, batch)
 
     def write_batch(self, lines: DataFrame, listed: DataFrame, batch: int) -> None:
         """Store the lines of the listed files; repeating a batch number replaces that batch."""
@@ -82,11 +87,3 @@ class ExportStore:
             "file_id", "line_no", "'ok' AS status", "* EXCEPT (file_id, line_no)"
         )
         return accepted.unionByName(self.quarantine.read().drop("text"), allowMissingColumns=True)
-
-    def _load_new(
-        self, listed: DataFrame, source: DataFrame, to_lines: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        if batch := self.ledger.version:
-            new = Lookup.of(self.ledger.unseen(listed, ["file_id"]))
-            source, listed = new.join_to(source, ["file_id"], "left_semi"), new.frame
-        self.write_batch(to_lines(source), listed, batch)

@@ -1,7 +1,6 @@
 """Evaluate the stored outputs of earlier model runs, every run by itself."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cytospark.execution.joins import Lookup
 from cytospark.operators import curves, metrics, selection
@@ -84,17 +83,7 @@ def metrics_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Missed malignancies, accuracy and ROC area per laboratory, to show where a run fails."""
     sites = Lookup.of(load_table(spark, folder, "biopsies").select("id", "site"))
     scored = _scored(spark, folder).select("run_id", "id", "label", "score")
-    by = [*RUN, "site"]
-    return (
-        curves.threshold_table(sites.join_to(scored, ["id"], "left"), by)
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(pos + neg) AS n"),
-            F.expr("sum(if(threshold > 0.5, 0, pos)) AS false_negatives"),
-            F.expr("sum(if(threshold > 0.5, pos, neg)) / sum(pos + neg) AS accuracy"),
-            curves.roc_auc().alias("auc"),
-        )
-    )
+    return curves.misses_and_area(sites.join_to(scored, ["id"], "left"), [*RUN, "site"])
 
 
 def margin_calibration(spark: SparkSession, folder: str) -> DataFrame:

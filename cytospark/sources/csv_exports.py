@@ -61,17 +61,22 @@ def lines_of_contents(exports: DataFrame) -> DataFrame:
     return _with_fields(numbered)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under a folder. Large files are read in parallel splits.
+def read_lines(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+    """The lines of the files under a folder. Large files are read in parallel splits.
+
+    Files whose ``file_id`` fails the condition ``only`` are not opened.
 
     A first pass counts each split's lines and finds the headers. It yields one row per split, from
     which the second pass numbers the lines. Both read a checkpoint, as a second scan of the files
     might cut them differently.
     """
     files.require_input(spark, folder)
-    scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        files.file_id(),
-        F.col("_metadata.file_block_start").alias("split"),
+    source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        files.file_id(), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+    scanned = (source if only is None else source.where(only)).select(
+        "file_id",
+        "split",
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )

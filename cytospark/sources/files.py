@@ -1,9 +1,11 @@
 """Small files and folders on whichever file system Spark is set up to reach."""
 
+import base64
 import json
 import uuid
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all."""
+    """Create a JSON file that appears whole or not at all. The value may hold NumPy arrays."""
     draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(json.dumps(value, default=_from_array).encode())
     finally:
         stream.close()
     rename(spark, draft, path)
@@ -60,7 +62,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(bytes(stream.readAllBytes()), object_hook=_to_array)
     finally:
         stream.close()
 
@@ -76,3 +78,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     require_input(spark, folder)
     paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     return small_frame(spark, zip(paths), "file_name string").select(file_id("file_name"), "*")
+
+
+def _from_array(array: np.ndarray) -> dict:
+    content = base64.b64encode(array.tobytes()).decode()
+    return {"dtype": array.dtype.str, "shape": array.shape, "base64": content}
+
+
+def _to_array(value: dict) -> dict | np.ndarray:
+    if "base64" not in value:
+        return value
+    return np.frombuffer(base64.b64decode(value["base64"]), value["dtype"]).reshape(value["shape"])

@@ -8,10 +8,11 @@ from cytospark.plans.exports import ExportStore
 from cytospark.plans.registry import REPORT_COLUMNS, REPORT_ORDER
 from cytospark.sources.csv_exports import lines_of_contents
 from cytospark.sources.stored import UpsertTable
+from cytospark.streaming.messages import thin_copies
 from cytospark.streaming.stream import Stream
 from cytospark.vocabulary import CORE
 
-FINDING_SALTS = 64
+FINDING_SALTS = 32
 
 
 def ingest_exports(exports: DataFrame, folder: str) -> Stream:
@@ -51,11 +52,10 @@ def cohort_members(
     Most patients link to the same two findings, so the join's state is salted: a link goes to one
     of ``salts`` keys and a code to all of them. ``salts`` must not change between restarts.
     """
-    patients = patient_findings(triples, namespace).withColumn(
-        "salt", F.pmod(F.hash("patient"), F.lit(salts))
-    )
+    links = thin_copies(patient_findings(triples, namespace), ["patient", "finding"])
+    patients = links.withColumn("salt", F.pmod(F.hash("patient"), F.lit(salts)))
     codes = (
-        finding_codes(triples, namespace)
+        thin_copies(finding_codes(triples, namespace), ["finding", "code"])
         .dropDuplicates()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
