@@ -1,4 +1,4 @@
-"""Move rows between Arrow, which Spark hands to Python, and NumPy."""
+"""Move rows between Spark, Arrow and NumPy."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -23,6 +23,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of integers (Steele, Lea and Flood, 2014)."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few literal rows, such as model parameters, that needs no job to read."""
     struct = StructType.fromDDL(schema)

@@ -23,6 +23,9 @@ from cytospark.schema import MEASUREMENTS
 
 logger = logging.getLogger(__name__)
 
+# Stands in for a null label inside NumPy blocks, whose integers cannot be null.
+NO_LABEL = -1
+
 
 def feature_columns(table: DataFrame) -> dict[str, list[str]]:
     """The ``numeric`` and ``categorical`` column names besides id, diagnosis and unnamed ones."""
