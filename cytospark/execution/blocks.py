@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytospark.execution.arrays import chunks_by_key, to_matrix
-from cytospark.execution.partitions import task_count
+from cytospark.execution.partitions import cores, task_count
 
 BLOCK_ROWS = 65_536
 TASK_ROWS = (4096, 8 * BLOCK_ROWS)
@@ -78,7 +78,7 @@ def pack(
 
 
 class CachedBlocks:
-    """Rows dealt out by a hash of ``id``, packed once and cached while the ``with`` block lasts.
+    """Rows packed once and cached while the ``with`` block lasts.
 
     The cache keeps its lineage and the packing is deterministic, so a lost executor's blocks are
     rebuilt exactly as they were.
@@ -90,11 +90,20 @@ class CachedBlocks:
         count: int,
         convert: Callable[[Block], Block] = dict,
         task_rows: tuple[int, int] = TASK_ROWS,
+        at_random: bool = False,
     ):
-        """Spread ``count`` rows over the cores, keeping a task's rows within ``task_rows``."""
+        """Deal ``count`` rows out by a hash of ``id``, keeping a task's rows within ``task_rows``.
+
+        A large input with enough partitions stays where it is, unless ``at_random`` is required.
+        """
         self.count = count
         self.tasks = task_count(rows.sparkSession, count, *task_rows)
-        self.frame = pack(rows.repartition(self.tasks, "id"), convert=convert).select("block")
+        may_stay = not at_random and self.tasks > cores(rows.sparkSession)
+        if may_stay and 2 * (partitions := rows.rdd.getNumPartitions()) >= self.tasks:
+            self.tasks = partitions
+        else:
+            rows = rows.repartition(self.tasks, "id")
+        self.frame = pack(rows, convert=convert).select("block")
 
     def __enter__(self) -> Self:
         self.frame.persist()

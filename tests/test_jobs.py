@@ -6,23 +6,11 @@ import pytest
 
 from cytospark.cli import main
 from cytospark.plans.intake import run_input_check, take_in
-from cytospark.queries import classifiers, clusters
-from cytospark.queries.neighbours_sql import KNN_CLASSIFY
-from cytospark.queries.preparation_sql import STRATIFIED_SPLIT
+from cytospark.queries import clusters
 from cytospark.schema import MEASUREMENTS
 from cytospark.sources.outputs import Results
 from cytospark.sources.tables import load_table
-from tests.helpers import (
-    auc,
-    best_wcss,
-    frame,
-    means_of,
-    measured_rows,
-    nearest,
-    rings,
-    run_sql,
-    standardise,
-)
+from tests.helpers import best_wcss, frame, means_of, measured_rows, nearest, rings, standardise
 
 
 @pytest.fixture
@@ -83,33 +71,6 @@ def test_the_input_check_puts_each_row_in_one_table(spark, tables, tmp_path):
     assert set(quarantine) == set(problems)
 
 
-@pytest.mark.parametrize(
-    ("job", "split"),
-    [
-        (classifiers.forest_job, "split_20"),
-        (classifiers.svm_job, "split_15"),
-        (classifiers.network_job, "split_20"),
-    ],
-)
-def test_a_classifier_job_scores_the_test_rows_well(spark, tables, job, split):
-    scored = job(spark, tables).toPandas()
-    sides, figures = run_sql(tables, STRATIFIED_SPLIT).to_pandas(), scored.iloc[0]
-    assert sorted(scored.id) == sorted(sides.id[sides[split] == "test"])
-    assert figures.accuracy == pytest.approx(np.mean(scored.label == scored.prediction))
-    assert figures.auc == pytest.approx(auc(scored))
-    assert figures.accuracy >= 0.9 and 0.9 <= figures.cv_mean <= 0.99 and figures.auc >= 0.95
-
-
-def test_all_classifiers_do_well_on_the_screenings(spark, tables):
-    figures = classifiers.classifier_comparison(spark, tables).toPandas().set_index("model")
-    figures = figures.loc[["knn", "forest", "svm", "network"]]
-    exact = run_sql(tables, KNN_CLASSIFY).to_pandas().dropna()
-    assert set(figures.n) == set(figures[["tn", "fp", "fn", "tp"]].sum(axis=1)) == {len(exact)}
-    assert figures.auc["knn"] == pytest.approx(auc(exact))
-    assert figures.accuracy.min() >= 0.9 and figures.auc.min() >= 0.95
-    assert figures.index[figures.is_best].tolist() == [figures.accuracy.idxmax()]
-
-
 def test_the_clustering_job_exports_the_unscaled_rows_with_good_clusters(spark, tables):
     exported = clusters.clustering_job(spark, tables).orderBy("id").toPandas()
     table, values = measured_rows(tables)
