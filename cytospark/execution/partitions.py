@@ -32,8 +32,9 @@ def spread(frame: DataFrame) -> DataFrame:
     A large input already has enough splits and is not shuffled.
     """
     tasks = cores(frame.sparkSession)
-    estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return frame.repartition(tasks) if estimate < tasks * SMALL_SCAN_BYTES_PER_CORE else frame
+    main_source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
+    is_small = int(main_source.stats().sizeInBytes()) < tasks * SMALL_SCAN_BYTES_PER_CORE
+    return frame.repartition(tasks) if is_small else frame
 
 
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once: int) -> list:

@@ -24,7 +24,7 @@ def squared_distance_tiles(
     kind = left.dtype
     padded_left = np.column_stack([left, squared_norms(left) - less, np.ones(len(left), kind)])
     padded_right = np.column_stack([-2 * right, np.ones(len(right), kind), squared_norms(right)])
-    height = max(16, cells // len(right))
+    height = max(64, cells // len(right))
     buffer = np.empty((min(height, len(left)), len(right)), kind)
     for start in range(0, len(left), height):
         rows = slice(start, min(start + height, len(left)))

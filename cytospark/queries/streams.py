@@ -56,7 +56,8 @@ def stream_daily_confusion(spark: SparkSession, folder: str) -> DataFrame:
 def stream_knn_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each report classified by its five nearest diagnosed biopsies."""
     model = KnnModel.fit(labelled_biopsies(spark, folder))
-    return scoring.knn_scores(_feed(spark, folder), model, scratch_folder(spark, "knn")).drain()
+    feed = replay(load_table(spark, folder, "biopsy_feed"), fit_shuffles=False)
+    return scoring.knn_scores(feed, model, scratch_folder(spark, "knn")).drain()
 
 
 def stream_forest_scoring(spark: SparkSession, folder: str) -> DataFrame:

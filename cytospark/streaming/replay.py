@@ -6,15 +6,21 @@ from cytospark.execution.checkpoints import scratch_folder
 from cytospark.execution.partitions import task_count
 
 BATCHES = 3
-FEWEST_FILE_ROWS = 20_000
-MOST_FILE_ROWS = 1_000_000
+TASK_ROWS = (1000, 1_000_000)
 
 
-def replay(table: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """A stream of the table's rows, unchanged, dealt out evenly over a number of batches."""
+def replay(table: DataFrame, batches: int = BATCHES, fit_shuffles: bool = True) -> DataFrame:
+    """A stream of the table's rows, unchanged, dealt out evenly over a number of batches.
+
+    Adaptive execution cannot size a stream's state, so the stream gets a session of its own whose
+    shuffle partitions suit its batches. Turn ``fit_shuffles`` off if it joins a larger table.
+    """
     spark = table.sparkSession
-    files_per_batch = task_count(spark, table.count() // batches, FEWEST_FILE_ROWS, MOST_FILE_ROWS)
+    tasks = task_count(spark, table.count() // batches, *TASK_ROWS)
     inbox = scratch_folder(spark, "replay")
-    table.repartition(batches * files_per_batch).write.parquet(inbox)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    table.repartition(batches * tasks).write.parquet(inbox)
+    if fit_shuffles:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", tasks)
     return reader.parquet(inbox)
