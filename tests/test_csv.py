@@ -66,6 +66,17 @@ def test_a_headed_table_gets_its_types_from_all_its_values(spark, tmp_path):
     assert table.where("id = 2").first() == (2, "B", None, 0.2, "south", 7, None)
 
 
+def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="different headers"):
+        read_table(spark, folder_of(tmp_path, "a,b\n1,2\n", "b,a\n2,1\n"))
+
+
+def test_a_file_that_is_ruled_out_is_not_opened(spark, tmp_path):
+    wanted = files.list_files(spark, folder_of(tmp_path, "id\n1\n")).first().file_id
+    (tmp_path / "unreadable.csv.gz").write_text("made up, and not compressed at all")
+    assert read_lines(spark, str(tmp_path), F.col("file_id") == wanted).count() == 2
+
+
 def test_the_correlation_job_matches_columns_by_name_and_counts_broken_lines(spark, tmp_path):
     folder = folder_of(tmp_path / "in", DIRTY, 'extra,diagnosis\n1,B\n2,M\n"broken\n')
     results = run_correlation_job(read_lines(spark, folder), str(tmp_path / "out"))
@@ -88,6 +99,14 @@ def test_a_rerun_replaces_an_export_and_a_failed_one_leaves_it(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path / "current")), [(0,), (1,)])
 
 
+def test_loading_a_file_id_again_adds_nothing(spark, tmp_path):
+    store = ExportStore(spark, str(tmp_path))
+    for contents in (["id\n1\n", None], ["id\n7\n", "id\n8\n", "id\n1\n"]):
+        store.load_contents(exports(spark, *contents).withColumn("file_name", F.lit("a.csv")))
+    accepted = read_table(spark, store.accepted.path)
+    assert_same_rows(accepted.select("file_id", "id"), [(0, 1), (2, 1)])
+
+
 def test_a_file_is_loaded_once_even_after_a_load_that_stopped(spark, tmp_path, monkeypatch):
     store, inbox = ExportStore(spark, str(tmp_path / "store")), tmp_path / "in"
     store.load_folder(folder_of(inbox, "id\n1\nx\n"))

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from cytospark.operators.models.forest import ForestModel
 from cytospark.operators.samples import labelled_samples
 from cytospark.queries import streams_sql
-from cytospark.queries.clusters import stored_centres
+from cytospark.queries.inputs import stored_centres
 from cytospark.sources.tables import load_table
 from cytospark.streaming import ingest, monitoring, scoring
+from cytospark.streaming.messages import thin_copies
 from cytospark.streaming.replay import replay
 from tests.helpers import assert_same_rows, auc, lloyd, measured_rows, nearest, run_sql, standardise
 
@@ -47,6 +48,12 @@ def test_the_result_is_exact_after_a_restart(spark, data_dir, tmp_path, table, j
     assert_same_rows(result.select(expected.column_names), expected)
 
 
+def test_copies_are_thinned_within_each_partition(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS key", "'x' AS other")
+    counts = dict(thin_copies(rows, ["key"]).groupBy("key").count().collect())
+    assert counts.pop(-1) == 3 and len(counts) == 6000
+
+
 def test_a_restart_reuses_the_saved_forest(spark, tables, tmp_path, monkeypatch):
     fits, fit = [], ForestModel.fit
     monkeypatch.setattr(ForestModel, "fit", lambda *given: fits.append(given) or fit(*given))
