@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from contextlib import suppress
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+EVENT_WAIT_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -39,6 +44,28 @@ def materialise_and_measure(
     frame: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame and take the named aggregates of it in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialise(frame.observe(observation, *named)), observation.get
+    measurement = Measurement(frame, **aggregates)
+    saved = materialise(measurement.frame)
+    return saved, measurement.result(saved)
+
+
+class Measurement:
+    """Aggregates that are taken in passing when ``frame`` is computed."""
+
+    def __init__(self, frame: DataFrame, **aggregates: Column):
+        self._observation = Observation()
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self.frame = frame.observe(self._observation, *self._aggregates)
+
+    def result(self, same_rows: DataFrame) -> dict[str, Any]:
+        """The figures, once ``frame`` has been computed.
+
+        They come by Spark's event queue, which drops events under load. If they do not arrive, they
+        are computed from ``same_rows`` instead.
+        """
+        arrived = SimpleQueue()
+        Thread(target=lambda: arrived.put(self._observation.get), daemon=True).start()
+        with suppress(Empty):
+            if figures := arrived.get(timeout=EVENT_WAIT_SECONDS):
+                return figures
+        return same_rows.agg(*self._aggregates).first().asDict()

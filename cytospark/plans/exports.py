@@ -1,10 +1,10 @@
 """Jobs on raw CSV exports: correlate them, or load them into a typed table."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.execution.arrays import small_frame
-from cytospark.execution.checkpoints import materialise
+from cytospark.execution.checkpoints import Measurement, materialise
 from cytospark.execution.joins import Lookup
 from cytospark.operators.correlation import full_matrix, merge_moments, record_moments
 from cytospark.sources.csv_exports import (
@@ -23,19 +23,14 @@ def run_correlation_job(lines: DataFrame, output: str) -> Results:
 
     Publishes ``matrix`` and ``line_counts``; malformed lines are counted and left out.
     """
-    counts = Observation()
-    records = numeric_records(lines).observe(
-        counts, F.count("values").alias("records"), F.expr("count_if(values IS NULL) AS malformed")
-    )
-    moments = materialise(record_moments(records))
-    line_counts = small_frame(
-        lines.sparkSession,
-        [(counts.get["records"], counts.get["malformed"])],
-        "records bigint, malformed bigint",
-    )
-    return publish_tables(
-        output, {"matrix": full_matrix(merge_moments(moments)), "line_counts": line_counts}
+    records = numeric_records(lines)
+    counting = Measurement(
+        records, records=F.count("values"), malformed=F.count_if(F.col("values").isNull())
     )
+    matrix = full_matrix(merge_moments(materialise(record_moments(counting.frame))))
+    counts = [counting.result(records).values()]
+    line_counts = small_frame(lines.sparkSession, counts, "records bigint, malformed bigint")
+    return publish_tables(output, {"matrix": matrix, "line_counts": line_counts})
 
 
 class ExportStore:

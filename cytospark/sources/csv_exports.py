@@ -41,7 +41,7 @@ def lines_of_contents(exports: DataFrame) -> DataFrame:
     content, lines, first_no = F.col("content"), F.col("lines"), F.col("first_no")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     chunk_starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(LINES_PER_CHUNK))
-    # Long files are cut into chunks first, so that no task is left alone with one.
+    # Files are cut into chunks first, so that a long one among a few is shared by all cores.
     chunks = (
         exports.select("file_id", F.split(text.otherwise(content), r"\r?\n").alias("lines"))
         .withColumn("header", F.get(F.array_remove(lines, ""), 0))

@@ -1,8 +1,8 @@
 """Read OWL/XML documents into triples, one document per task at a time.
 
-Spark's XML source loses the order of differently named children, prefixed element names and
-literals of white space, all of which matter here. So the standard library's parser flattens each
-document to one row per axiom, and column expressions turn the axioms into triples.
+Spark's XML source loses the order of differently named children, and literals of white space. So
+the standard library's parser flattens each document to one row per axiom, and column expressions
+turn the axioms into triples.
 """
 
 from collections.abc import Iterable, Iterator
