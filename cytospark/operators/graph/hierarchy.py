@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytospark.execution.checkpoints import materialise_and_measure
+from cytospark.execution.checkpoints import materialise, materialise_and_measure
 from cytospark.execution.joins import Lookup, row_bytes
 from cytospark.operators.graph.triples import links
 from cytospark.vocabulary import SUBCLASS_OF, Term, is_term
@@ -50,7 +50,7 @@ class Hierarchy:
     def towards(self, term: Term) -> "Hierarchy":
         """Only the chains that end at the given term."""
         pairs = replace(self.pairs, frame=self.pairs.frame.where(is_term("upper", term)))
-        return replace(self, pairs=pairs)
+        return replace(self, pairs=pairs if pairs.fits_broadcast else Lookup.of(pairs.frame))
 
     def involved(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose term in ``column`` lies below or above another."""
@@ -62,11 +62,14 @@ class Hierarchy:
     def at_or_above(self, rows: DataFrame, column: str) -> DataFrame:
         """Each row as it is, with ``direct`` set, and again with each term above ``column``'s.
 
-        The rows are read once. A row may come out more than once.
+        The rows are read once. Repeats among them may or may not remain.
         """
         pairs = self.pairs.frame.withColumnRenamed("lower", column)
         itself = pairs.select(*self.by, column).distinct().withColumn("upper", F.lit(None))
         uppers = Lookup(pairs.drop("distance").union(itself), 2 * self.pairs.size_bytes)
+        if not uppers.fits_broadcast:
+            # Many statements imply the same row, and the join's shuffle would move them all.
+            rows = materialise(rows.distinct())
         joined = uppers.join_to(rows, [*self.by, column], "left")
         lifted = {column: F.coalesce("upper", column), "direct": F.col("upper").isNull()}
         return joined.withColumns(lifted).drop("upper")

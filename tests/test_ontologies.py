@@ -121,6 +121,16 @@ def test_long_chains_cycles_and_shortcuts_are_closed_without_a_broadcast(spark,
     assert_same_rows(Hierarchy.of(links(spark, *ring, *diamond)).pairs.frame, expected)
 
 
+def test_types_are_inferred_alike_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    axioms = ["has rdfs:domain Case", "has rdfs:range Finding", "Case rdfs:subClassOf Patient"]
+    triples = links(
+        spark, *axioms, "0 rdf:type Case", *(f"{n % 2500} has hot" for n in range(5000))
+    )
+    stated, every = (memberships(rows_of(triples), infer) for infer in (False, True))
+    assert_same_rows(infer_types(triples), [(*pair, pair in stated) for pair in every])
+
+
 def test_merging_a_load_again_changes_nothing(spark, tmp_path):
     store = ontologies.GraphStore(spark, str(tmp_path))
     store.initialise(links(spark, *["x#A rdfs:subClassOf x#B"] * 2))
