@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 EVENT_WAIT_SECONDS = 10
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,22 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a large frame once and keep it as compressed Parquet in the shared folder.
+
+    Unlike a checkpoint, it can be read column by column. Spark is asked to free the shuffle files
+    behind it at once, as nothing can need them again.
+    """
+    spark = frame.sparkSession
+    path, cleanup = scratch_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialise_and_measure(
     frame: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

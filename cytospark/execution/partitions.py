@@ -20,20 +20,25 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """One task per core, as far as that keeps the rows per task within the given range."""
     worthwhile = min(cores(spark), math.ceil(rows / fewest_rows))
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, bytes_per_core: int = SMALL_SCAN_BYTES_PER_CORE) -> DataFrame:
     """Use every core for costly per-row work on an input that is too small to split by itself.
 
     A large input already has enough splits and is not shuffled.
     """
     tasks = cores(frame.sparkSession)
     main_source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
-    is_small = int(main_source.stats().sizeInBytes()) < tasks * SMALL_SCAN_BYTES_PER_CORE
+    is_small = int(main_source.stats().sizeInBytes()) < tasks * bytes_per_core
     return frame.repartition(tasks) if is_small else frame
 
 
