@@ -19,7 +19,12 @@ from cytospark.llm.crf import ChainModel
 from cytospark.llm.documents import for_text_work, texts_of
 from cytospark.llm.training import labelled_sample, text_function
 
-TRAINING_CHAIN_LINES = 32
+SAMPLED_PASSAGE_LINES = 32
+# Training chains take these lengths in turn, so that the field is calibrated for short texts too.
+TRAINING_CHAIN_LINES = (1, 1, 2, 4, 8, 16)
+# Shares are taken of a line's length plus this much, as a few characters say little.
+_PRIOR_BYTES = 40
+_PRIOR_WORDS = 6
 _SENTENCE_MARKS = b".,;:'\"?-()"
 _SENTENCE_ENDS = (".", "?", '"')
 
@@ -68,7 +73,7 @@ class QualityModel:
         lines = documents.select(
             "order", "label", F.size("lines").alias("size"), F.posexplode("lines")
         )
-        chance = F.pmod(F.xxhash64("order", F.floor(F.col("pos") / TRAINING_CHAIN_LINES)), 1 << 20)
+        chance = F.pmod(F.xxhash64("order", F.floor(F.col("pos") / SAMPLED_PASSAGE_LINES)), 1 << 20)
         sample = lines.orderBy(chance * F.col("size"), "order", "pos").limit(max_lines).toArrow()
         if not len(sample):
             return cls(np.zeros(1), np.ones(1), None)
@@ -76,7 +81,8 @@ class QualityModel:
         sample = sample.sort_by([("order", "ascending"), ("pos", "ascending")])
         features = to_matrix(sample["col"])
         means, deviations = features.mean(axis=0), features.std(axis=0) + 0.01
-        chains = np.bincount(np.arange(len(sample)) // TRAINING_CHAIN_LINES)
+        in_turn = ragged.owners_of(np.resize(TRAINING_CHAIN_LINES, len(sample)))
+        chains = np.bincount(in_turn[: len(sample)])
         inputs = _with_neighbours((features - means) / deviations, chains)
         return cls(means, deviations, ChainModel.fit(inputs, sample["label"].to_numpy(), chains))
 
@@ -152,7 +158,7 @@ def _character_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarra
     marks = np.logical_or.reduce([data == mark for mark in _SENTENCE_MARKS])
     symbols = (data < 0x80) & ~(capitals | small | digits | marks | ragged.is_space(data))
     shares = [
-        np.diff(np.searchsorted(np.flatnonzero(kind), offsets)) / np.maximum(np.diff(offsets), 1)
+        np.diff(np.searchsorted(np.flatnonzero(kind), offsets)) / (np.diff(offsets) + _PRIOR_BYTES)
         for kind in (capitals, digits, marks, symbols)
     ]
     return [*shares, *map(np.sqrt, shares)]
@@ -171,5 +177,5 @@ def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarr
         ~ragged.changes(hashes, owners),
         ~ragged.changes(by_line_and_word),
     )
-    means = [ragged.row_sums(values, word_offsets) / np.maximum(counts, 1) for values in per_word]
+    means = [ragged.row_sums(each, word_offsets) / (counts + _PRIOR_WORDS) for each in per_word]
     return [*means, 1 / (1 + counts)], ragged.row_sums(hashes, word_offsets, np.uint64)

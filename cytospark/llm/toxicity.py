@@ -20,8 +20,11 @@ from cytospark.llm.documents import texts_of
 from cytospark.llm.training import labelled_sample, text_function
 
 HASH_BITS = 23
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+TYPICAL_WORDS = 200
+_FULL_STRENGTH = 127
 
+LARGEST_INPUT = 3.0
 STEPS = 500
 BATCH_ROWS = 256
 LEARNING_RATE = 0.2
@@ -53,13 +56,13 @@ class FactorizationMachine(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms in use, the input value of each where it is present, and the machine.
+    """The hashed terms in use, the scale of each one's input, and the machine.
 
-    A term is a lower-cased word or its first four, five or six bytes, which covers inflections.
+    A term is a lower-cased word or its first four to eight bytes, which covers inflections.
     """
 
     terms: np.ndarray
-    values: np.ndarray
+    scales: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
@@ -75,28 +78,28 @@ class ToxicityModel:
         """Learn from ``labels`` (``doc_id``, ``label``), on at most ``max_documents`` of them.
 
         Spark counts the sample's terms and keeps the ``max_terms`` that say most about the label,
-        alone or by being common enough to pair up. Only one bit per sampled document and kept term
-        is collected. Without usable labels every text scores 0.5.
+        alone or by being common enough to pair up. One byte per sampled document and kept term is
+        collected. Without usable labels every text scores 0.5.
         """
         sample, totals = materialise_and_measure(
             labelled_sample(docs, labels, max_documents), rows=F.count("*"), share=F.avg("label")
         )
-        terms, values = _telling_terms(sample, totals["rows"], totals["share"] or 0.0, max_terms)
+        terms, scales = _telling_terms(sample, totals["rows"], totals["share"] or 0.0, max_terms)
 
-        def packed(texts: pa.Array) -> pa.Array:
-            return from_matrix(np.packbits(_presence(texts, terms), axis=1).view(np.int8))
+        def described(texts: pa.Array) -> pa.Array:
+            return from_matrix(_strengths(texts, terms))
 
-        order = F.xxhash64("text", "label").alias("order")
-        rows = sample.select(order, "label", text_function(packed, "array<tinyint>").alias("bits"))
+        order, inputs = F.xxhash64("text", "label"), text_function(described, "array<tinyint>")
+        rows = sample.select(order.alias("order"), "label", inputs.alias("inputs"))
         table = rows.orderBy("order").limit(max_documents).toArrow()
-        bits = to_matrix(table["bits"]).view(np.uint8)
-        return cls(terms, values, _train(bits, values, table["label"].to_numpy(), rank, seed))
+        machine = _train(to_matrix(table["inputs"]), scales, table["label"].to_numpy(), rank, seed)
+        return cls(terms, scales, machine)
 
     def score(self) -> Column:
         """The probability that the row's whole ``text`` is toxic."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            inputs = _presence(texts, self.terms) * self.values.astype(np.float64)
+            inputs = _strengths(texts, self.terms) * self.scales.astype(np.float64)
             return pa.array(self.machine.probabilities(inputs))
 
         return text_function(scores, "double")
@@ -109,45 +112,51 @@ class ToxicityModel:
         return texts_of(docs).select("doc_id", self.score().alias("score"))
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text that each word is in, and the word's terms as one column of a matrix."""
+def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of a term as its text's number and its hash, and each text's words."""
     data, offsets = ragged.utf8(pc.utf8_lower(texts))
     is_letter = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
     is_digit = (data >= ord("0")) & (data <= ord("9"))
     starts, ends, counts = ragged.runs(is_letter | is_digit, offsets)
-    heads = ragged.eight_bytes(data)[starts] & ragged.LOW_BYTES[np.minimum(ends - starts, 8)]
-    # A word that is no longer than a stem is that stem, and counts once.
-    stems = [mix(heads & ragged.LOW_BYTES[size]) for size in STEM_BYTES]
-    is_long = ends - starts > STEM_BYTES[-1]
-    words = stems[-1].copy()
-    words[is_long] = ragged.hash_spans(data, starts[is_long], ends[is_long])
-    terms = np.stack([*stems, words]) >> np.uint64(64 - HASH_BITS)
-    return ragged.owners_of(counts), terms.view(np.int64)
+    heads, lengths = ragged.eight_bytes(data)[starts], ends - starts
+    owners, hashes = [ragged.owners_of(counts)], [mix(ragged.hash_spans(data, starts, ends))]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        owners.append(owners[0][longer])
+        hashes.append(mix(heads[longer] & ragged.LOW_BYTES[size]))
+    terms = np.concatenate(hashes) >> np.uint64(64 - HASH_BITS)
+    return np.concatenate(owners), terms.view(np.int64), counts
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    owners, terms = _hashed_terms(texts)
-    pairs = np.sort((owners << HASH_BITS) | terms, axis=None)
+    owners, terms, _ = _hashed_terms(texts)
+    pairs = np.sort((owners << HASH_BITS) | terms)
     pairs = pairs[ragged.changes(pairs)]
     offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << HASH_BITS)
     return ragged.list_array(offsets, (pairs % (1 << HASH_BITS)).astype(np.int32))
 
 
-def _presence(texts: pa.Array, known: np.ndarray) -> np.ndarray:
-    """Which of the sorted ``known`` terms each text holds."""
-    owners, terms = _hashed_terms(texts)
+def _strengths(texts: pa.Array, known: np.ndarray) -> np.ndarray:
+    """How strongly each text holds each ``known`` term.
+
+    As in BM25, repeats add less and less, and a long text needs more of them than a short one.
+    """
+    owners, terms, words = _hashed_terms(texts)
     is_known = np.zeros(1 << HASH_BITS, dtype=bool)
     is_known[known] = True
-    kinds, words = np.nonzero(is_known[terms])
-    present = np.zeros((len(texts), len(known)), dtype=bool)
-    present[owners[words], np.searchsorted(known, terms[kinds, words])] = True
-    return present
+    found = np.flatnonzero(is_known[terms])
+    cells = owners[found] * len(known) + np.searchsorted(known, terms[found])
+    cells, counts = np.unique(cells, return_counts=True)
+    saturated = counts / (counts + 0.5 + words[cells // max(len(known), 1)] / TYPICAL_WORDS)
+    strengths = np.zeros((len(texts), len(known)), dtype=np.int8)
+    strengths.flat[cells] = np.ceil(_FULL_STRENGTH * saturated)
+    return strengths
 
 
 def _telling_terms(
     sample: DataFrame, rows: int, toxic_share: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen terms in order, and input values that grow with their tie to the label.
+    """The chosen terms in order, and input scales that grow with their tie to the label.
 
     A small input makes a large weight costly, so chance ties of rare terms are not learnt.
     """
@@ -168,25 +177,25 @@ def _telling_terms(
         .sort_by("term")
     )
     merits = chosen["merit"].to_numpy()
-    return chosen["term"].to_numpy(), np.sqrt(merits / merits.max(initial=0)).astype(np.float32)
+    scales = np.sqrt(merits / merits.max(initial=0)) * LARGEST_INPUT / _FULL_STRENGTH
+    return chosen["term"].to_numpy(), scales.astype(np.float32)
 
 
 def _train(
-    bits: np.ndarray, values: np.ndarray, labels: np.ndarray, rank: int, seed: int
+    strengths: np.ndarray, scales: np.ndarray, labels: np.ndarray, rank: int, seed: int
 ) -> FactorizationMachine:
     """Minibatch Adam (Kingma and Ba, 2015) with L1 on the weights and L2 on the factors."""
     random, rows = np.random.default_rng(seed), len(labels)
     labels = labels.astype(np.float32)
     machine = FactorizationMachine(
         np.log([(labels.sum() + 1) / (rows - labels.sum() + 1)], dtype=np.float32),
-        np.zeros(len(values), np.float32),
-        random.normal(0, 0.05, (len(values), rank)).astype(np.float32),
+        np.zeros(len(scales), np.float32),
+        random.normal(0, 0.05, (len(scales), rank)).astype(np.float32),
     )
     means, squares = ([np.zeros_like(part) for part in machine] for _ in range(2))
     for step in range(1, STEPS + 1 if rows else 0):
         batch = random.choice(rows, min(rows, BATCH_ROWS), replace=False)
-        inputs = np.unpackbits(bits[batch], axis=1, count=len(values)) * values
-        gradient = machine.gradient(inputs, labels[batch])
+        gradient = machine.gradient(strengths[batch] * scales, labels[batch])
         gradient.weights[:] += WEIGHT_PENALTY / rows * np.sign(machine.weights)
         gradient.factors[:] += FACTOR_PENALTY / rows * machine.factors
         rate = LEARNING_RATE * (1 - step / STEPS) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
