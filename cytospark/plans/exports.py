@@ -37,7 +37,8 @@ class ExportStore:
     """The ``accepted`` records, the ``quarantine`` of other lines and a ``ledger`` of the files.
 
     The ledger is written last. If a load stops before that, the next load takes the same batch
-    number and supersedes what was written, so no file is lost or loaded twice.
+    number and supersedes what was written, so no file is lost or loaded twice. The numbers come
+    from the ledger, so single loads and streams can take turns on one store.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,19 +52,15 @@ class ExportStore:
         new = self.ledger.unseen(exports.select("file_id", "file_name"), ["file_id"])
         if batch := self.ledger.version:
             exports = Lookup.of(new).join_to(exports, ["file_id"], "left_semi")
-        self.write_batch(lines_of_contents(exports), new, batch)
+        self._write_batch(lines_of_contents(exports), new, batch)
 
     def load_folder(self, folder: str) -> None:
         """Load the files under a folder that the ledger does not list yet."""
         new = materialise(self.ledger.unseen(list_files(self.spark, folder), ["file_id"]))
-        only = None
-        if batch := self.ledger.version:
-            # These ids are a part of the folder's listing, which Spark holds in memory anyway.
-            only = F.col("file_id").isin([row.file_id for row in new.collect()])
-        self.write_batch(read_lines(self.spark, folder, only), new, batch)
+        lines = read_lines(self.spark, folder, new)
+        self._write_batch(lines, new.drop("modified"), self.ledger.version)
 
-    def write_batch(self, lines: DataFrame, listed: DataFrame, batch: int) -> None:
-        """Store the lines of the listed files; repeating a batch number replaces that batch."""
+    def _write_batch(self, lines: DataFrame, listed: DataFrame, batch: int) -> None:
         records, is_ok = materialise(typed_records(lines)), F.col("status") == "ok"
         counts = records.groupBy("file_id").agg(
             F.count_if(is_ok).alias("accepted"),

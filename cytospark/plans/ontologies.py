@@ -9,7 +9,7 @@ from cytospark.operators.graph.catalog import declared_entities
 from cytospark.operators.graph.inference import added_memberships
 from cytospark.operators.graph.patients import diagnosis_cohorts, first_finding_cohorts
 from cytospark.operators.graph.search import Graph
-from cytospark.sources.outputs import Results, current_folder, publish_tables, publishing
+from cytospark.sources.outputs import Results, publish_tables, publishing
 from cytospark.sources.owl_reader import Ontologies
 from cytospark.sources.stored import StoredTable
 from cytospark.vocabulary import CORE, TRIPLE_COLUMNS
@@ -52,7 +52,7 @@ def export_cohorts(triples: DataFrame, output: str, namespace: str = CORE) -> Da
     spark, cohorts = triples.sparkSession, diagnosis_cohorts(Graph(triples), namespace)
     with publishing(spark, output) as draft:
         cohorts.write.partitionBy("code").parquet(draft)
-    return spark.read.schema(cohorts.schema).parquet(current_folder(output)).select(cohorts.columns)
+    return spark.read.schema(cohorts.schema).parquet(draft).select(cohorts.columns)
 
 
 class GraphStore:

@@ -12,7 +12,7 @@ from cytospark.streaming.replay import replay
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of what each CSV export gave as the exports were loaded."""
-    exports = replay(load_table(spark, folder, "biopsy_files"))
+    exports = replay(load_table(spark, folder, "biopsy_files"), "arrived_at")
     ledger = ingest.ingest_exports(exports, scratch_folder(spark, "exports")).drain()
     return ledger.drop("file_name")
 
@@ -49,14 +49,14 @@ def stream_cluster_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Every run's daily confusion counts, accuracy and F1."""
-    outputs = replay(load_table(spark, folder, "model_outputs"))
+    outputs = replay(load_table(spark, folder, "model_outputs"), "scored_at")
     return monitoring.daily_confusion(outputs, scratch_folder(spark, "confusion")).drain()
 
 
 def stream_knn_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each report classified by its five nearest diagnosed biopsies."""
     model = KnnModel.fit(labelled_biopsies(spark, folder))
-    feed = replay(load_table(spark, folder, "biopsy_feed"), fit_shuffles=False)
+    feed = replay(load_table(spark, folder, "biopsy_feed"), "received_at", fit_shuffles=False)
     return scoring.knn_scores(feed, model, scratch_folder(spark, "knn")).drain()
 
 
@@ -74,4 +74,4 @@ def stream_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(load_table(spark, folder, "biopsy_feed"))
+    return replay(load_table(spark, folder, "biopsy_feed"), "received_at")

@@ -61,10 +61,10 @@ def lines_of_contents(exports: DataFrame) -> DataFrame:
     return _with_fields(numbered)
 
 
-def read_lines(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The lines of the files under a folder. Large files are read in parallel splits.
 
-    Files whose ``file_id`` fails the condition ``only`` are not opened.
+    ``only`` is a part of ``files.list_files``. Files older than all of those are not even opened.
 
     A first pass counts each split's lines and finds the headers. It yields one row per split, from
     which the second pass numbers the lines. Both read a checkpoint, as a second scan of the files
@@ -72,13 +72,20 @@ def read_lines(spark: SparkSession, folder: str, only: Column | None = None) ->
     """
     files.require_input(spark, folder)
     source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        files.file_id(), F.col("_metadata.file_block_start").alias("split"), "value"
+        files.file_id(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        "value",
     )
-    scanned = (source if only is None else source.where(only)).select(
-        "file_id",
-        "split",
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    if only is not None:
+        wanted = Lookup.of(only.select("file_id", F.unix_micros("modified").alias("micros")))
+        oldest = F.lit(wanted.frame.agg(F.min("micros")).first()[0]).cast("bigint")
+        recent = source.where(F.col("modified") >= F.timestamp_micros(oldest))
+        source = wanted.join_to(_with_serial(recent), ["file_id"], "left_semi")
+    else:
+        source = _with_serial(source)
+    scanned = source.select(
+        "file_id", "split", "serial", F.regexp_replace("value", r"\r\z", "").alias("text")
     )
     raw, file = materialise(scanned), Window.partitionBy("file_id")
     opening = F.when(F.col("text") != "", F.struct("split", "serial", "text"))
@@ -130,7 +137,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
     values |= {name: f"numbers[{index}]" for index, name in enumerate(MEASUREMENTS)}
     return (
         lines.where("NOT is_header")
-        .withColumn("cells", F.transform("registry_at", lambda at: _present(F.get(fields, at))))
+        .withColumn("cells", F.transform("registry_at", lambda at: present(F.get(fields, at))))
         .withColumns({"id": parse_integer(cells[0]), "numbers": F.transform(texts, parse_number)})
         .withColumn("status", computed_once(status))
         .selectExpr(
@@ -171,7 +178,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     counts = (
         lines.where("fields IS NOT NULL")
         .select("*", F.posexplode_outer("names").alias("position", "name"))
-        .withColumn("value", _present(field))
+        .withColumn("value", present(field))
         .groupBy("file_id", "position", "name")
         .agg(
             F.count_if(~F.col("is_header")).alias("records"),
@@ -203,6 +210,24 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def malformed_because(text: Column) -> Column:
+    """Why a line whose ``fields`` are null is malformed."""
+    return (
+        F.when(F.col("names").isNull(), "malformed_header")
+        .when(text.rlike(_WELL_FORMED), "too_many_fields")
+        .otherwise("broken_quote")
+    )
+
+
+def present(field: Column) -> Column:
+    """The field, or null if it is missing."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
+
+
+def _with_serial(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
 def _split_fields(text: Column) -> Column:
     """A line's unquoted fields, or null if it breaks the quoting rule."""
 
@@ -249,9 +274,5 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return split.withColumn("fields", F.when(fits, F.col("fields")))
 
 
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_TOKENS), field)
-
-
 def _is_dropped(name: Column) -> Column:
     return name.isin("id", "") | F.lower(name).contains(UNNAMED_PATTERN)

@@ -3,6 +3,8 @@
 import base64
 import json
 import uuid
+from bisect import bisect
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -10,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytospark.execution.arrays import small_frame
+from cytospark.execution.checkpoints import scratch_folder
+
+NAMES_PER_PAGE = 50_000
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -29,12 +34,6 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input not found: {path}")
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or [])
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, origin = _locate(spark, source)
@@ -67,6 +66,36 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+@dataclass(frozen=True)
+class Journal:
+    """JSON entries in a folder, numbered from 1 without gaps. Adding one is a commit."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> int:
+        """The last entry's number, or 0. It is found by bisection, without listing the folder."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def read(self, number: int) -> Any:
+        """An entry."""
+        return read_json(self.spark, self._path(number))
+
+    def write(self, number: int, value: Any) -> None:
+        """Add an entry; this fails if another writer has taken its number."""
+        write_json(self.spark, self._path(number), value)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+
 def file_id(path: str = "_metadata.file_path") -> Column:
     """A file's id: a hash of its path, so that it is the same in every run."""
     # Spark spells a local path with one slash in some places and with three in others.
@@ -74,10 +103,24 @@ def file_id(path: str = "_metadata.file_path") -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_id, file_name)`` of the files under a folder, with the empty ones that scans skip."""
+    """``(file_id, file_name, modified)`` of the files under a folder, without opening them.
+
+    Scans skip empty files. If there are any, they are found by copying Spark's own listing to a
+    table, a page at a time, and their ``modified`` is null.
+    """
     require_input(spark, folder)
-    paths = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    return small_frame(spark, zip(paths), "file_name string").select(file_id("file_name"), "*")
+    scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    filled = scan.select(file_id(), "_metadata.file_path", "_metadata.file_modification_time")
+    filled, paths = filled.toDF("file_id", "file_name", "modified"), scan._jdf.inputFiles()
+    if len(paths) == filled.count():
+        return filled
+    pages = scratch_folder(spark, "listing")
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    for start in range(0, len(paths), NAMES_PER_PAGE):
+        names = zip(listing.slice(start, start + NAMES_PER_PAGE).mkString("\n").split("\n"))
+        small_frame(spark, names, "file_name string").write.parquet(pages, mode="append")
+    listed = spark.read.parquet(pages).select(file_id("file_name"), "file_name")
+    return filled.unionByName(listed.join(filled, "file_id", "left_anti"), allowMissingColumns=True)
 
 
 def _from_array(array: np.ndarray) -> dict:

@@ -17,24 +17,35 @@ from cytospark.sources import files
 CONCURRENT_WRITES = 8
 
 
-def current_folder(output: str) -> str:
+def is_published(spark: SparkSession, output: str) -> bool:
+    """Whether any run has published results under ``output``."""
+    return _pointers(spark, output).latest() > 0
+
+
+def current_folder(spark: SparkSession, output: str) -> str:
     """The folder that holds the last complete run's results."""
-    return f"{output}/current"
+    pointers = _pointers(spark, output)
+    if not (latest := pointers.latest()):
+        raise FileNotFoundError(f"Nothing has been published in {output}")
+    return f"{output}/{pointers.read(latest)['folder']}"
 
 
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[str]:
-    """Give a draft folder that replaces ``<output>/current`` once the block succeeds.
+    """Give a new folder ``<output>/run-<time>`` that becomes the current one if the block succeeds.
 
-    A stopped run leaves the earlier results in place. Replaced results are kept as
-    ``<output>/replaced-<time>``; how long to keep them is the owner's decision.
+    The switch is one small file in ``<output>/_published``. No data is moved, and a stop at any
+    point leaves either the earlier or the new results in force. How long to keep superseded runs
+    is the owner's decision.
     """
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft, current = f"{output}/draft-{stamp}", current_folder(output)
-    yield draft
-    if files.exists(spark, current):
-        files.rename(spark, current, f"{output}/replaced-{stamp}")
-    files.rename(spark, draft, current)
+    name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield f"{output}/{name}"
+    pointers = _pointers(spark, output)
+    pointers.write(pointers.latest() + 1, {"folder": name})
+
+
+def _pointers(spark: SparkSession, output: str) -> files.Journal:
+    return files.Journal(spark, f"{output}/_published")
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
@@ -63,7 +74,7 @@ class Results:
     output: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{current_folder(self.output)}/{name}")
+        return self.spark.read.parquet(f"{current_folder(self.spark, self.output)}/{name}")
 
 
 class Progress:

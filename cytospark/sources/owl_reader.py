@@ -45,11 +45,11 @@ _ROWS_PER_BATCH = 20_000
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_id, file_name, content)`` for the files under a folder; an empty one has null."""
-    listed = files.list_files(spark, folder)
+    empty = files.list_files(spark, folder).where("modified IS NULL").drop("modified")
     read = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
         files.file_id(), F.col("_metadata.file_path").alias("file_name"), "content"
     )
-    return read.unionByName(listed.join(read, "file_id", "left_anti"), allowMissingColumns=True)
+    return read.unionByName(empty, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from cytospark.functions.labels import map_values
 from cytospark.functions.names import literal_array
 from cytospark.functions.numbers import double_array, finite_or_null, plain_decimal
 from cytospark.schema import MEASUREMENTS
-from cytospark.sources.outputs import current_folder, publishing
+from cytospark.sources.outputs import publishing
 from cytospark.vocabulary import CORE, DECIMAL, INTEGER
 
 PATIENTS_PER_DOCUMENT = 500
@@ -29,7 +29,7 @@ def export_ontologies(
     measurements: Sequence[str] = MEASUREMENTS,
     patients_per_document: int = PATIENTS_PER_DOCUMENT,
 ) -> str:
-    """Replace ``<output>/current``, which is returned, with one file per document.
+    """Publish one file per document under ``output``, and return the folder that holds them.
 
     Each row becomes the Patient ``biopsy_<id>`` with its id, its finding and its finite
     measurements. Rows are dealt out to the documents by a hash of the id before they are rendered,
@@ -52,7 +52,7 @@ def export_ontologies(
     parts = (F.lit(_preamble(namespace, measurements)), "axioms", F.lit("</Ontology>"))
     with publishing(spark, output) as draft:
         rendered.select(F.concat_ws("\n", *parts)).write.option("maxRecordsPerFile", 1).text(draft)
-    return current_folder(output)
+    return draft
 
 
 def _entity(kind: str, name: str) -> str:

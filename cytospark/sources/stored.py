@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._manifests = files.Journal(spark, f"{path}/_manifests")
 
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that does not exist yet."""
-        return files.count_matches(self.spark, f"{self.path}/_manifests/*.json")
+        return self._manifests.latest()
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
@@ -39,7 +41,7 @@ class StoredTable:
     def read_before(self, batch: int) -> DataFrame | None:
         """The table as it was before a numbered batch, which a retry of that batch starts from."""
         for version in range(self.version, 0, -1):
-            manifest = files.read_json(self.spark, self._manifest_path(version))
+            manifest = self._manifests.read(version)
             if manifest["batch"] is None or manifest["batch"] < batch:
                 return self._scan(manifest, list(manifest["folders"]))
         return None
@@ -49,9 +51,9 @@ class StoredTable:
         self._commit(rows, {}, _BASE, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. Repeating a batch number supersedes that batch, so a retry adds nothing."""
-        name = f"load-{self.version}" if batch is None else f"batch-{batch}"
-        self._commit(rows, self._manifest()["folders"], name, batch)
+        """Add rows. Repeating the last batch's number supersedes it, so a retry adds nothing."""
+        name = self._load_name(batch)
+        self._commit(rows, self._merged_loads(name), name, batch)
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose unique key is not stored yet. A small load does not shuffle the table."""
@@ -66,10 +68,28 @@ class StoredTable:
         version = self.version
         if not version:
             return {"folders": {}, "batch": None}
-        return files.read_json(self.spark, self._manifest_path(version))
+        return self._manifests.read(version)
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:010d}.json"
+    def _load_name(self, batch: int | None) -> str:
+        return f"load-{self.version}" if batch is None else f"batch-{batch}"
+
+    def _merged_loads(self, superseded: str) -> dict:
+        """The folders in force, after merging ``COMPACT_AFTER_LOADS`` of a tier into the next.
+
+        Both the folders and the rewrites of any row thus grow with the logarithm of the loads.
+        """
+        manifest = self._manifest()
+        folders = manifest["folders"]
+        folders.pop(superseded, None)
+        for tier in count():
+            prefix = f"tier{tier}-" if tier else ("load-", "batch-")
+            names = [name for name in folders if name.startswith(prefix)]
+            if len(names) < COMPACT_AFTER_LOADS:
+                return folders
+            merged = f"tier{tier + 1}-{self.version}"
+            folders[merged] = self._write(self._scan(manifest, names), merged)
+            for name in names:
+                del folders[name]
 
     def _scan(self, manifest: dict, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -77,16 +97,19 @@ class StoredTable:
         paths = [f"{self.path}/{manifest['folders'][name]}" for name in names]
         return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, kept: dict, name: str, batch: int | None) -> None:
-        version = self.version + 1
+    def _write(self, rows: DataFrame, name: str) -> str:
         folder = f"{name}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _commit(self, rows: DataFrame, kept: dict, name: str, batch: int | None) -> None:
+        version = self.version + 1
         manifest = {
-            "folders": {**kept, name: folder},
+            "folders": {**kept, name: self._write(rows, name)},
             "batch": batch,
             "schema": rows.schema.jsonValue(),
         }
-        files.write_json(self.spark, self._manifest_path(version), manifest)
+        self._manifests.write(version, manifest)
 
 
 class UpsertTable(StoredTable):
@@ -103,7 +126,7 @@ class UpsertTable(StoredTable):
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert new keys and replace older rows. Repeating an upsert changes nothing."""
-        self.append(rows, batch)
+        self._commit(rows, self._manifest()["folders"], self._load_name(batch), batch)
         if len(self._manifest()["folders"]) > COMPACT_AFTER_LOADS:
             self.replace(self.read(), batch)
 

@@ -3,26 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.execution.partitions import shuffle_partitions
 from cytospark.operators.graph.patients import finding_codes, patient_findings
 from cytospark.plans.exports import ExportStore
 from cytospark.plans.registry import REPORT_COLUMNS, REPORT_ORDER
-from cytospark.sources.csv_exports import lines_of_contents
+from cytospark.sources import files
 from cytospark.sources.stored import UpsertTable
 from cytospark.streaming.messages import thin_copies
 from cytospark.streaming.stream import Stream
 from cytospark.vocabulary import CORE
 
-FINDING_SALTS = 32
+SALTS_PER_PARTITION = 4
 
 
 def ingest_exports(exports: DataFrame, folder: str) -> Stream:
     """Load ``(file_id, file_name, content)`` rows into an ``ExportStore``; gives its ledger."""
     store = ExportStore(exports.sparkSession, folder)
-
-    def write_batch(batch: DataFrame, number: int) -> None:
-        store.write_batch(lines_of_contents(batch), batch.select("file_id", "file_name"), number)
-
-    return Stream(exports, folder, write_batch, store.ledger.read)
+    return Stream(exports, folder, lambda batch, _: store.load_contents(batch), store.ledger.read)
 
 
 def latest_reports(messages: DataFrame, folder: str) -> Stream:
@@ -44,14 +41,17 @@ def latest_reports(messages: DataFrame, folder: str) -> Stream:
     return Stream(messages, folder, write_batch, reports.read)
 
 
-def cohort_members(
-    triples: DataFrame, folder: str, namespace: str = CORE, salts: int = FINDING_SALTS
-) -> Stream:
+def cohort_members(triples: DataFrame, folder: str, namespace: str = CORE) -> Stream:
     """``(code, patient)``, appended once the patient's link and its finding's code are both in.
 
     Most patients link to the same two findings, so the join's state is salted: a link goes to one
-    of ``salts`` keys and a code to all of them. ``salts`` must not change between restarts.
+    salt and a code to all of them. The first start chooses enough salts to fill every partition,
+    and stores their number for restarts.
     """
+    spark, saved = triples.sparkSession, f"{folder}/salts.json"
+    if not files.exists(spark, saved):
+        files.write_json(spark, saved, SALTS_PER_PARTITION * shuffle_partitions(spark))
+    salts = files.read_json(spark, saved)
     links = thin_copies(patient_findings(triples, namespace), ["patient", "finding"])
     patients = links.withColumn("salt", F.pmod(F.hash("patient"), F.lit(salts)))
     codes = (

@@ -1,6 +1,7 @@
 """Feed a stored table through a streaming job, to backfill it or to try it out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytospark.execution.checkpoints import scratch_folder
 from cytospark.execution.partitions import task_count
@@ -9,16 +10,23 @@ BATCHES = 3
 TASK_ROWS = (1000, 1_000_000)
 
 
-def replay(table: DataFrame, batches: int = BATCHES, fit_shuffles: bool = True) -> DataFrame:
-    """A stream of the table's rows, unchanged, dealt out evenly over a number of batches.
+def replay(
+    table: DataFrame, arrival: str | None = None, batches: int = BATCHES, fit_shuffles: bool = True
+) -> DataFrame:
+    """A stream of the table's rows, unchanged, in batches of about equal size.
 
+    The batches follow the time or number in the column ``arrival``, or else a hash of the rows.
     Adaptive execution cannot size a stream's state, so the stream gets a session of its own whose
     shuffle partitions suit its batches. Turn ``fit_shuffles`` off if it joins a larger table.
     """
-    spark = table.sparkSession
-    tasks = task_count(spark, table.count() // batches, *TASK_ROWS)
-    inbox = scratch_folder(spark, "replay")
-    table.repartition(batches * tasks).write.parquet(inbox)
+    spark, order = table.sparkSession, (F.col(arrival) if arrival else F.hash("*")).cast("double")
+    shares = [number / batches for number in range(batches)]
+    count, starts = table.agg(F.count("*"), F.percentile_approx(order, shares)).first()
+    batch = sum((F.when(order > start, 1).otherwise(0) for start in (starts or [])[1:]), F.lit(0))
+    tasks, inbox = task_count(spark, count // batches, *TASK_ROWS), scratch_folder(spark, "replay")
+    # A file stream takes the oldest files first.
+    for number in range(batches):
+        table.where(batch == number).repartition(tasks).write.parquet(inbox, mode="append")
     if fit_shuffles:
         spark = spark.newSession()
         spark.conf.set("spark.sql.shuffle.partitions", tasks)

@@ -12,8 +12,7 @@ from cytospark.operators.models.clustering import ClusterModel
 from cytospark.operators.models.forest import ForestModel, ForestSettings
 from cytospark.operators.models.knn import KnnModel
 from cytospark.operators.samples import measured_samples
-from cytospark.sources import files
-from cytospark.sources.outputs import current_folder
+from cytospark.sources.outputs import is_published
 from cytospark.sources.stored import StoredTable
 from cytospark.streaming.messages import each_message_once
 from cytospark.streaming.stream import Stream
@@ -39,12 +38,10 @@ def forest_scores(
     The forest is trained only if none is saved, so scores stay the same across restarts.
     """
     spark, saved = messages.sparkSession, f"{folder}/model"
-    if not files.exists(spark, current_folder(saved)):
+    if not is_published(spark, saved):
         ForestModel.fit(train, settings).save(spark, saved)
-    scored = ForestModel.load(spark, saved).transform(_samples(messages))
-    return Stream.appending(
-        scored.select("message_id", "id", "label", "prediction", "score"), folder
-    )
+    samples = _samples(messages).select("message_id", "id", "label", "features")
+    return Stream.appending(samples, folder, ForestModel.load(spark, saved).transform)
 
 
 def moving_centres(messages: DataFrame, start: ClusterModel, folder: str) -> Stream:

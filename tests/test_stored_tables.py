@@ -19,6 +19,17 @@ def test_a_repeated_batch_supersedes_itself(spark, tmp_path):
     assert table.read_before(0) is None
 
 
+def test_appended_loads_are_merged_in_tiers_and_the_last_can_still_be_repeated(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored, "COMPACT_AFTER_LOADS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for batch in (0, 1, 2, 2, 3, 4, 4):
+        table.append(spark.range(batch, batch + 1, 1, 1), batch)
+    assert_same_rows(table.read(), [(batch,) for batch in range(5)])
+    assert table.version == 7 and len(table._manifest()["folders"]) == 2
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
