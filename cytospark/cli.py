@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cytospark.operators.columns import strip_column_names
-from cytospark.operators.samples import feature_columns
 from cytospark.plans import classification
 from cytospark.plans.clustering import run_clustering_job
+from cytospark.plans.comparison import run_selection_job
+from cytospark.plans.diagnosis import run_diagnosis_job
 from cytospark.plans.exports import ExportStore, run_correlation_job
 from cytospark.plans.intake import run_input_check
 from cytospark.plans.ontologies import convert_ontologies, run_ontology_job
@@ -26,6 +27,8 @@ TABLE_JOBS = {
     "svm": (classification.run_svm_job, "summary"),
     "network": (classification.run_network_job, "summary"),
     "clustering": (run_clustering_job, "summary"),
+    "select": (run_selection_job, "summary"),
+    "diagnose": (run_diagnosis_job, "scored"),
     "check": (run_input_check, "problems"),
 }
 
@@ -60,9 +63,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job, read, shown = FOLDER_JOBS[options.job]
         return job(read(spark, options.input), options.output)[shown]
     job, shown = TABLE_JOBS[options.job]
-    table = strip_column_names(read_table(spark, options.input, not options.single_line))
-    features = feature_columns(table)["numeric"] if options.all_numeric else options.features
-    job(table, options.output, features)
+    paths = [options.input, *options.new_samples]
+    tables = [strip_column_names(read_table(spark, path, options.multi_line)) for path in paths]
+    chosen = {"features": options.features} if "features" in options else {}
+    job(*tables, options.output, **chosen)
     return Results(spark, options.output)[shown]
 
 
@@ -73,18 +77,26 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in (functions | {LOAD_CSV: ExportStore.load_folder}).items():
         job = jobs.add_parser(name, help=function.__doc__.splitlines()[0].replace("``", ""))
         job.add_argument("input", help="a file or folder")
+        job.set_defaults(new_samples=[])
+        if function is run_selection_job:
+            job.add_argument("new_samples", nargs=1, help="the table that the best model scores")
         job.add_argument("output", help="the folder for the results")
         if name in TABLE_JOBS:
+            job.add_argument(
+                "--multi-line",
+                action="store_true",
+                help="CSV values may hold line breaks; each file is then read by one task",
+            )
+        if name in TABLE_JOBS and function is not run_diagnosis_job:
             choice = job.add_mutually_exclusive_group()
             choice.add_argument(
                 "--features", nargs="+", default=MEASUREMENTS, help="default: the 30 measurements"
             )
             choice.add_argument(
-                "--all-numeric", action="store_true", help="use every numeric column but the id"
-            )
-            job.add_argument(
-                "--single-line",
-                action="store_true",
-                help="no CSV value holds a line break, so large files may be read in parallel",
+                "--all-numeric",
+                dest="features",
+                action="store_const",
+                const=None,
+                help="use every numeric column but the id",
             )
     return parser

@@ -15,9 +15,16 @@ def map_values(value: Column, mapping: Mapping) -> Column:
     return F.coalesce(*(F.when(value == old, new) for old, new in mapping.items()))
 
 
-def replace_values(value: Column, mapping: Mapping) -> Column:
-    """Translate text by ``mapping``; a value that it lacks is kept, so the result is text."""
-    return F.coalesce(map_values(value, mapping).cast("string"), value)
+def replace_values(value: Column, mapping: Mapping, dtype: str | None = None) -> Column:
+    """Translate text by ``mapping``; a value that it lacks is kept, so the result is text.
+
+    With ``dtype`` the result is converted, and the job fails on a value that cannot be.
+    """
+    replaced = F.coalesce(map_values(value, mapping).cast("string"), value)
+    if dtype is None:
+        return replaced
+    complaint = F.concat(F.lit(f"Cannot convert to {dtype}: "), replaced)
+    return F.coalesce(replaced.try_cast(dtype), F.when(value.isNotNull(), F.raise_error(complaint)))
 
 
 def diagnosis_label(column: str = "diagnosis") -> Column:

@@ -12,14 +12,14 @@ from cytospark.operators.models.kmeans import KMeansSettings
 from cytospark.operators.scaling import Scaler
 from cytospark.plans.intake import take_in
 from cytospark.schema import MEASUREMENTS
-from cytospark.sources.outputs import current_folder, publishing, write_tables
+from cytospark.sources.outputs import publishing, write_tables
 from cytospark.sources.tables import read_csv, write_csv
 
 
 def run_clustering_job(
     table: DataFrame,
     output: str,
-    features: Sequence[str] = MEASUREMENTS,
+    features: Sequence[str] | None = MEASUREMENTS,
     k: int = CLUSTERS,
     max_k: int = MAX_CLUSTERS,
     settings: KMeansSettings = KMeansSettings(),
@@ -38,11 +38,11 @@ def run_clustering_job(
     assigned = model.transform(intake.samples.withColumn("unscaled", F.col("features")))
     clustered = assigned.selectExpr(
         "id",
-        *(f"unscaled[{position}] AS {quoted(name)}" for position, name in enumerate(features)),
+        *(f"unscaled[{at}] AS {quoted(name)}" for at, name in enumerate(intake.features)),
         "int(centre_id) AS cluster",
         "label AS diagnosis",
     )
     with publishing(spark, output) as draft:
         write_tables(draft, {**intake.tables, "elbow": elbow, "summary": summary})
         write_csv(clustered, f"{draft}/clusters")
-    return read_csv(spark, f"{current_folder(output)}/clusters", clustered.schema)
+    return read_csv(spark, f"{draft}/clusters", clustered.schema)

@@ -6,6 +6,8 @@ from cytospark.operators.models.clustering import ClusterModel
 from cytospark.operators.samples import assemble_features, labelled_samples, measured_samples
 from cytospark.operators.scaling import Scaler
 from cytospark.schema import MEASUREMENTS
+from cytospark.sources.csv_exports import lines_of_contents
+from cytospark.sources.csv_table import CsvTable
 from cytospark.sources.tables import load_table
 
 
@@ -33,3 +35,8 @@ def stored_centres(spark: SparkSession, folder: str) -> ClusterModel:
     """The hand-set centres, standardised by the biopsies that can be clustered."""
     scaler = Scaler.fit(measured_biopsies(spark, folder))
     return ClusterModel.from_table(load_table(spark, folder, "centres"), scaler)
+
+
+def archive(spark: SparkSession, folder: str) -> CsvTable:
+    """The raw CSV table of older samples."""
+    return CsvTable.of(lines_of_contents(load_table(spark, folder, "archive_files")))

@@ -14,12 +14,17 @@ from cytospark.operators.scaling import feature_statistics
 from cytospark.plans.exports import ExportStore, run_correlation_job
 from cytospark.plans.intake import run_input_check
 from cytospark.plans.registry import Registry
-from cytospark.queries.inputs import registry_scaler
+from cytospark.queries.inputs import archive, registry_scaler
 from cytospark.schema import LABELS, MEASUREMENTS
 from cytospark.sources.csv_exports import infer_schemas, lines_of_contents
 from cytospark.sources.tables import export_csv, load_table
 
 
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The well-formed records of the raw CSV archive, with types inferred from all of them."""
+    return archive(spark, folder).records
+
+
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw CSV exports into a typed table and a quarantine; return every line's outcome."""
     store = ExportStore(spark, scratch_folder(spark, "exports"))

@@ -21,3 +21,6 @@ LABELS = {"B": 0, "M": 1}
 
 # Spreadsheets name the column behind a trailing comma "Unnamed: <position>".
 UNNAMED_PATTERN = "unnamed"
+
+# In a table read from CSV, the column that holds the lines that could not be taken apart.
+MALFORMED_LINE = "malformed_line"

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cytospark.functions.names import quoted
-from cytospark.functions.numbers import parse_integer, parse_number
 from cytospark.sources import files
-from cytospark.sources.csv_exports import MISSING_TOKENS
-from cytospark.sources.outputs import current_folder, publishing
+from cytospark.sources.csv_exports import read_lines
+from cytospark.sources.csv_table import CsvTable, typed_columns
+from cytospark.sources.outputs import current_folder, is_published, publishing
 from cytospark.sources.stored import StoredTable
 
 # RFC 4180 quoting, with white space left as it is.
@@ -27,49 +26,37 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a stored table, Parquet if the files are named so, and otherwise headed CSV."""
+def read_table(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a stored or exported table, Parquet if the files are named so, and otherwise CSV."""
     files.require_input(spark, path)
     if (stored := StoredTable(spark, path)).version:
         return stored.read()
-    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    if not listed:
+    if is_published(spark, path):
+        path = current_folder(spark, path)
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select("path")
+    if not (example := listing.first()):
         raise FileNotFoundError(f"No data files in {path}")
-    if listed[0].endswith(".parquet"):
+    if example.path.endswith(".parquet"):
         return spark.read.parquet(path)
-    return scan_csv(spark, path, multi_line)
+    return scan_multi_line_csv(spark, path) if multi_line else scan_csv(spark, path).every_line()
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share one header, inferring each column's type from all its values.
+def scan_csv(spark: SparkSession, path: str) -> CsvTable:
+    """Read a CSV file, or a folder of them with one header. Large files are split among tasks."""
+    return CsvTable.of(read_lines(spark, path))
 
-    Empty fields, ``NA`` and ``NaN`` are null, and a blank header becomes ``Unnamed: <position>``.
-    Spark's own inference would turn a numeric column with one ``NA`` into text. Turn ``multi_line``
-    off if no value holds a line break: Spark can then split a large file among tasks.
+
+def scan_multi_line_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files in which quoted values may hold line breaks, with types as in ``CsvTable``.
+
+    Each file is read by one task. As a broken record could swallow those after it, an unclosed
+    quote or a wrong number of fields fails the job.
     """
-    _require_one_header(spark, path)
-    raw = spark.read.csv(path, multiLine=multi_line, recursiveFileLookup=True, **CSV_DIALECT)
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    cells = [f"if({name} IN ({tokens}), NULL, {name})" for name in map(quoted, raw.columns)]
-    value = F.col("value")
-    is_double = parse_number(value).isNotNull() | value.rlike(r"(?i)\A[+-]?inf(inity)?\z")
-    verdicts = (
-        raw.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, value)")
-        .groupBy("position")
-        .agg(
-            F.when(F.bool_and(parse_integer(value).isNotNull()), "bigint")
-            .when(F.bool_and(value.isNull() | is_double), "double")
-            .otherwise("string")
-        )
-    )
-    types = dict(verdicts.collect())
-    names = (re.sub(r"\A_c(\d+)\Z", r"Unnamed: \1", name) for name in raw.columns)
-    return raw.selectExpr(
-        *(
-            f"CAST({cells[position]} AS {types.get(position, 'string')}) AS {quoted(name)}"
-            for position, name in enumerate(names)
-        )
-    )
+    _require_one_header_and_closed_quotes(spark, path)
+    strict = {"multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    raw = spark.read.csv(path, recursiveFileLookup=True, **strict, **CSV_DIALECT)
+    header = [re.sub(r"\A_c\d+\Z", "", name.strip()) for name in raw.columns]
+    return typed_columns(raw.select(F.array("*").alias("fields")), header)
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -85,13 +72,13 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 
 def export_csv(table: DataFrame, output: str) -> DataFrame:
-    """Replace ``<output>/current`` with the table as CSV, and return it as read back."""
+    """Publish the table as CSV under ``output``, and return it as read back."""
     with publishing(table.sparkSession, output) as draft:
         write_csv(table, draft)
-    return read_csv(table.sparkSession, current_folder(output), table.schema)
+    return read_csv(table.sparkSession, draft, table.schema)
 
 
-def _require_one_header(spark: SparkSession, path: str) -> None:
+def _require_one_header_and_closed_quotes(spark: SparkSession, path: str) -> None:
     """Spark would read all files by the first one's header; its own check rejects blank names."""
     files.require_input(spark, path)
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
@@ -108,3 +95,6 @@ def _require_one_header(spark: SparkSession, path: str) -> None:
             f"{headers[0].file_path} and {headers[1].file_path} have different headers; "
             "load them with load-csv first, which matches columns by name"
         )
+    quotes = lines.groupBy("file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("n"))
+    if unclosed := quotes.where("n % 2 = 1").first():
+        raise ValueError(f"{unclosed.file_path} has an unclosed quote")

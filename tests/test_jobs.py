@@ -1,26 +1,42 @@
 """The end-to-end jobs, their outputs and their command line."""
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cytospark.cli import main
+from cytospark.plans.comparison import LEARNERS, run_selection_job
+from cytospark.plans.diagnosis import run_diagnosis_job
 from cytospark.plans.intake import run_input_check, take_in
-from cytospark.queries import clusters
+from cytospark.queries import clusters, neighbours, preparation
 from cytospark.schema import MEASUREMENTS
 from cytospark.sources.outputs import Results
 from cytospark.sources.tables import load_table
-from tests.helpers import best_wcss, frame, means_of, measured_rows, nearest, rings, standardise
+from tests.helpers import (
+    assert_same_rows,
+    best_wcss,
+    frame,
+    means_of,
+    measured_rows,
+    nearest,
+    rings,
+    squared_distances,
+    standardise,
+)
 
 
 @pytest.fixture
 def rings_csv(tmp_path):
-    """A spreadsheet export, made up, with a trailing comma, a stray word and an unknown code."""
+    """Made up: a trailing comma, a stray word, an unknown code, an open quote, a decimal comma."""
     points, labels = rings(102, 0)
     table = pd.DataFrame(points, columns=["x.1", " y value"]).astype(object)
     table = table.assign(id=range(102), diagnosis=np.array(["B", "M"])[labels], **{"": None})
     table.loc[0, "x.1"], table.loc[1, "diagnosis"] = "see note", "?"
-    table.to_csv(tmp_path / "rings.csv", index=False)
+    header, *lines = table.to_csv(index=False).splitlines()
+    broken = ['0.5,"0.5,200,M,', "0,5,0.5,201,B,"]
+    (tmp_path / "rings.csv").write_text("\n".join([header, *lines[:10], *broken, *lines[10:]]))
     return str(tmp_path / "rings.csv")
 
 
@@ -28,11 +44,11 @@ def test_the_knn_job_from_the_command_line(spark, rings_csv, tmp_path, capsys):
     main(["knn", rings_csv, str(tmp_path / "out"), "--features", "x.1", "y value"])
     results = Results(spark, str(tmp_path / "out"))
     summary = results["summary"].first()
-    sizes = {"profile": 5, "set_aside": 2, "error_rates": 19, "fold_accuracies": 5, "scored": 20}
+    sizes = {"profile": 5, "set_aside": 4, "error_rates": 19, "fold_accuracies": 5, "scored": 20}
     sizes |= {"classification_report": 5, "confusion_matrix": 4, "roc_curve": 3, "pr_curve": 3}
     assert "best_k" in capsys.readouterr().out
     assert (summary.best_k, summary.train_rows, summary.accuracy, summary.auc) == (1, 80, 1.0, 1.0)
-    assert results["row_counts"].first() == (100, 2)
+    assert results["row_counts"].first() == (100, 4)
     assert {name: results[name].count() for name in sizes} == sizes
 
 
@@ -80,3 +96,69 @@ def test_the_clustering_job_exports_the_unscaled_rows_with_good_clusters(spark,
     points, assigned = standardise(values), exported.cluster.to_numpy()
     closest, distances = nearest(points, means_of(points, assigned, points[:2]))
     assert np.mean(closest == assigned) >= 0.99 and distances.sum() <= 1.01 * best_wcss(points, 2)
+
+
+def test_the_diagnosis_job_accounts_for_every_line_and_column(spark, tmp_path, caplog):
+    # Made up for the test.
+    lines = [f"{n},{'BM01'[n % 4]},{n % 2 * 100 + n},7,north," for n in range(20)]
+    lines += ["20,NA,101,faint,,", "21,X,1,7", "22,M,,7", ",M,1,7", "23,M,1,7", "23,,1,7", '24,"M']
+    (tmp_path / "in.csv").write_text("\n".join(["id,diagnosis,size,stain,site,", *lines]))
+    main(["diagnose", str(tmp_path / "in.csv"), str(tmp_path / "out")])
+    results = Results(spark, str(tmp_path / "out"))
+    reasons = ["unknown_diagnosis", "missing_feature", "missing_id", "malformed_line"]
+    counts = [(None, 21), ("repeated_id", 2), *((reason, 1) for reason in reasons)]
+    roles = [row.role for row in results["profile"].orderBy("position").collect()]
+    assert_same_rows(results["row_counts"], counts)
+    assert_same_rows(results["mixed_columns"], [("stain", 25, 1, "faint")])
+    assert_same_rows(results["scored"].where("role = 'new'"), [(20, "new", None, 1, 1.0, 1, 1)])
+    assert roles == ["dropped", "label", "feature", "categorical", "categorical", "dropped"]
+    assert results["quarantine"].count() == 6 and "stain is no feature" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("schema", "row", "complaint"),
+    [
+        ("id int, x double", (1, 1.0), "lacks the columns"),
+        ("id int, diagnosis string, x string", (1, "M", "a"), "numeric feature"),
+        ("id int, diagnosis string, x double", (1, None, 1.0), "to train on"),
+    ],
+)
+def test_the_diagnosis_job_refuses_what_it_cannot_learn_from(spark, tmp_path, schema, row, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        run_diagnosis_job(frame(spark, schema, row), str(tmp_path))
+
+
+def test_the_archive_is_diagnosed_as_comparing_all_pairs_would(spark, tables):
+    table = preparation.csv_scan(spark, tables).toPandas().sort_values("id")
+    features = table.select_dtypes("number").columns.drop(["id", "unnamed_37"])
+    table["label"] = table.diagnosis.map({"M": 1, "1": 1, "B": 0, "0": 0})
+    usable = table[features].notna().all(axis=1) & ~table.id.duplicated(keep=False)
+    table = table[usable & (table.label.notna() | table.diagnosis.isna())]
+    scored = neighbours.csv_diagnosis_job(spark, tables).orderBy("id").toPandas()
+    asked, train = table[table.id.isin(scored.id)], table[~table.id.isin(scored.id)]
+
+    def draws(rows, label):
+        return [hashlib.md5(b"42:%d" % n).hexdigest() for n in rows.id[rows.label == label]]
+
+    assert train.label.notna().all() and len(train) == table.label.count() * 4 // 5
+    assert all(max(draws(train, label)) < min(draws(asked, label)) for label in (0, 1))
+    known, open_cases = train[features].to_numpy(float), asked[features].to_numpy(float)
+    distances = squared_distances(standardise(open_cases, known), standardise(known))
+    votes = train.label.to_numpy()[np.argsort(distances, axis=1, kind="stable")[:, :19]]
+    scores, is_test = votes.cumsum(axis=1) / np.arange(1, 20), asked.label.notna().to_numpy()
+    best = ((scores > 0.5) != asked.label.to_numpy()[:, None])[is_test].sum(axis=0).argmin()
+    assert set(zip(scored.best_k, scored.feature_count)) == {(best + 1, len(features))}
+    np.testing.assert_array_equal(scored.role == "test", is_test)
+    np.testing.assert_allclose(scored.score, scores[:, best])
+
+
+def test_the_first_of_tied_models_wins_even_without_new_samples(spark, tmp_path):
+    rows = [(n, "BM"[n % 2], n % 2 * 100.0 + n) for n in range(20)]
+    table = frame(spark, "id int, diagnosis string, x double", *rows)
+    twins = {"first": LEARNERS["knn"], "second": LEARNERS["knn"]}
+    results = run_selection_job(table, table.limit(0), str(tmp_path), None, twins)
+    summary = results["summary"].select("model", "is_best", "scored_rows", "screening_accuracy")
+    assert_same_rows(summary, [("first", True, 0, None), ("second", False, 0, None)])
+    assert results["held_out"].select("model", "id").distinct().count() == 40
+    with pytest.raises(ValueError, match="folds empty"):
+        run_selection_job(table.limit(4), table, str(tmp_path), None)
