@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -57,6 +58,19 @@ def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialise_partitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A checkpoint that joins on ``keys`` need neither shuffle nor sort.
+
+    Adaptive execution would hide its layout from the planner, so a session without it writes it.
+    """
+    spark, plain = frame.sparkSession, frame.sparkSession.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    frame.write.parquet(path := scratch_folder(spark, "partitioned"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = plain.read.schema(frame.schema).parquet(path).repartition(partitions, *keys)
+    return materialise(dealt.sortWithinPartitions(*keys))
+
+
 def materialise_and_measure(
     frame: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -20,6 +20,7 @@ from cytospark.streaming.stream import Stream
 
 def knn_scores(messages: DataFrame, model: KnnModel, folder: str) -> Stream:
     """``(message_id, id, prediction, score)``; every batch searches the model's one index."""
+    model = replace(model, index=model.index.for_many_searches())
 
     def score(batch: DataFrame) -> DataFrame:
         batch = materialise(batch)
