@@ -23,3 +23,9 @@ def computed_once(value: Column) -> Column:
 def squared_norm(vector: str, width: int) -> Column:
     """The squared length of an array."""
     return F.expr(" + ".join(f"pow({vector}[{i}], 2)" for i in range(width)))
+
+
+def squared_distance(vector: str, point: Iterable[float]) -> Column:
+    """The squared distance of an array from a fixed point."""
+    terms = (f"pow({vector}[{i}] - double('{float(value)!r}'), 2)" for i, value in enumerate(point))
+    return F.expr(" + ".join(terms))

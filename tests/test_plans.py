@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cytospark.queries import evaluation, graph, neighbours, preparation
+from cytospark.queries import clusters, evaluation, graph, neighbours, preparation
 
 
 @pytest.fixture
@@ -27,11 +27,15 @@ def test_a_graph_predicate_reaches_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [
-        preparation.stratified_split, preparation.stratified_folds, preparation.scale_screenings
-    ]
+    "query",
+    [
+        preparation.stratified_split,
+        preparation.stratified_folds,
+        preparation.scale_screenings,
+        clusters.assign_clusters,
+    ],
 )
-def test_splitting_and_scaling_move_no_rows(plan_of, query):
+def test_splitting_scaling_and_assigning_move_no_rows(plan_of, query):
     assert not re.search("Exchange|Sort|Python", plan_of(query))
 
 
