@@ -121,11 +121,14 @@ class CachedBlocks:
 
         return self.frame.mapInArrow(run, schema)
 
-    def total(self, measure: Callable[[Block], Mapping[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    def total(
+        self, measure: Callable[[Block], Mapping[int, np.ndarray]], collected: int | None = None
+    ) -> dict[int, np.ndarray]:
         """Sum, key by key, the vectors that ``measure`` returns for every block.
 
-        One pass serves many models, each under its own key. Sums are combined in a tree, so no
-        process receives more than ``FAN_IN`` vectors per key, and always in the same order.
+        One pass serves many models, each under its own key. Sums are combined in a tree, always in
+        the same order, so no process receives more than ``FAN_IN`` vectors per key. For long
+        vectors, ``collected`` makes the executors go on until only that many are left.
         """
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,10 +141,10 @@ class CachedBlocks:
                 yield pa.RecordBatch.from_pydict({"key": list(sums), "vector": vectors})
 
         partial = self.frame.mapInArrow(run, "key bigint, vector binary")
-        senders = self.tasks
-        if senders > FAN_IN:
+        senders, collected = self.tasks, collected or FAN_IN
+        if senders > collected:
             partial = partial.withColumn("sender", F.spark_partition_id())
-        while senders > FAN_IN:
+        while senders > collected:
             partial = (
                 partial.withColumn("receiver", F.floor(F.col("sender") / FAN_IN))
                 .groupBy("key", "receiver")
@@ -149,7 +152,7 @@ class CachedBlocks:
             )
             senders = math.ceil(senders / FAN_IN)
         table, totals = partial.toArrow(), {}
-        if self.tasks > FAN_IN:
+        if self.tasks > collected:
             table = table.sort_by("sender")
         for key, vector in zip(table["key"].to_pylist(), table["vector"]):
             totals[key] = totals.get(key, 0.0) + np.frombuffer(vector.as_buffer())

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import ExitStack, suppress
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any
@@ -48,13 +48,12 @@ def scratch_table(frame: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, it can be read column by column. Spark is asked to free the shuffle files
     behind it at once, as nothing can need them again.
     """
-    spark = frame.sparkSession
-    path, cleanup = scratch_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, purpose)
+    with ExitStack() as afterwards:
+        if spark.conf.get(_SHUFFLE_CLEANUP) == "false":
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            afterwards.callback(spark.conf.set, _SHUFFLE_CLEANUP, "false")
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(frame.schema).parquet(path)
 
 

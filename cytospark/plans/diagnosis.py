@@ -49,11 +49,12 @@ def run_diagnosis_job(table: DataFrame, output: str, max_k: int = knn.MAX_NEIGHB
         f"{len(features)} AS feature_count",
     )
     categorical = feature_columns(table)["categorical"]
+    profile = profile_table(well_formed(table)).withColumn("role", _role(features, categorical))
     set_aside = judged.where(F.isnotnull("set_aside_for"))
     tables = {
         "scored": scored,
         "error_rates": errors,
-        "profile": profile_table(well_formed(table)).withColumn("role", _role(features, categorical)),
+        "profile": profile,
         "mixed_columns": mixed_columns(table, categorical),
         "quarantine": set_aside.select("set_aside_for", "record"),
         "row_counts": judged.groupBy("set_aside_for").count(),
@@ -62,8 +63,9 @@ def run_diagnosis_job(table: DataFrame, output: str, max_k: int = knn.MAX_NEIGHB
 
 
 def _judged(table: DataFrame, features: list[str]) -> DataFrame:
-    """Every row as a sample; an unusable one also has ``set_aside_for`` and its whole ``record``."""
-    numeric, given_id, diagnosis = columns_of_kind(table, "numeric"), F.col("id"), F.col("diagnosis")
+    """Every row as a sample; an unusable one also has ``set_aside_for`` and its ``record``."""
+    numeric = columns_of_kind(table, "numeric")
+    given_id, diagnosis = F.col("id"), F.col("diagnosis")
     if "id" in numeric:
         whole_id = F.when(given_id == given_id.try_cast("bigint"), given_id.try_cast("bigint"))
     else:

@@ -78,7 +78,7 @@ def typed_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
     verdicts = (
         records.select(F.posexplode("fields").alias("position", "field"))
         .groupBy("position")
-        .agg(F.count("*"), *(F.count(x) for x in (value, parse_integer(value), parse_number(value))))
+        .agg(F.count("*"), *map(F.count, (value, parse_integer(value), parse_number(value))))
     )
     counts = {position: rest for position, *rest in verdicts.collect()}
     rows, tokens = counts.get(0, [0])[0], ", ".join(f"'{token}'" for token in MISSING_TOKENS)

@@ -155,7 +155,7 @@ def test_a_rerun_replaces_an_export_and_a_failed_one_leaves_it(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
 
 
-def test_a_stop_while_the_pointer_is_written_leaves_the_earlier_export(spark, tmp_path, monkeypatch):
+def test_a_stop_at_the_moment_of_publishing_leaves_the_old_export(spark, tmp_path, monkeypatch):
     export_csv(spark.range(1), str(tmp_path))
 
     def stop(*_):

@@ -123,7 +123,7 @@ def test_the_diagnosis_job_accounts_for_every_line_and_column(spark, tmp_path, c
         ("id int, diagnosis string, x double", (1, None, 1.0), "to train on"),
     ],
 )
-def test_the_diagnosis_job_refuses_what_it_cannot_learn_from(spark, tmp_path, schema, row, complaint):
+def test_the_diagnosis_job_refuses_an_unusable_table(spark, tmp_path, schema, row, complaint):
     with pytest.raises(ValueError, match=complaint):
         run_diagnosis_job(frame(spark, schema, row), str(tmp_path))
 
