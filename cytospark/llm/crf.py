@@ -36,9 +36,8 @@ class ChainModel(NamedTuple):
 
         return unpacked(_minimise(objective, np.zeros(features.shape[1] + 4)))
 
-    def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The probability of state 1 at every position, given its whole chain."""
-        evidence = features @ self.weights
+    def marginals(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The probability of state 1 at every position, given its chain's weighted features."""
         from_left, from_right = self._messages(evidence, lengths)
         return _sigmoid(from_left + evidence + from_right)
 

@@ -83,7 +83,8 @@ class QualityModel:
         means, deviations = features.mean(axis=0), features.std(axis=0) + 0.01
         in_turn = ragged.owners_of(np.resize(TRAINING_CHAIN_LINES, len(sample)))
         chains = np.bincount(in_turn[: len(sample)])
-        inputs = _with_neighbours((features - means) / deviations, chains)
+        scaled = (features - means) / deviations
+        inputs = np.column_stack([np.ones(len(scaled)), *(scaled[at] for at in _around(chains))])
         return cls(means, deviations, ChainModel.fit(inputs, sample["label"].to_numpy(), chains))
 
     def score(self) -> Column:
@@ -117,15 +118,17 @@ class QualityModel:
     def _marginals(self, lines: _Lines) -> np.ndarray:
         if self.field is None:
             return np.ones(len(lines.lengths))
-        inputs = _with_neighbours((lines.features - self.means) / self.deviations, lines.counts)
-        return self.field.marginals(inputs, lines.counts)
+        # Weighing before the neighbours are looked up avoids three copies of the features.
+        weights = self.field.weights[1:].reshape(3, -1) / self.deviations
+        parts = weights @ lines.features.T - (weights @ self.means)[:, None]
+        evidence = sum(part[at] for part, at in zip(parts, _around(lines.counts)))
+        return self.field.marginals(self.field.weights[0] + evidence, lines.counts)
 
 
-def _with_neighbours(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A constant and the features of each line and both its neighbours, or itself at an end."""
-    at, place = np.arange(len(features)), ragged.ranges(0, counts)
-    before, after = at - (place > 0), at + (place + 1 < np.repeat(counts, counts))
-    return np.column_stack([np.ones(len(at)), features, features[before], features[after]])
+def _around(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each line and of its two neighbours; at an end it is its own neighbour."""
+    at, place = np.arange(counts.sum()), ragged.ranges(0, counts)
+    return at, at - (place > 0), at + (place + 1 < np.repeat(counts, counts))
 
 
 def _describe(texts: pa.Array) -> _Lines:

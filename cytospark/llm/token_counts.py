@@ -80,8 +80,8 @@ class _PieceTokenizer:
     def words(self, text: str) -> _Words:
         encoding = self._processor.encode(text, out_type="offset_mapping")
         pieces = np.array(encoding["pieces"], dtype=np.str_)
-        is_marked, ends_marked = np.char.startswith(pieces, MARKER), np.char.endswith(pieces, MARKER)
-        firsts = 1 + np.flatnonzero(is_marked[1:] & ~ends_marked[:-1] & self._has_words)
+        opens = np.char.startswith(pieces[1:], MARKER) & ~np.char.endswith(pieces[:-1], MARKER)
+        firsts = 1 + np.flatnonzero(opens & self._has_words)
         starts = np.array(encoding["offsets"], dtype=np.int64).reshape(-1, 2)[:, 0]
         return _Words(starts[firsts], firsts, len(pieces))
 

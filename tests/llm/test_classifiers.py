@@ -72,7 +72,7 @@ def test_the_field_agrees_with_enumerating_all_labellings():
         return -np.log(strength(values, states[None])[0] / strength(values, everything).sum())
 
     marginals = np.average(everything, axis=0, weights=strength(point, everything))
-    np.testing.assert_allclose(field(point).marginals(features, lengths), marginals)
+    np.testing.assert_allclose(field(point).marginals(features @ point[:3], lengths), marginals)
     value, gradient = field(point).loss(features, states, lengths)
     assert value == pytest.approx(loss(point))
     np.testing.assert_allclose(gradient, slopes(loss, point), atol=1e-6)

@@ -19,7 +19,7 @@ def test_state_survives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
     later = {key: f"TEXT {key % 400}" for key in (*range(300), *range(900, 1000))}
     later |= {1: "É", 2: "é", 3: "COPY"}
     for name, texts in (("a [1].parquet", first), ("b.parquet", later)):
-        pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), inbox / name)
+        pq.write_table(pa.table({"doc_id": [*texts], "text": [*texts.values()]}), inbox / name)
         decisions = ExactDeduplicator(spark, str(inbox), str(tmp_path), digest_bytes=1).run()
 
     assert_same_rows(decisions.drop("original_id"), plain.exact_copies(first | later))
@@ -30,7 +30,7 @@ def test_state_survives_a_restart_and_colliding_digests_merge_nothing(spark, tmp
 def test_a_line_in_most_documents_spans_several_ranges(spark, uncoalesced):
     chance = random.Random(0)
     common = ["All rights reserved", " ALL rights reserved\r", "\x0ball rights reserved \x0c"]
-    others = ["", "too short", "ten chars!", "éééééééé", "ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "\xa0ten chars!"]
+    others = ["", "too short", "ten chars!", "é" * 9, "É" * 10, "é" * 10, "\xa0ten chars!"]
 
     def line():
         return chance.choice([*common, chance.choice(others), f"line number {chance.random():.2f}"])
