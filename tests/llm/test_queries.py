@@ -8,8 +8,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cytospark.llm import queries
-from tests.helpers import assert_same_rows, auc, rows_of, run_together
+from cytospark.llm import queries, queries_sql
+from tests.helpers import assert_same_rows, auc, rows_of, run_sql, run_together
 from tests.llm import plain
 
 REPORTS = (
@@ -123,6 +123,21 @@ def test_repeated_lines(report, texts):
     assert_same_rows(report(queries.repeated_lines), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.exact_copies, queries_sql.EXACT_COPIES),
+        (queries.repeated_lines, queries_sql.REPEATED_LINES),
+    ],
+    ids=["overlap", "copies", "lines"],
+)
+def test_a_report_equals_its_definition_in_sql(report, tables, query, sql):
+    expected = run_sql(tables, sql)
+    assert report(query).column_names == expected.column_names
+    assert_same_rows(report(query), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(report, texts, items, processor):
     scores = report(queries.quality_scores).to_pandas()
     stages = (
@@ -135,5 +150,5 @@ def test_every_stage_of_the_pipeline_takes_effect(report, texts, items, processo
         kept = {key: texts[key] for key in stage(texts)}
         assert 0 < len(kept) < len(texts)
         texts = kept
-    encoded = {key: processor.encode(text, add_eos=True) for key, text in texts.items()}
-    assert_same_rows(report(corpus_pipeline.run), [(k, ids, len(ids)) for k, ids in encoded.items()])
+    encoded = [(key, processor.encode(text, add_eos=True)) for key, text in texts.items()]
+    assert_same_rows(report(corpus_pipeline.run), [(key, ids, len(ids)) for key, ids in encoded])
