@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.execution.arrays import from_matrix, to_matrix
+from cytospark.execution.threads import serial_algebra
 from cytospark.llm import ragged
 from cytospark.llm.crf import ChainModel
 from cytospark.llm.documents import for_text_work, texts_of
@@ -85,7 +86,9 @@ class QualityModel:
         chains = np.bincount(in_turn[: len(sample)])
         scaled = (features - means) / deviations
         inputs = np.column_stack([np.ones(len(scaled)), *(scaled[at] for at in _around(chains))])
-        return cls(means, deviations, ChainModel.fit(inputs, sample["label"].to_numpy(), chains))
+        with serial_algebra():
+            field = ChainModel.fit(inputs, sample["label"].to_numpy(), chains)
+        return cls(means, deviations, field)
 
     def score(self) -> Column:
         """The quality of the row's whole ``text``, from 0 to 1; 0 if all its lines are empty."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cytospark.execution.arrays import from_matrix, mix, to_matrix
 from cytospark.execution.checkpoints import materialise_and_measure
+from cytospark.execution.threads import serial_algebra
 from cytospark.llm import ragged
 from cytospark.llm.documents import texts_of
 from cytospark.llm.training import labelled_sample, text_function
@@ -92,8 +93,9 @@ class ToxicityModel:
         order, inputs = F.xxhash64("text", "label"), text_function(described, "array<tinyint>")
         rows = sample.select(order.alias("order"), "label", inputs.alias("inputs"))
         table = rows.orderBy("order").limit(max_documents).toArrow()
-        machine = _train(to_matrix(table["inputs"]), scales, table["label"].to_numpy(), rank, seed)
-        return cls(terms, scales, machine)
+        strengths, toxic = to_matrix(table["inputs"]), table["label"].to_numpy()
+        with serial_algebra():
+            return cls(terms, scales, _train(strengths, scales, toxic, rank, seed))
 
     def score(self) -> Column:
         """The probability that the row's whole ``text`` is toxic."""
