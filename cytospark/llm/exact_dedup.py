@@ -33,6 +33,8 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    # RocksDB would reserve megabytes of disk for every partition, however little it holds.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 
