@@ -163,9 +163,9 @@ def _arrivals(spark: SparkSession, source: str, schema: StructType, batch_bytes:
     parent, separator, name = source.rstrip("/").rpartition("/")
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     rows = reader.parquet(f"{parent}{separator}{{{name}}}").select(
-        F.col("doc_id").cast("bigint"),
+        "doc_id",
         F.struct(file.alias("file"), row.alias("row")).alias("locator"),
         F.unhex(F.sha2(ascii_lower(text_or_empty()), 256)).alias("text_sha256"),
     )
     # The state and the ledger both read this one shuffle, so the texts are hashed once.
-    return rows.repartition("locator")
+    return rows.repartition("locator").withColumn("doc_id", F.col("doc_id").cast("bigint"))
