@@ -26,7 +26,7 @@ from cytospark.llm import ragged
 from cytospark.llm.documents import texts_of
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 MAX_SHARDS = 4096
 TABLE_CHUNKS = 1_000_000
 
