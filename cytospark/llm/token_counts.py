@@ -6,8 +6,10 @@ once two neighbouring chunks start a word at the same offset they agree from the
 encodings can be spliced at it. Where an overlap holds no such offset, it is widened.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cytospark.execution.checkpoints import materialise_and_measure
 from cytospark.execution.partitions import shuffle_partitions
@@ -26,8 +29,12 @@ from cytospark.llm.ragged import portions
 from cytospark.llm.sentence_pieces import MARKER, pieces_cross_words
 
 WIDENING = 8
+REMEMBERED_WORDS = 750_000
 _ENCODED_AT_ONCE_BYTES = 256 << 10
 _LOOKAHEAD_CHARS = 4
+_REMEMBERED_WORD_CHARS = 64
+# A word with the white space before it. Unlike Unicode, Python counts U+001C to U+001F as space.
+_SPACED_WORD = re.compile(r"\s*+[\S\x1c-\x1f]++|\s+")
 
 _CHUNKS = "doc_id bigint, n_bytes bigint, start bigint, is_last boolean, text string"
 _ENCODED = (
@@ -44,6 +51,19 @@ class _Words(NamedTuple):
     tokens: int
 
 
+class _WordCounts(dict):
+    """Each word's number of tokens, asked of the tokenizer only the first time."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        tokens = self._count(word)
+        if len(self) < REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_CHARS:
+            self[word] = tokens
+        return tokens
+
+
 class _JsonTokenizer:
     """A ``tokenizers`` file. ``margin`` is how far back a cut can hide an added token."""
 
@@ -54,16 +74,35 @@ class _JsonTokenizer:
         self._tokenizer.post_processor = None
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.margin = _LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
+        self._word_counts = _WordCounts(self._encoded_length)
+        self._is_additive = _breaks_before_white_space(self._tokenizer)
 
     def count(self, text: str) -> int:
-        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+        if self._is_additive:
+            return sum(map(self._word_counts.__getitem__, _SPACED_WORD.findall(text)))
+        return self._encoded_length(text)
 
     def words(self, text: str) -> _Words:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2).T
+        starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
         firsts = 1 + np.flatnonzero((np.diff(encoding.word_ids) != 0) & (starts[1:] >= ends[:-1]))
         return _Words(starts[firsts], firsts, len(encoding))
 
+    def _encoded_length(self, text: str) -> int:
+        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
+def _breaks_before_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether a text is sure to be encoded as its words are, each with the space before it."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or re.search(r"\s", token.content) for token in added)
+    )
+
 
 class _PieceTokenizer:
     """A SentencePiece model. One whose pieces cross words offers nowhere to splice."""
