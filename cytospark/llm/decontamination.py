@@ -28,8 +28,8 @@ SHINGLE_WORDS = 3
 FILTER_ROWS = 1 << 21
 """The most rows, of 64 bits each, in the bitmap of shingles that is sent to every executor."""
 
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Any ASCII character but a letter or digit. Java tests a list of them much faster than ranges.
+_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 
 def find_contamination(
@@ -80,7 +80,7 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(_WORD), 0).alias("words")
+    return F.array_remove(F.split(ascii_lower(text_or_empty()), _SEPARATOR), "").alias("words")
 
 
 def _shingle_width() -> Column:
