@@ -35,7 +35,7 @@ MAX_HOT_ANCHORS = 1_000_000
 """The most anchors that are split. Any other holds under a millionth of the suffixes."""
 
 _RUNS = (
-    "bucket bigint, "
+    "bucket int, "
     "suffixes array<struct<shared:int, rest:binary, before:binary, doc_id:bigint, at:bigint>>, "
     "settled array<struct<doc_id:bigint, start:bigint, end:bigint>>"
 )
@@ -65,7 +65,8 @@ def remove_repeated_passages(
     hot = spark.sparkContext.broadcast(hottest.select("key").toArrow()["key"].to_numpy())
     expected = F.col("passages") * F.when(is_hot, math.ceil(min_bytes / 3)).otherwise(1)
     suffixes = census.where("occurrences > 1").agg(F.sum(expected)).first()[0] or 0
-    buckets = max(2 * shuffle_partitions(spark), math.ceil(suffixes / bucket_suffixes))
+    tasks = shuffle_partitions(spark)
+    buckets = tasks * max(1, math.ceil(suffixes / bucket_suffixes / tasks))
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         winnower = Winnower(min_bytes)
@@ -75,6 +76,7 @@ def remove_repeated_passages(
     spans = (
         join_by_id(texts, lone)
         .mapInArrow(sort, _RUNS)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda runs: _repeats_in(runs, min_bytes), _SPANS)
         .groupBy("doc_id")
@@ -156,7 +158,7 @@ def _sorted_runs(
     evenly = np.linspace(0, len(settled), len(names) + 1).round().astype(int)
     return pa.record_batch(
         {
-            "bucket": pa.array(names, pa.int64()),
+            "bucket": pa.array(names, pa.int32()),
             "suffixes": ragged.list_array(ragged.offsets_of(sizes), suffixes),
             "settled": ragged.list_array(evenly, settled),
         }
