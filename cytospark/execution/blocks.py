@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cytospark.execution.arrays import chunks_by_key, to_matrix
 from cytospark.execution.partitions import cores, task_count
+from cytospark.execution.workers import freeze_libraries
 
 BLOCK_ROWS = 65_536
 TASK_ROWS = (4096, 8 * BLOCK_ROWS)
@@ -116,7 +117,7 @@ class CachedBlocks:
         """The rows that ``emit`` yields for every block, each yield a mapping of columns."""
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks_in(batches):
+            for block in blocks_in(batches):
                 yield from map(pa.RecordBatch.from_pydict, emit(block))
 
         return self.frame.mapInArrow(run, schema)
@@ -133,7 +134,7 @@ class CachedBlocks:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
-            for block in _blocks_in(batches):
+            for block in blocks_in(batches):
                 for key, vector in measure(block).items():
                     sums[key] = sums.get(key, 0.0) + np.asarray(vector, dtype=np.float64)
             if sums:
@@ -159,7 +160,9 @@ class CachedBlocks:
         return totals
 
 
-def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks that one task of a pass over cached blocks receives."""
+    freeze_libraries()
     for batch in batches:
         yield from map(decode, batch["block"])
 

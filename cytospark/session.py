@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library's jobs."""
 
+import os
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,12 +26,28 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# A socket's whole path may have only about a hundred bytes.
+_LONGEST_SOCKET_FOLDER = 50
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. No result depends on these settings, only speed and memory."""
-    builder = SparkSession.builder.appName("cytospark").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **_socket_settings(master), **(settings or {})}
+    builder = SparkSession.builder.appName("cytospark").config(map=chosen)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def _socket_settings(master: str | None) -> dict[str, str]:
+    """On a single machine, reach Python workers by Unix sockets; TCP delays each task by 40 ms."""
+    folder = tempfile.gettempdir()
+    is_local = (master or "").partition("[")[0] == "local"
+    if not is_local or os.name != "posix" or len(os.fsencode(folder)) > _LONGEST_SOCKET_FOLDER:
+        return {}
+    return {
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": folder,
+    }
