@@ -23,10 +23,9 @@ from cytospark.llm.documents import (
     texts_of,
     without_ids,
 )
+from cytospark.llm.screening import screened
 
 SHINGLE_WORDS = 3
-FILTER_ROWS = 1 << 21
-"""The most rows, of 64 bits each, in the bitmap of shingles that is sent to every executor."""
 
 # Any ASCII character but a letter or digit. Java tests a list of them much faster than ranges.
 _SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
@@ -120,12 +119,7 @@ def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _screened(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add ``may_match``, false for most shingles that are not ``wanted`` and for none that is."""
-    slot = F.expr(f"shiftright(shingle, 6) & {FILTER_ROWS - 1}")
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    joined = shingles.withColumn("slot", slot).join(F.broadcast(bitmap), "slot", "left")
-    return joined.withColumn("may_match", F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0)
+    return screened(shingles, wanted, F.col("shingle"))
 
 
 def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cytospark.execution import joins
 from cytospark.llm import set_skipping
 from cytospark.llm.components import connected_components
 from cytospark.llm.jaccard_join import JaccardJoin
@@ -70,6 +71,12 @@ def test_links_and_components_across_many_small_blocks(spark, crowded):
     assert_same_rows(join.links().drop("similarity"), [(*pair, n) for pair, n in pairs.items()])
 
 
+def test_components_are_the_same_when_nothing_fits_a_broadcast(spark, crowded, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    join = JaccardJoin(documents(spark, crowded), 4, 0.85, block_sets=40)
+    assert_same_rows(join.components().drop("set_id"), plain.near_copies(crowded, 4, 0.85))
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((leaf, 999) for leaf in range(100, 130)), (500, 500)]
