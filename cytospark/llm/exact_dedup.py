@@ -22,6 +22,7 @@ from cytospark.llm.documents import (
     texts_of,
     without_ids,
 )
+from cytospark.llm.screening import screened
 from cytospark.sources.files import file_id
 from cytospark.sources.stored import StoredTable
 from cytospark.streaming.stream import Stream
@@ -116,7 +117,10 @@ class ExactDeduplicator:
         self._ledger.append(Lookup.of(variants).join_to(entries, ["locator"], "left"), number)
 
     def _fetch(self, wanted: Lookup) -> DataFrame:
-        """Add the ``text`` that each ``(file, row)`` points to, reading only those files."""
+        """Add the ``text`` that each ``(file, row)`` points to, reading only those files.
+
+        Locators too many to broadcast are screened for, so that few other texts are shuffled.
+        """
         names = wanted.frame.select("file").distinct().collect()
         if not names:
             return wanted.frame.withColumn("text", F.lit(""))
@@ -124,7 +128,11 @@ class ExactDeduplicator:
         stored = wanted.frame.sparkSession.read.schema(self._schema).parquet(*paths)
         rows = stored.select(file_id(), F.col("_metadata.row_index").alias("row"), text_or_empty())
         located = replace(wanted, frame=wanted.frame.select("*", file_id("file")))
-        return located.join_to(rows, ["file_id", "row"])
+        place = ["file_id", "row"]
+        if not located.fits_broadcast:
+            marked = screened(rows, located.frame, F.xxhash64(*place))
+            rows = marked.where("may_match").drop("may_match")
+        return located.join_to(rows, place)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
