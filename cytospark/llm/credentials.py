@@ -58,17 +58,24 @@ RULES = (
 _PARAGRAPH_BREAK = Rule("break", "break", False, r"(\n[ \t\r]*\n)")
 
 
-def find_credentials(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
+def find_credentials(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200, whole_matches: bool = False
+) -> DataFrame:
     """``(doc_id, spans)``, each span a struct of ``start``, ``end``, ``kind`` and ``is_strong``.
 
     Offsets count code points from 0, and ends are exclusive. Spans are ordered by start and then
     as the rules are. Parts complete each other across at most ``reach`` characters. A weak span is
     left out if a strong or an earlier rule's span starts at the same place. A null or empty text
     has no spans. Rows without an id are left out; of rows that share one, the greatest text counts.
+
+    The span of an assignment is its value. With ``whole_matches``, a strong span covers all that
+    its pattern matched, and so begins at the name.
     """
     named = one_row_per_id(docs)
     parts = materialise(_parts(texts_of(named), rules))
     found = parts.where("is_strong").unionByName(_completed(parts, reach))
+    if whole_matches:
+        found = found.withColumn("start", F.expr("if(is_strong, match_start, start)"))
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "kind", "is_strong")))
     spans = found.groupBy("doc_id").agg(
         F.transform(ordered, lambda span: span.dropFields("rule")).alias("spans")
@@ -92,6 +99,7 @@ def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "doc_id",
         "rule",
         (end - F.col("width")).alias("start"),
+        (end - F.col("match_width")).alias("match_start"),
         end.alias("end"),
         *map(of_rule, ("kind", "role", "is_strong", "min_chars")),
     )
@@ -111,7 +119,7 @@ def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(rule: Rule, number: int) -> Column:
-    """For each match, how far it ends after the one before, and the width of its finding."""
+    """For each match, how far it ends after the one before, its finding's width and its own."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -124,6 +132,7 @@ def _matches(rule: Rule, number: int) -> Column:
             F.lit(number).alias("rule"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["finding"]).alias("width"),
+            F.length(piece["match"]).alias("match_width"),
         ),
     )
     is_cued = F.greatest(F.lit(False), *(text.contains(cue) for cue in rule.cues))

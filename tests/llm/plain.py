@@ -106,10 +106,10 @@ def contamination(texts, items, size=13):
     return results
 
 
-def strong_credentials(text):
-    """``(kind, start, end)`` in order."""
+def strong_credentials(text, group=1):
+    """``(kind, start, end)`` in order; group 0 is the whole match."""
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in BASE_RULES.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest

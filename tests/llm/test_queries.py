@@ -98,7 +98,7 @@ def test_credential_spans(report, texts):
     found, expected = report(queries.credential_spans), []
     listed = dict(rows_of(found.select(["doc_id", "spans"])))
     for key, text in texts.items():
-        spans = plain.strong_credentials(text)
+        spans = plain.strong_credentials(text, group=0)
         written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in plain.BASE_RULES]
         expected.append((key, *counts, plain.sha256(",".join(written))))

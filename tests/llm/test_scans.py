@@ -6,7 +6,7 @@ import re
 import pytest
 
 from cytospark.execution import joins
-from cytospark.llm import credentials, decontamination
+from cytospark.llm import credentials, decontamination, queries
 from cytospark.llm.credentials import find_credentials
 from cytospark.llm.decontamination import find_contamination
 from tests.helpers import assert_same_rows, frame
@@ -57,6 +57,14 @@ def test_strong_spans_are_the_leftmost_matches_that_are_long_enough(spark):
     assert {kind for spans in found.values() for kind, _, _ in spans} == set(plain.BASE_RULES)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    texts = {1: f"😀 Token = '0123456789abcdef' {ACCESS}", 2: "password = too.short"}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27,access:29:53"
+    expected = [(1, 1, 1, 1, plain.sha256(spans), spans), (2, 0, 0, 0, plain.sha256(""), "")]
+    assert_same_rows(queries.credential_spans(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_windows_of_every_length_are_found_exactly(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
