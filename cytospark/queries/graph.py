@@ -126,7 +126,7 @@ def graph_table_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def biopsies_to_ontology(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the registry as OWL/XML, and return the assertions about biopsies as read back."""
     biopsies = load_table(spark, folder, "biopsies")
-    published = export_ontologies(biopsies, scratch_folder(spark, "owl"))
+    published = export_ontologies(biopsies, scratch_folder(spark, "owl"), compressed=True)
     is_number = F.col("datatype").eqNullSafe(DECIMAL)
     return (
         parse_axioms(read_documents(spark, published))

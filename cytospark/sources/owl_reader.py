@@ -2,9 +2,11 @@
 
 Spark's XML source loses the order of differently named children, and literals of white space. So
 the standard library's parser flattens each document to one row per axiom, and column expressions
-turn the axioms into triples.
+turn the axioms into triples. A document may be compressed with gzip.
 """
 
+import gzip
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -41,6 +43,7 @@ AXIOM_PREDICATES = {
 _XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
 _AXIOM_FIELDS = ("axiom", "entity", "first", "second", "third", "literal", "datatype", "reason")
 _ROWS_PER_BATCH = 20_000
+_GZIP_SIGNATURE = b"\x1f\x8b"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +119,7 @@ def _flatten_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         file_ids, rows = [], []
         for position, (file_id, content) in enumerate(zip(*batch.columns), 1):
             try:
-                rows += _flatten(content.as_py())
+                rows += _flatten(_decompressed(content.as_py()))
             except (ElementTree.ParseError, LookupError, ValueError) as error:
                 rows.append((*[None] * (len(_AXIOM_FIELDS) - 1), str(error)))
             file_ids += [file_id.as_py()] * (len(rows) - len(file_ids))
@@ -126,6 +129,15 @@ def _flatten_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 file_ids, rows = [], []
 
 
+def _decompressed(content: str | bytes | None) -> str | bytes | None:
+    if not (isinstance(content, bytes) and content.startswith(_GZIP_SIGNATURE)):
+        return content
+    try:
+        return gzip.decompress(content)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise ValueError(f"the gzip file is damaged: {error}") from error
+
+
 def _flatten(content: str | bytes | None) -> list[tuple]:
     """One tuple of ``_AXIOM_FIELDS`` per axiom; an operand that is no named entity gives None."""
     if not content:

@@ -28,12 +28,14 @@ def export_ontologies(
     namespace: str = CORE,
     measurements: Sequence[str] = MEASUREMENTS,
     patients_per_document: int = PATIENTS_PER_DOCUMENT,
+    compressed: bool = False,
 ) -> str:
     """Publish one file per document under ``output``, and return the folder that holds them.
 
     Each row becomes the Patient ``biopsy_<id>`` with its id, its finding and its finite
     measurements. Rows are dealt out to the documents by a hash of the id before they are rendered,
-    so the shuffle moves numbers and not the twenty times larger text.
+    so the shuffle moves numbers and not the twenty times larger text. With ``compressed``, each
+    document is stored as a gzip file, which suits a large table.
     """
     spark, count = table.sparkSession, table.count()
     documents = max(1, math.ceil(count / patients_per_document))
@@ -51,7 +53,8 @@ def export_ontologies(
     )
     parts = (F.lit(_preamble(namespace, measurements)), "axioms", F.lit("</Ontology>"))
     with publishing(spark, output) as draft:
-        rendered.select(F.concat_ws("\n", *parts)).write.option("maxRecordsPerFile", 1).text(draft)
+        writer = rendered.select(F.concat_ws("\n", *parts)).write.option("maxRecordsPerFile", 1)
+        writer.text(draft, compression="gzip" if compressed else None)
     return draft
 
 

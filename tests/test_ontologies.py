@@ -209,3 +209,19 @@ def test_the_memberships_that_the_sample_uploads_add(spark, tables, uploaded, st
     added = memberships(stored_graph.union(*uploaded.values())) - old
     expected = [(*pair, pair[0] in known) for pair in added]
     assert_same_rows(queries.inference_update(spark, tables), expected)
+
+
+def test_compressed_documents_read_back_alike_and_a_damaged_one_is_reported(spark, tmp_path):
+    table = spark.range(200).selectExpr("id", "'B' AS diagnosis", "id / 8 AS size")
+    plain, packed = (
+        next(Path(export_ontologies(table, str(tmp_path), CORE, ["size"], **how)).glob("part-*"))
+        for how in ({}, {"compressed": True})
+    )
+    assert packed.stat().st_size < plain.stat().st_size / 10
+    # This truncated file is made up for the test.
+    packed.with_name("damaged.gz").write_bytes(packed.read_bytes()[:100])
+    expected, found = (
+        Ontologies.parse(read_documents(spark, str(file.parent))) for file in (plain, packed)
+    )
+    assert_same_rows(found.statements().drop("file_id"), expected.statements().drop("file_id"))
+    assert ["damaged" in row.reason for row in found.unreadable().collect()] == [True]
