@@ -12,7 +12,7 @@ from cytospark.execution.joins import Lookup
 from cytospark.functions.names import literal_array, local_name, quoted
 from cytospark.functions.numbers import exact_mean, parse_integer, parse_number, population_variance
 from cytospark.operators.graph.search import Graph
-from cytospark.operators.graph.triples import links, literals
+from cytospark.operators.graph.triples import grouping_tasks, links, literals
 from cytospark.schema import LABELS, MEASUREMENTS
 from cytospark.vocabulary import CORE, term_in
 
@@ -75,7 +75,9 @@ def measurement_table(
     )
     return (
         _measured_values(triples, namespace, measurements)
-        .groupBy("patient", "position", junk)
+        .select("patient", "position", "number", junk)
+        .repartition(grouping_tasks(triples), "patient")
+        .groupBy("patient", "position", "junk")
         .agg(F.min("number").alias("low"), F.max("number").alias("high"))
         .groupBy("patient")
         .agg(

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.execution.partitions import task_count
 from cytospark.vocabulary import TYPE, Term, is_term
 
+TASK_TRIPLES = (20_000, 500_000)
+
 
 def links(triples: DataFrame, predicate: Term) -> DataFrame:
     """The links under one predicate."""
@@ -19,3 +22,12 @@ def literals(triples: DataFrame, predicate: Term) -> DataFrame:
 def class_assertions(triples: DataFrame) -> DataFrame:
     """The type links that put an individual in a class, as opposed to declaring its kind."""
     return links(triples, TYPE).where(~F.col("object").startswith("owl:"))
+
+
+def grouping_tasks(triples: DataFrame) -> int:
+    """Enough tasks to group the graph by individual with a bounded share of it in each.
+
+    There are nearly as many groups as rows, so grouping before the shuffle would fill a task's
+    memory with a whole split of the well-compressed input.
+    """
+    return task_count(triples.sparkSession, triples.count(), *TASK_TRIPLES)
