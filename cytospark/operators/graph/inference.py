@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.execution.checkpoints import materialise
+from cytospark.execution.copies import thin_copies
 from cytospark.execution.joins import Lookup
 from cytospark.operators.graph.hierarchy import Hierarchy
-from cytospark.operators.graph.triples import class_assertions, links
+from cytospark.operators.graph.triples import class_assertions, grouping_tasks, links
 from cytospark.vocabulary import DOMAIN, RANGE, SUBCLASS_OF, SUBPROPERTY_OF, TRIPLE_COLUMNS
 
 
@@ -28,9 +29,11 @@ def infer_types(triples: DataFrame) -> DataFrame:
     ``asserted`` marks the memberships that need no domain or range.
     """
     direct = stated_classes(triples).union(implied_classes(triples, property_axioms(triples)))
+    # Every link to a popular individual implies the same row, and one task would get them all.
+    direct = thin_copies(direct, direct.columns)
     return (
         Hierarchy.of(triples)
-        .at_or_above(direct, "class_iri")
+        .at_or_above(direct.repartition(grouping_tasks(triples), "individual"), "class_iri")
         .groupBy("individual", "class_iri")
         .agg(F.bool_or("asserted").alias("asserted"))
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.execution.copies import thin_copies
 from cytospark.execution.partitions import shuffle_partitions
 from cytospark.operators.graph.patients import finding_codes, patient_findings
 from cytospark.plans.exports import ExportStore
 from cytospark.plans.registry import REPORT_COLUMNS, REPORT_ORDER
 from cytospark.sources import files
 from cytospark.sources.stored import UpsertTable
-from cytospark.streaming.messages import thin_copies
 from cytospark.streaming.stream import Stream
 from cytospark.vocabulary import CORE
 

@@ -1,30 +1,12 @@
 """The feed of laboratory reports, in which a message may be delivered more than once."""
 
-from collections.abc import Iterable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cytospark.execution.copies import thin_copies
 from cytospark.functions.dates import utc_date
 
 
-def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the copies that lie close together, before a stream's shuffle sends them to one task.
-
-    A batch job's ``distinct`` does this by itself, but streaming operators do not.
-    """
-
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
-
-    return rows.mapInArrow(first_of_each, rows.schema)
-
-
 def each_message_once(messages: DataFrame) -> DataFrame:
     """Drop repeats of a ``message_id``. They may come at any distance, so no watermark applies."""
     return thin_copies(messages, ["message_id"]).dropDuplicates(["message_id"])

@@ -234,3 +234,13 @@ def test_measurements_are_grouped_in_more_tasks_as_the_graph_grows(spark, monkey
         table = queries.patients.measurement_table(frame(spark, TRIPLES, *rows), CORE, ["size"])
         assert table.rdd.getNumPartitions() == count // 10
         assert_same_rows(table, [(f"p{n}", float(n), 0, 0) for n in range(count)])
+
+
+def test_types_are_inferred_in_more_tasks_as_the_graph_grows(spark, monkeypatch):
+    monkeypatch.setattr("cytospark.operators.graph.triples.TASK_TRIPLES", (10, 10))
+    axioms = [("has", "rdfs:domain", "A", None, False), ("has", "rdfs:range", "B", None, False)]
+    for count in (28, 118):
+        rows = [(f"p{n}", "has", "popular", None, False) for n in range(count)]
+        types = infer_types(frame(spark, TRIPLES, *axioms, *rows))
+        assert types.rdd.getNumPartitions() == (count + 2) // 10
+        assert_same_rows(types, [("popular", "B", False), *((row[0], "A", False) for row in rows)])

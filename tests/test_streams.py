@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cytospark.execution.checkpoints import materialise
+from cytospark.execution.copies import thin_copies
 from cytospark.operators.models.forest import ForestModel
 from cytospark.operators.models.knn import KnnModel
 from cytospark.operators.samples import labelled_samples
@@ -15,7 +16,6 @@ from cytospark.queries import streams_sql
 from cytospark.queries.inputs import labelled_biopsies, registry_scaler, stored_centres
 from cytospark.sources.tables import load_table
 from cytospark.streaming import ingest, monitoring, scoring
-from cytospark.streaming.messages import thin_copies
 from cytospark.streaming.replay import replay
 from tests.helpers import assert_same_rows, auc, lloyd, measured_rows, nearest, run_sql, standardise
 
