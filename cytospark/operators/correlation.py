@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytospark.execution.arrays import chunks_by_key, to_matrix
-from cytospark.execution.blocks import BLOCK_ROWS
 from cytospark.execution.checkpoints import materialise
 from cytospark.functions.numbers import double_array
 from cytospark.operators.columns import columns_of_kind
@@ -23,6 +22,8 @@ MOMENTS_SCHEMA = (
     "column_a string, column_b string, n bigint, mean_a double, mean_b double, "
     "squares_a double, squares_b double, products double"
 )
+# Incomplete rows are copied several times over while they are summarised.
+CHUNK_ROWS = 8192
 _NAME_SEPARATOR = "\n"
 
 
@@ -109,7 +110,7 @@ def _partial_moments(
     keys = list(by) if columns else ["names"]
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in chunks_by_key(batches, keys, BLOCK_ROWS):
+        for _, chunk in chunks_by_key(batches, keys, CHUNK_ROWS):
             names = np.array(columns or chunk["names"][0].as_py().split(_NAME_SEPARATOR), object)
             order = np.argsort(names)
             a, b = (order[index] for index in np.triu_indices(len(names)))
