@@ -4,8 +4,14 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from cytospark.execution.arrays import aligned
+
 TILE_CELLS = 1 << 18
 TILE_COLUMNS = 1024
+# Products up to this size are taken directly, without copying the factors or clearing the result.
+_PANEL_COLUMNS = 64
+_MOST_TILE_ROWS = 480
+_MEASURED_PAIRS = 2048
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:
@@ -18,17 +24,21 @@ def squared_distance_tiles(
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances, minus ``less``, from a few rows of ``left`` at a time to all of ``right``.
 
-    Each tile is one matrix product and is overwritten by the next. Its error is the type's
+    Each tile is a matrix product and is overwritten by the next. Its error is the type's
     precision times the squared lengths, so a zero can come out slightly negative.
     """
     kind = left.dtype
     padded_left = np.column_stack([left, squared_norms(left) - less, np.ones(len(left), kind)])
     padded_right = np.column_stack([-2 * right, np.ones(len(right), kind), squared_norms(right)])
-    height = max(64, cells // len(right))
-    buffer = np.empty((min(height, len(left)), len(right)), kind)
+    padded_right = np.pad(padded_right, ((0, -len(right) % _PANEL_COLUMNS), (0, 0)))
+    panels = aligned(padded_right.reshape(-1, _PANEL_COLUMNS, padded_left.shape[1]).swapaxes(1, 2))
+    height = min(max(64, cells // len(right)), _MOST_TILE_ROWS)
+    buffer = aligned(np.empty((min(height, len(left)), len(padded_right)), kind))
+    by_panel = buffer.reshape(len(buffer), len(panels), _PANEL_COLUMNS).swapaxes(0, 1)
     for start in range(0, len(left), height):
         rows = slice(start, min(start + height, len(left)))
-        yield rows, np.matmul(padded_left[rows], padded_right.T, out=buffer[: rows.stop - start])
+        np.matmul(padded_left[rows], panels, out=by_panel[:, : rows.stop - start])
+        yield rows, buffer[: rows.stop - start, : len(right)]
 
 
 def distance_tiles(
@@ -74,19 +84,30 @@ def nearest_within(
     if unbounded.any():
         radius[unbounded] = kth_distance_bound(queries[unbounded], rows, k)
     left, right = _for_screening(queries, rows)
-    limit, found = np.float32(_widened(radius, left)), []
-    for span, excess in squared_distance_tiles(left, right, less=limit):
-        # Most queries have no row within reach, which their minimum tells quickly.
-        reaching = np.flatnonzero(~(excess.min(axis=1) > 0))
-        query, row = np.divmod(np.flatnonzero(~(excess[reaching] > 0)), len(rows))
-        query = reaching[query]
-        distance = np.sqrt(squared_norms(queries[span][query] - rows[row]))
+    found = []
+    for query, row in _pairs_within(left, right, np.float32(_widened(radius, left))):
+        distance = np.sqrt(squared_norms(queries[query] - rows[row]))
         place = np.arange(len(query)) - np.searchsorted(query, query)
         best = np.lexsort((distance, query))[place < k]
-        found.append((span.start + query[best], row[best], distance[best]))
+        found.append((query[best], row[best], distance[best]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _pairs_within(
+    left: np.ndarray, right: np.ndarray, limit: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that pass the screen, in order, for as many tiles as give a few thousand."""
+    held, count = [], 0
+    for span, excess in squared_distance_tiles(left, right, TILE_CELLS // 2, limit):
+        # Most queries have no row within reach, which their minimum tells quickly.
+        reaching = np.flatnonzero(~(excess.min(axis=1) > 0))
+        query, row = np.divmod(np.flatnonzero(~(excess[reaching] > 0)), len(right))
+        held.append((span.start + reaching[query], row))
+        if (count := count + len(row)) >= _MEASURED_PAIRS or span.stop == len(left):
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+
+
 def _for_screening(queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both sides in single precision, measured from amid the rows to keep the error small."""
     origin = np.median(rows[:32], axis=0)
