@@ -87,7 +87,7 @@ def uniform_draw(seed: int) -> Column:
 def draw_features(samples: DataFrame, count: int, size: int, seed: int = SEED) -> np.ndarray:
     """The features of at most ``size`` random rows out of ``count``, to lay out a model with."""
     # The filter leaves little more than ``size`` rows for the top-n merge, however many tasks run.
-    generous_share = (2 * size + 64) / max(count, 1)
+    generous_share = (size + 64 + min(size, 32 * math.isqrt(size))) / max(count, 1)
     drawn = (
         samples.select("id", "features", uniform_draw(seed).alias("draw"))
         .where(F.col("draw") <= generous_share)
