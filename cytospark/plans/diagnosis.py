@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytospark.execution.checkpoints import materialise, materialise_and_measure
+from cytospark.execution.checkpoints import materialise_and_measure, scratch_table
 from cytospark.execution.joins import Lookup
 from cytospark.functions.labels import map_values
 from cytospark.functions.numbers import all_finite, double_array, parse_integer
@@ -32,14 +32,15 @@ def run_diagnosis_job(table: DataFrame, output: str, max_k: int = knn.MAX_NEIGHB
     table = strip_column_names(table)
     require_columns(table, ["id", "diagnosis"])
     features = features_by_type(table)
-    judged = materialise(_judged(table, features))
+    judged = scratch_table(_judged(table, features), "judged")
     samples = judged.where(F.isnull("set_aside_for")).select("id", "label", "features")
     train, test = train_and_test(samples.where(F.isnotnull("label")), TEST_SIZE)
     model = knn.KnnModel.fit(train, max_k)
     if not model.scaler.rows:
         raise ValueError("No record is left to train on")
 
-    neighbours = materialise(model.neighbours(test.unionByName(samples.where(F.isnull("label")))))
+    asking = test.unionByName(samples.where(F.isnull("label")))
+    neighbours = scratch_table(model.neighbours(asking), "neighbours")
     errors, best = materialise_and_measure(
         knn.error_sweep(neighbours.where(F.isnotnull("label")), max_k), k=F.max_by("k", "is_best")
     )

@@ -162,3 +162,15 @@ def test_the_first_of_tied_models_wins_even_without_new_samples(spark, tmp_path)
     assert results["held_out"].select("model", "id").distinct().count() == 40
     with pytest.raises(ValueError, match="folds empty"):
         run_selection_job(table.limit(4), table, str(tmp_path), None)
+
+
+def test_the_diagnosis_job_checkpoints_neither_records_nor_neighbours(spark, tmp_path, monkeypatch):
+    records = [(n, "BM"[n % 2], n % 2 * 100.0 + n) for n in range(20)]
+    table, saved = frame(spark, "id int, diagnosis string, size double", *records), set()
+    checkpoint = type(table).checkpoint
+    monkeypatch.setattr(
+        type(table), "checkpoint", lambda own: saved.update(own.columns) or checkpoint(own)
+    )
+    scored = run_diagnosis_job(table, str(tmp_path))["scored"].collect()
+    assert len(scored) == 4 and all(row.label == row.prediction for row in scored)
+    assert saved and not saved & {"features", "neighbour_id"}
