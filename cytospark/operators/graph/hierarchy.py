@@ -47,6 +47,11 @@ class Hierarchy:
             chains = known.union(extended.selectExpr(*by, "lower", "top", "distance + further"))
             covered *= 2
 
+    @property
+    def lifts_in_place(self) -> bool:
+        """Whether ``at_or_above`` broadcasts the chains, and so leaves the rows in their tasks."""
+        return Lookup(self.pairs.frame, 2 * self.pairs.size_bytes).fits_broadcast
+
     def towards(self, term: Term) -> "Hierarchy":
         """Only the chains that end at the given term."""
         pairs = replace(self.pairs, frame=self.pairs.frame.where(is_term("upper", term)))
@@ -67,7 +72,7 @@ class Hierarchy:
         pairs = self.pairs.frame.withColumnRenamed("lower", column)
         itself = pairs.select(*self.by, column).distinct().withColumn("upper", F.lit(None))
         uppers = Lookup(pairs.drop("distance").union(itself), 2 * self.pairs.size_bytes)
-        if not uppers.fits_broadcast:
+        if not self.lifts_in_place:
             # Many statements imply the same row, and the join's shuffle would move them all.
             rows = materialise(rows.distinct())
         joined = uppers.join_to(rows, [*self.by, column], "left")

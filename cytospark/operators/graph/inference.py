@@ -31,12 +31,12 @@ def infer_types(triples: DataFrame) -> DataFrame:
     direct = stated_classes(triples).union(implied_classes(triples, property_axioms(triples)))
     # Every link to a popular individual implies the same row, and one task would get them all.
     direct = thin_copies(direct, direct.columns)
-    return (
-        Hierarchy.of(triples)
-        .at_or_above(direct.repartition(grouping_tasks(triples), "individual"), "class_iri")
-        .groupBy("individual", "class_iri")
-        .agg(F.bool_or("asserted").alias("asserted"))
-    )
+    hierarchy, tasks = Hierarchy.of(triples), grouping_tasks(triples)
+    lifted = hierarchy.at_or_above(direct.repartition(tasks, "individual"), "class_iri")
+    if not hierarchy.lifts_in_place:
+        # The join has gathered the rows by class, in tasks sized before it multiplied them.
+        lifted = lifted.repartition(tasks, "individual")
+    return lifted.groupBy("individual", "class_iri").agg(F.bool_or("asserted").alias("asserted"))
 
 
 def added_memberships(old: DataFrame, memberships: DataFrame, new: DataFrame) -> DataFrame:

@@ -244,3 +244,12 @@ def test_types_are_inferred_in_more_tasks_as_the_graph_grows(spark, monkeypatch)
         types = infer_types(frame(spark, TRIPLES, *axioms, *rows))
         assert types.rdd.getNumPartitions() == (count + 2) // 10
         assert_same_rows(types, [("popular", "B", False), *((row[0], "A", False) for row in rows)])
+
+
+def test_grouping_stays_bounded_under_a_hierarchy_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("cytospark.operators.graph.triples.TASK_TRIPLES", (10, 10))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = [(f"p{n}", "rdf:type", "A", None, False) for n in range(119)]
+    types = infer_types(frame(spark, TRIPLES, ("A", "rdfs:subClassOf", "B", None, False), *rows))
+    assert types.rdd.getNumPartitions() == 12
+    assert_same_rows(types, [(row[0], name, True) for row in rows for name in "AB"])
