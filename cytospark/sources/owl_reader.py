OWL/XML reader: parse a document piece by piece

Symptom: biopsies_to_ontology spent 70% of its CPU in Python, reading its published documents back.
Evidence: On 300,000 biopsies the reading stage took 130 task seconds. Each document became a whole tree that the garbage collector kept visiting, along with the loaded libraries, and every repeated name was expanded again.
Fix: Flatten and drop each axiom as soon as it is parsed, expand a name once per document, and keep the libraries out of garbage collection. Late prefixes and the reasons for unreadable files are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 1223 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7148 -> 5041 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.46 GB, longest task 41 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1274 -> 935 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cytospark import vocabulary
 from cytospark.execution.checkpoints import materialise
 from cytospark.execution.partitions import spread
+from cytospark.execution.workers import freeze_libraries
 from cytospark.functions.labels import map_values
 from cytospark.sources import files
 
@@ -43,6 +44,7 @@ AXIOM_PREDICATES = {
 _XML_BASE = "{http://www.w3.org/XML/1998/namespace}base"
 _AXIOM_FIELDS = ("axiom", "entity", "first", "second", "third", "literal", "datatype", "reason")
 _ROWS_PER_BATCH = 20_000
+_PIECE_LENGTH = 8 << 10
 _GZIP_SIGNATURE = b"\x1f\x8b"
 
 
@@ -115,6 +117,7 @@ def parse_axioms(documents: DataFrame) -> DataFrame:
 
 
 def _flatten_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_libraries()
     for batch in batches:
         file_ids, rows = [], []
         for position, (file_id, content) in enumerate(zip(*batch.columns), 1):
@@ -138,33 +141,69 @@ def _decompressed(content: str | bytes | None) -> str | bytes | None:
         raise ValueError(f"the gzip file is damaged: {error}") from error
 
 
-def _flatten(content: str | bytes | None) -> list[tuple]:
-    """One tuple of ``_AXIOM_FIELDS`` per axiom; an operand that is no named entity gives None."""
+def _flatten(content: str | bytes | None, prefixes: dict[str, str] | None = None) -> list[tuple]:
+    """One tuple of ``_AXIOM_FIELDS`` per axiom; an operand that is no named entity gives None.
+
+    A prefix holds for the whole document. If one is declared after an axiom, the document is read
+    a second time with all its ``prefixes`` given.
+    """
     if not content:
         raise ValueError("the file is empty")
+    elements = _root_and_children(content)
+    root = next(elements)
+    base, declared, declared_late = root.get(_XML_BASE, ""), {}, False
     name_of = cache(lambda tag: tag.rpartition("}")[2])
-    root = ElementTree.fromstring(content)
-    if name_of(root.tag) != "Ontology":
-        raise ValueError(f"the root element is {name_of(root.tag)}, not Ontology")
-    base = root.get(_XML_BASE, "")
-    prefixes = {e.get("name", ""): e.get("IRI", "") for e in root if name_of(e.tag) == "Prefix"}
 
-    def iri_of(entity: ElementTree.Element) -> str | None:
-        if (iri := entity.get("IRI")) is not None:
-            return base + iri if iri.startswith("#") else iri
-        if (short := entity.get("abbreviatedIRI")) is None:
+    @cache
+    def in_full(short: str | None) -> str | None:
+        if short is None:
             return None
+        known = prefixes or declared
         prefix, colon, name = short.partition(":")
-        return prefixes[prefix] + name if colon and prefix in prefixes else short
+        return known[prefix] + name if colon and prefix in known else short
+
+    def iri_of(entity: ElementTree.Element) -> str | None:
+        if (iri := entity.get("IRI")) is None:
+            return in_full(entity.get("abbreviatedIRI"))
+        return base + iri if iri.startswith("#") else iri
 
     rows, absent = [], [ElementTree.Element("")] * 3
-    for axiom in root:
+    for axiom in elements:
         if (kind := name_of(axiom.tag)) == "Prefix":
+            declared[axiom.get("name", "")] = axiom.get("IRI", "")
+            declared_late = bool(rows)
             continue
-        first, second, third, *_ = [e for e in axiom if name_of(e.tag) != "Annotation"] + absent
+        operands = [e for e in axiom[:] if name_of(e.tag) != "Annotation"]
+        first, second, third = operands if len(operands) == 3 else (operands + absent)[:3]
         if name_of(third.tag) == "Literal":
-            last = (None, third.text or "", third.get("datatypeIRI"))
+            target, text, datatype = None, third.text or "", third.get("datatypeIRI")
         else:
-            last = (iri_of(third), None, None)
-        rows.append((kind, name_of(first.tag), iri_of(first), iri_of(second), *last, None))
-    return rows
+            target, text, datatype = iri_of(third), None, None
+        entity = name_of(first.tag)
+        rows.append((kind, entity, iri_of(first), iri_of(second), target, text, datatype, None))
+    if name_of(root.tag) != "Ontology":
+        raise ValueError(f"the root element is {name_of(root.tag)}, not Ontology")
+    return _flatten(content, declared) if declared_late and not prefixes else rows
+
+
+def _root_and_children(content: str | bytes) -> Iterator[ElementTree.Element]:
+    """A document's root, and then each of its children once that is complete.
+
+    The text is parsed piece by piece and finished children leave the tree. A whole tree would take
+    ten times the memory of its text, and the garbage collector would visit it again and again.
+    """
+    # A builder shows the root only at the end, unless that grows under an element of ours.
+    builder, root = ElementTree.TreeBuilder(), None
+    holder = builder.start("holder", {})
+    parser = ElementTree.XMLParser(target=builder)
+    for start in range(0, len(content), _PIECE_LENGTH):
+        parser.feed(content[start : start + _PIECE_LENGTH])
+        if start + _PIECE_LENGTH >= len(content):
+            parser.close()
+        if root is None and len(holder):
+            root = holder[0]
+            yield root
+        if root is not None:
+            yield from root[:-1]
+            del root[:-1]
+    yield from root

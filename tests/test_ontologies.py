@@ -1,5 +1,6 @@
 """Reading, searching, merging and writing ontologies. All documents here are made up."""
 
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from cytospark.operators.graph.hierarchy import Hierarchy
 from cytospark.operators.graph.inference import infer_types
 from cytospark.plans import ontologies
 from cytospark.queries import graph as queries
+from cytospark.sources import owl_reader
 from cytospark.sources.owl_reader import Ontologies, read_documents
 from cytospark.sources.owl_writer import export_ontologies
 from cytospark.sources.stored import StoredTable
@@ -81,6 +83,51 @@ def test_names_are_resolved_literals_kept_and_other_axioms_counted(spark):
     assert [file_id for file_id, reason in rows_of(parsed.unreadable()) if reason] == [1, 2, 3, 4]
 
 
+def test_a_long_document_is_read_without_holding_its_whole_tree():
+    content = document("x", *(f"DataPropertyAssertion size p{n} {n}" for n in range(5000)))
+    tracemalloc.start()
+    try:
+        rows = owl_reader._flatten(content)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(row[3], row[5]) for row in rows] == [(f"x#p{n}", str(n)) for n in range(5000)]
+    assert peak < 1.5 * kept
+
+
+@pytest.mark.parametrize("length", [1, 7, 64, 10_000])
+@pytest.mark.parametrize("encoding", [None, "utf-8", "utf-16"])
+def test_a_document_reads_alike_wherever_its_pieces_end(monkeypatch, length, encoding):
+    monkeypatch.setattr(owl_reader, "_PIECE_LENGTH", length)
+    content = """<!-- before the root --><Ontology><Prefix name="" IRI="early#"/>
+      <DataPropertyAssertion><Annotation><Literal>aside</Literal></Annotation>
+        <DataProperty abbreviatedIRI=":età"/><NamedIndividual abbreviatedIRI="p:a"/>
+        <Literal>è &amp;\r\n<![CDATA[<]]></Literal></DataPropertyAssertion>
+      <Prefix name="" IRI="late#"/><Prefix name="p" IRI="people#"/><Import/>
+    </Ontology><!-- after it -->"""
+    assertion, bare = owl_reader._flatten(content.encode(encoding) if encoding else content)
+    assert assertion[1:] == ("DataProperty", "late#età", "people#a", None, "è &\n<", None, None)
+    assert bare == ("Import", "", *[None] * 6)
+
+
+def test_a_fault_at_the_end_of_a_long_document_sets_all_of_it_aside(spark):
+    content = document("x", *(f"ClassAssertion Patient p{n}" for n in range(1000)))
+    other_root = content.replace("Ontology", "html")
+    # These damaged documents are made up for the test.
+    parsed = Ontologies.parse(
+        uploads(spark, content[:-3], content + "<more/>", other_root, other_root[:-3], " ", None)
+    )
+    assert parsed.statements().isEmpty()
+    assert [reason.partition(":")[0] for _, reason in rows_of(parsed.unreadable())] == [
+        "unclosed token",
+        "junk after document element",
+        "the root element is html, not Ontology",
+        "unclosed token",
+        "no element found",
+        "the file is empty",
+    ]
+
+
 def test_without_class_assertions_only_inference_finds_the_patients(spark, tmp_path):
     shared = [
         "DataPropertyAssertion diagnosis benign B",
