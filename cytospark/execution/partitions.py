Ontology parsing: leave evenly split documents in their tasks

Symptom: ontology_job shuffled 33 MB for 8 MB of input.
Evidence: On 8,000 files, 17 MB of that was the documents' whole text, dealt out to the cores before parsing although the scan had already split it evenly.
Fix: Count a small input's rows per split first, and shuffle only if one split has more than twice a core's share. Large inputs were never shuffled here, and other users of spread are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1195 -> 842 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 197 -> 155 MB; at 6 GB of input CPU 3722 -> 2783 s, shuffle 5.93 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 84 -> 52 s, peak JVM execution memory of a task 646 -> 621 MB; with hot keys, at 1 GB of input CPU 854 -> 957 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 197 -> 155 MB.

@@ -31,15 +31,26 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     return max(1, worthwhile, math.ceil(rows / most_rows))
 
 
-def spread(frame: DataFrame, bytes_per_core: int = SMALL_SCAN_BYTES_PER_CORE) -> DataFrame:
+def spread(
+    frame: DataFrame, bytes_per_core: int = SMALL_SCAN_BYTES_PER_CORE, unless_even: bool = False
+) -> DataFrame:
     """Use every core for costly per-row work on an input that is too small to split by itself.
 
-    A large input already has enough splits and is not shuffled.
+    A large input already has enough splits and is not shuffled. With ``unless_even``, nor is a
+    small one whose splits share its rows well. That takes a count, which pays for wide rows.
     """
     tasks = cores(frame.sparkSession)
     main_source = frame._jdf.queryExecution().analyzed().collectLeaves().head()
     is_small = int(main_source.stats().sizeInBytes()) < tasks * bytes_per_core
-    return frame.repartition(tasks) if is_small else frame
+    if not is_small or (unless_even and _is_even(frame, tasks)):
+        return frame
+    return frame.repartition(tasks)
+
+
+def _is_even(frame: DataFrame, tasks: int) -> bool:
+    """Whether no partition has more than twice the rows that each of ``tasks`` would get."""
+    counts = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts, default=0) <= 2 * sum(counts) / tasks
 
 
 def gather(frame: DataFrame, keys: Sequence[str], tiebreak: str) -> DataFrame:

@@ -66,7 +66,8 @@ class Ontologies:
     @classmethod
     def parse(cls, documents: DataFrame) -> "Ontologies":
         """Parse ``(file_id, content)`` rows once, for any number of uses."""
-        return cls(materialise(parse_axioms(spread(documents.select("file_id", "content")))))
+        contents = spread(documents.select("file_id", "content"), unless_even=True)
+        return cls(materialise(parse_axioms(contents)))
 
     def statements(self) -> DataFrame:
         """``file_id`` with a triple for each supported axiom; a repeated axiom repeats."""

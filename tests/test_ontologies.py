@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cytospark.execution import joins
+from cytospark.execution import joins, partitions
 from cytospark.operators.graph.hierarchy import Hierarchy
 from cytospark.operators.graph.inference import infer_types
 from cytospark.plans import ontologies
@@ -159,6 +159,42 @@ def test_without_class_assertions_only_inference_finds_the_patients(spark, tmp_p
     assert {Path(row.file_name).stem for row in results["quarantine"].collect()} == {"cut", "empty"}
 
 
+@pytest.mark.parametrize(
+    ("splits", "kept", "shuffled"), [(4, "true", False), (1, "true", True), (8, "id < 10", True)]
+)
+def test_documents_are_shuffled_only_if_few_tasks_hold_them(
+    spark, monkeypatch, capsys, splits, kept, shuffled
+):
+    monkeypatch.setattr(partitions, "cores", lambda _: 4)
+    monkeypatch.setattr(owl_reader, "materialise", lambda axioms: axioms)
+    documents = spark.range(0, 80, 1, splits).where(kept)
+    Ontologies.parse(documents.selectExpr("id AS file_id", "'' AS content")).axioms.explain()
+    assert ("Exchange" in capsys.readouterr().out) == shuffled
+
+
+def test_documents_with_one_id_or_none_form_one_graph_across_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "cores", lambda _: 2)
+    axioms = [
+        "ObjectPropertyDomain hasDiagnosis Patient", "ObjectPropertyRange hasDiagnosis Diagnosis"
+    ]
+    facts = ["DataPropertyAssertion diagnosis d B", "ObjectPropertyAssertion hasDiagnosis one d"]
+    first, second = (
+        uploads(spark, document("x", "Declaration Patient", *half)).selectExpr(
+            "explode(array(7L, NULL)) AS file_id", "file_name", "content"
+        )
+        for half in (axioms, facts)
+    )
+    results = ontologies.run_ontology_job(first.union(second), str(tmp_path))
+    rows = [("benign", "inferred", "x#one", "one"), ("class", "asserted", "x#Patient", "Patient")]
+    expected = [(file_id, *row) for file_id in (7, None) for row in rows]
+    assert_same_rows(results["patients"].union(results["listings"]), expected)
+
+
+def test_no_documents_give_empty_tables(spark, tmp_path):
+    results = ontologies.run_ontology_job(uploads(spark), str(tmp_path))
+    assert all(results[name].isEmpty() for name in ("patients", "listings", "files", "quarantine"))
+
+
 def test_long_chains_cycles_and_shortcuts_are_closed_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     ring = [f"{n} rdfs:subClassOf {(n + 1) % 7}" for n in range(7)]
