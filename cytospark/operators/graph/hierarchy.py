Graph search: narrow axioms and statements before joining them

Symptom: ontology_job shuffled every triple twice once the files' domains and ranges were too many to broadcast.
Evidence: Each inferring search joined all statements, literal texts included, with all axioms, took every result up the class hierarchy and only then kept the class asked for. On 8,000 files that made the largest broadcast (29 MB) and task (73 MB).
Fix: Keep only the axioms that lead to the class, and add their members to the asserted ones already found. Before a shuffle join, drop literal texts and the statements whose property name has no such axiom, by a screen of at most 65,536 numbers.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1195 -> 842 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 197 -> 155 MB; at 6 GB of input CPU 3722 -> 2783 s, shuffle 5.93 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 84 -> 52 s, peak JVM execution memory of a task 646 -> 621 MB; with hot keys, at 1 GB of input CPU 854 -> 957 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 197 -> 155 MB.

@@ -64,15 +64,16 @@ class Hierarchy:
         lookup = Lookup(terms.distinct(), 2 * self.pairs.size_bytes)
         return lookup.join_to(rows, [*self.by, column], "left_semi")
 
-    def at_or_above(self, rows: DataFrame, column: str) -> DataFrame:
+    def at_or_above(self, rows: DataFrame, column: str, are_distinct: bool = False) -> DataFrame:
         """Each row as it is, with ``direct`` set, and again with each term above ``column``'s.
 
-        The rows are read once. Repeats among them may or may not remain.
+        The rows are read once. Repeats among them may or may not remain. Stored rows that
+        ``are_distinct`` may be read twice instead, which spares them a shuffle.
         """
         pairs = self.pairs.frame.withColumnRenamed("lower", column)
         itself = pairs.select(*self.by, column).distinct().withColumn("upper", F.lit(None))
         uppers = Lookup(pairs.drop("distance").union(itself), 2 * self.pairs.size_bytes)
-        if not self.lifts_in_place:
+        if not (self.lifts_in_place or are_distinct):
             # Many statements imply the same row, and the join's shuffle would move them all.
             rows = materialise(rows.distinct())
         joined = uppers.join_to(rows, [*self.by, column], "left")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from cytospark.execution.checkpoints import materialise
 from cytospark.execution.copies import thin_copies
 from cytospark.execution.joins import Lookup
+from cytospark.functions.names import local_name
 from cytospark.operators.graph.hierarchy import Hierarchy
 from cytospark.operators.graph.triples import class_assertions, grouping_tasks, links
 from cytospark.vocabulary import DOMAIN, RANGE, SUBCLASS_OF, SUBPROPERTY_OF, TRIPLE_COLUMNS
 
+NAME_BUCKETS = 1 << 16
+
 
 def class_instances(triples: DataFrame) -> DataFrame:
     """``(class_iri, individual, direct)`` by class assertions and subclass links alone."""
@@ -102,6 +105,8 @@ def property_axioms(triples: DataFrame, by: Sequence[str] = ()) -> Lookup:
 
 def implied_classes(triples: DataFrame, axioms: Lookup, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, individual, class_iri, asserted)``: subjects by domain, linked objects by range."""
+    if not axioms.fits_broadcast:
+        triples = _worth_shuffling(triples, axioms.frame)
     return (
         axioms.join_to(triples.drop("datatype"), [*by, "predicate"])
         .where("is_domain OR NOT is_literal")
@@ -109,3 +114,15 @@ def implied_classes(triples: DataFrame, axioms: Lookup, by: Sequence[str] = ())
             *by, "if(is_domain, subject, object) AS individual", "class_iri", "false AS asserted"
         )
     )
+
+
+def _worth_shuffling(triples: DataFrame, axioms: DataFrame) -> DataFrame:
+    """The triples whose predicate may have an axiom, without the literals' texts.
+
+    Predicates are screened by a hash of their local name, so at most ``NAME_BUCKETS`` numbers are
+    broadcast however many graphs and namespaces there are. A collision only lets more triples pass.
+    """
+    bucket = F.pmod(F.hash(local_name("predicate")), F.lit(NAME_BUCKETS))
+    wanted = F.broadcast(axioms.select(bucket.alias("_bucket")).distinct())
+    screened = triples.join(wanted, bucket == F.col("_bucket"), "left_semi")
+    return screened.withColumn("object", F.when(~F.col("is_literal"), F.col("object")))

@@ -24,6 +24,7 @@ class Graph:
     def __init__(self, triples: DataFrame, by: Sequence[str] = ()):
         self.triples = triples
         self.by = list(by)
+        self._found: dict[tuple[Term, bool], Lookup] = {}
 
     @cached_property
     def _classes(self) -> Hierarchy:
@@ -35,12 +36,17 @@ class Graph:
 
     def instances_of(self, class_term: Term, infer: bool = False) -> DataFrame:
         """``(individual)``: the distinct members of a class."""
-        direct = stated_classes(self.triples, self.by)
+        columns = [*self.by, "individual"]
+        if asserted := self._found.get((class_term, False)):
+            members = asserted.frame
+        else:
+            members = self._within(stated_classes(self.triples, self.by), class_term)
         if infer:
-            direct = direct.union(implied_classes(self.triples, self._axioms, self.by))
-        lifted = self._classes.towards(class_term).at_or_above(direct, "class_iri")
-        members = lifted.where(is_term("class_iri", class_term))
-        return members.select(*self.by, "individual").distinct()
+            # Taking the axioms up the hierarchy spares doing so for every statement under them.
+            axioms = Lookup.of(self._within(self._axioms.frame, class_term, are_distinct=True))
+            implied = implied_classes(self.triples, axioms, self.by)
+            members = members.select(columns).union(implied.select(columns))
+        return members.select(columns).distinct()
 
     def search(self, class_term: Term, data_property: Term, infer: bool = False) -> DataFrame:
         """``(individual, value)``: a class's members with their distinct values of a property."""
@@ -51,9 +57,9 @@ class Graph:
 
         ``individual`` is the smallest IRI among the class's members with that value, or null.
         """
-        members = self.instances_of(class_term, infer).withColumn("member", F.col("individual"))
+        members = self._members(class_term, infer)
         return (
-            Lookup.of(members)
+            Lookup(members.frame.withColumn("member", F.col("individual")), 2 * members.size_bytes)
             .join_to(self._values(data_property), [*self.by, "individual"], "left")
             .groupBy(*self.by, "value")
             .agg(F.count_distinct("member").alias("matches"), F.min("member").alias("individual"))
@@ -85,5 +91,16 @@ class Graph:
 
     def _of_members(self, rows: DataFrame, class_term: Term, infer: bool) -> DataFrame:
         """The distinct rows whose ``individual`` is a member of the class."""
-        members = Lookup.of(self.instances_of(class_term, infer))
+        members = self._members(class_term, infer)
         return members.join_to(rows, [*self.by, "individual"], "left_semi").distinct()
+
+    def _members(self, class_term: Term, infer: bool) -> Lookup:
+        """A class's members, worked out once for all searches."""
+        if (class_term, infer) not in self._found:
+            self._found[class_term, infer] = Lookup.of(self.instances_of(class_term, infer))
+        return self._found[class_term, infer]
+
+    def _within(self, rows: DataFrame, class_term: Term, are_distinct: bool = False) -> DataFrame:
+        """The rows whose ``class_iri`` is the class or lies below it, restated for that class."""
+        lifted = self._classes.towards(class_term).at_or_above(rows, "class_iri", are_distinct)
+        return lifted.where(is_term("class_iri", class_term)).drop("direct")

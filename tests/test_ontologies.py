@@ -8,13 +8,14 @@ import pytest
 from cytospark.execution import joins, partitions
 from cytospark.operators.graph.hierarchy import Hierarchy
 from cytospark.operators.graph.inference import infer_types
+from cytospark.operators.graph.search import Graph
 from cytospark.plans import ontologies
 from cytospark.queries import graph as queries
 from cytospark.sources import owl_reader
 from cytospark.sources.owl_reader import Ontologies, read_documents
 from cytospark.sources.owl_writer import export_ontologies
 from cytospark.sources.stored import StoredTable
-from cytospark.vocabulary import CORE
+from cytospark.vocabulary import CORE, Named
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
 from tests.plain_ontology import memberships, name_of, report, triples_of
 
@@ -214,6 +215,47 @@ def test_types_are_inferred_alike_without_a_broadcast(spark, monkeypatch):
     assert_same_rows(infer_types(triples), [(*pair, pair in stated) for pair in every])
 
 
+def test_a_search_shuffles_only_the_statements_that_can_make_a_member(spark, monkeypatch):
+    shuffled, salted_join = [], joins.salted_join
+
+    def recording_join(rows, lookup, on, how):
+        if "predicate" in on:
+            shuffled.extend(rows_of(rows.select("subject", "predicate", "object")))
+        return salted_join(rows, lookup, on, how)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", recording_join)
+    axioms = ["size rdfs:domain Case", "Case rdfs:subClassOf Patient", "runs rdfs:domain Lab"]
+    triples = links(spark, *axioms, "lab runs assay", "one knows two")
+    graph = Graph(triples.union(frame(spark, TRIPLES, ("one", "size", "1.5", None, True))))
+    assert_same_rows(graph.instances_of("Patient", infer=True), [("one",)])
+    assert shuffled == [("one", "size", None)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_a_search_follows_odd_axioms_within_each_graph(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [
+        (None, "a#Case", "rdfs:subClassOf", "a#Patient", False),
+        (None, "a#Case", "rdfs:subClassOf", "b#Patient", False),
+        (None, "a#Patient", "rdfs:subClassOf", "a#Case", False),
+        (None, "a#treats", "rdfs:range", "a#Case", False),
+        (None, "doctor", "a#treats", "linked", False),
+        (None, "doctor", "a#treats", "only a text", True),
+        (None, "doctor", "b#treats", "other namespace", False),
+        (None, None, "rdf:type", "a#Case", False),
+        (1, "doctor", "a#treats", "other graph", False),
+        (1, "rdf:type", "rdfs:domain", "a#Patient", False),
+        (1, "typed", "rdf:type", "owl:NamedIndividual", False),
+        (1, None, "rdfs:domain", "a#Patient", False),
+        (1, "no predicate", None, None, True),
+    ]
+    schema = "study int, subject string, predicate string, object string, is_literal boolean"
+    graph = Graph(frame(spark, schema, *rows, *rows), ["study"])
+    expected = [(None, None), (None, "linked"), (1, "typed"), (1, "no predicate")]
+    assert_same_rows(graph.instances_of(Named("Patient"), infer=True), expected)
+
+
 def test_merging_a_load_again_changes_nothing(spark, tmp_path):
     store = ontologies.GraphStore(spark, str(tmp_path))
     store.initialise(links(spark, *["x#A rdfs:subClassOf x#B"] * 2))
