@@ -52,6 +52,14 @@ def patient_findings(triples: DataFrame, namespace: str = CORE) -> DataFrame:
     return edges.selectExpr("subject AS patient", "object AS finding")
 
 
+def diagnosis_statements(triples: DataFrame, namespace: str = CORE) -> DataFrame:
+    """The triples behind both ``finding_codes`` and ``patient_findings``, from a single scan."""
+    predicate, is_literal = F.col("predicate"), F.col("is_literal")
+    is_code = (predicate == f"{namespace}diagnosis") & is_literal & F.col("object").isin(*LABELS)
+    is_link = (predicate == f"{namespace}hasDiagnosis") & ~is_literal
+    return triples.where(is_code | is_link).select("subject", "predicate", "object", "is_literal")
+
+
 def patient_codes(triples: DataFrame, namespace: str = CORE) -> Lookup:
     """``(patient, B, M)``: for each subject that reaches a known code, which ones it reaches."""
     codes = Lookup.of(finding_codes(triples, namespace).distinct())

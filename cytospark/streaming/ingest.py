@@ -1,11 +1,11 @@
 """Keep stored tables current as exports, reports and graph statements arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytospark.execution.copies import thin_copies
 from cytospark.execution.partitions import shuffle_partitions
-from cytospark.operators.graph.patients import finding_codes, patient_findings
+from cytospark.operators.graph.patients import diagnosis_statements, finding_codes, patient_findings
 from cytospark.plans.exports import ExportStore
 from cytospark.plans.registry import REPORT_COLUMNS, REPORT_ORDER
 from cytospark.sources import files
@@ -47,15 +47,28 @@ def cohort_members(triples: DataFrame, folder: str, namespace: str = CORE) -> St
     Most patients link to the same two findings, so the join's state is salted: a link goes to one
     salt and a code to all of them. The first start chooses enough salts to fill every partition,
     and stores their number for restarts.
+
+    A batch is read once: the codes travel in the links' shuffle, which feeds both sides of the
+    join. The query's progress reports that shuffle's rows as ``diagnosis_statements``.
     """
     spark, saved = triples.sparkSession, f"{folder}/salts.json"
     if not files.exists(spark, saved):
         files.write_json(spark, saved, SALTS_PER_PARTITION * shuffle_partitions(spark))
     salts = files.read_json(spark, saved)
-    links = thin_copies(patient_findings(triples, namespace), ["patient", "finding"])
-    patients = links.withColumn("salt", F.pmod(F.hash("patient"), F.lit(salts)))
+
+    def salt_of(patient: str) -> Column:
+        return F.pmod(F.hash(patient), F.lit(salts))
+
+    arrived = diagnosis_statements(triples, namespace)
+    statements = (
+        thin_copies(arrived, arrived.columns)
+        .repartition("object", salt_of("subject"))
+        # Counting here also keeps each side's filter above the shuffle, so that they can share it.
+        .observe("diagnosis_statements", F.count("*").alias("rows"))
+    )
+    patients = patient_findings(statements, namespace).withColumn("salt", salt_of("patient"))
     codes = (
-        thin_copies(finding_codes(triples, namespace), ["finding", "code"])
+        finding_codes(statements, namespace)
         .dropDuplicates()
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )

@@ -17,8 +17,11 @@ from cytospark.queries.inputs import labelled_biopsies, registry_scaler, stored_
 from cytospark.sources.tables import load_table
 from cytospark.streaming import ingest, monitoring, scoring
 from cytospark.streaming.replay import replay
+from cytospark.vocabulary import CORE
 from tests.helpers import assert_same_rows, auc, lloyd, measured_rows, nearest, run_sql, standardise
 
+LINK, CODE = f"{CORE}hasDiagnosis", f"{CORE}diagnosis"
+
 
 def as_stored(table):
     """Replay a table in its stored order, in which repeats and late rows come batches later."""
@@ -78,6 +81,50 @@ def test_a_model_s_stream_is_exact_after_a_restart(spark, data_dir, tmp_path, jo
     assert_same_rows(result, run_sql(folder, sql))
 
 
+def cohorts_after(spark, folder, *statements):
+    """Deliver one more batch of statements to the cohort stream that is kept in ``folder``."""
+    schema = "subject string, predicate string, object string, is_literal boolean"
+    batch = spark.createDataFrame(statements, schema).coalesce(1)
+    batch.write.parquet(f"{folder}/in", mode="append")
+    triples = spark.readStream.schema(schema).parquet(f"{folder}/in")
+    return ingest.cohort_members(triples, f"{folder}/out")
+
+
+def test_the_cohorts_read_a_batch_once_and_shuffle_its_links_once(spark, tmp_path, capsys):
+    rows = [("one", LINK, "d", False), ("d", CODE, "B", True), ("one", "size", "1", True)]
+    cohorts = cohorts_after(spark, tmp_path, *rows)
+    query = cohorts.start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    # One shuffle for the statements, two for their codes and one for the members.
+    assert capsys.readouterr().out.count("- Exchange") == 4
+    assert_same_rows(cohorts.result(), [("B", "one")])
+
+
+def test_the_cohorts_bear_odd_statements_and_a_restart_with_other_partitions(spark, tmp_path):
+    first = [
+        ("early", LINK, "late code", False),
+        (None, LINK, "late code", False),
+        ("early code", CODE, "M", True),
+        ("no finding", LINK, None, False),
+        (None, CODE, "B", True),
+        ("only a text", LINK, "early code", True),
+        ("no kind", LINK, "early code", None),
+        ("no predicate", None, "early code", False),
+        ("early code", CODE, "B", False),
+        ("early code", CODE, "", True),
+    ]
+    second = [("late code", CODE, code, True) for code in "BM"] + [("", LINK, "early code", False)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    assert cohorts_after(session, tmp_path, *first, *first).drain().isEmpty()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    expected = [("M", ""), *((code, patient) for code in "BM" for patient in ("early", None))]
+    assert_same_rows(cohorts_after(session, tmp_path, *second).drain(), expected)
+    assert_same_rows(cohorts_after(session, tmp_path, *first, *second).drain(), expected)
+
+
 def test_a_replay_follows_the_order_of_arrival(spark, tmp_path):
     batches = []
     stream = replay(spark.range(90).selectExpr("timestamp_seconds(id * 7 % 90) AS time"), "time")
