@@ -34,7 +34,7 @@ def first_finding_cohorts(graph: Graph, namespace: str | None = CORE) -> DataFra
     diagnosis, code = term_in(namespace, "Diagnosis"), term_in(namespace, "diagnosis")
 
     def cohorts(mode: str, infer: bool) -> DataFrame:
-        findings = graph.search_one(diagnosis, code, infer).where("matches > 0")
+        findings = graph.search_one(diagnosis, code, infer).where("individual IS NOT NULL")
         return _patients_of(graph, findings, namespace, infer).withColumn("mode", F.lit(mode))
 
     return cohorts("asserted", infer=False).union(cohorts("inferred", infer=True))

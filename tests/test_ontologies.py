@@ -256,6 +256,29 @@ def test_a_search_follows_odd_axioms_within_each_graph(spark, monkeypatch, broad
     assert_same_rows(graph.instances_of(Named("Patient"), infer=True), expected)
 
 
+def test_a_first_finding_takes_one_shuffle_and_must_be_a_member(spark, monkeypatch, capsys):
+    search_related = Graph.search_related
+
+    def explaining_search(graph, class_term, relation, targets, infer):
+        targets.explain()
+        return search_related(graph, class_term, relation, targets, infer)
+
+    monkeypatch.setattr(Graph, "search_related", explaining_search)
+    typed = links(spark, "d rdf:type Diagnosis", "one rdf:type Patient", "one hasDiagnosis d")
+    rows = [
+        ("d", "diagnosis", "B", None, True),
+        ("untyped", "diagnosis", "M", None, True),
+        (None, "diagnosis", "M", None, True),
+        (None, "rdf:type", "Diagnosis", None, False),
+        ("one", "hasDiagnosis", "untyped", None, False),
+        ("one", "hasDiagnosis", None, None, False),
+    ]
+    graph = Graph(typed.union(frame(spark, TRIPLES, *rows, *rows)))
+    cohorts = queries.patients.first_finding_cohorts(graph, namespace=None)
+    assert_same_rows(cohorts, [("B", "one", "one", "d", mode) for mode in ("asserted", "inferred")])
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_merging_a_load_again_changes_nothing(spark, tmp_path):
     store = ontologies.GraphStore(spark, str(tmp_path))
     store.initialise(links(spark, *["x#A rdfs:subClassOf x#B"] * 2))
